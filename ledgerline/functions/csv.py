@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted section: an opening quote up to the next quote or the line end.
-# A doubled quote is two adjacent sections, so it needs no special case.
-_QUOTED = r'"[^"]*("|$)'
+# A quoted field: a quote at the start of a field, then any text in which a
+# quote appears only doubled, then the closing quote (or the line end for an
+# unterminated field). Possessive quantifiers keep matching linear and the
+# regex engine's stack flat on fields of several kilobytes.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+("|$)'
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -23,8 +25,9 @@ def strip_one_cr(line: Column) -> Column:
 
 
 def csv_field_count(line: Column, sep: str = ",") -> Column:
-    """Number of fields: separators outside quoted sections, plus one."""
-    bare = F.regexp_replace(line, _QUOTED, "")
+    """Number of fields: separators outside quoted fields, plus one."""
+    pattern = _QUOTED_FIELD if sep == "," else _QUOTED_FIELD.replace(",", sep)
+    bare = F.regexp_replace(line, pattern, "$1")
     return (F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1).cast("int")
 
 
@@ -33,8 +36,10 @@ def parse_csv_fields(line: Column, names: Sequence[str], sep: str = ",") -> Colu
     field is null. Use on lines whose :func:`csv_field_count` equals
     ``len(names)``."""
     schema = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_csv(line, schema, {
+    parsed = F.from_csv(line, schema, {
         "sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
         "nullValue": "", "emptyValue": "",
     })
+    # A quoted empty field ("") is empty too.
+    return F.struct(*[F.nullif(parsed[n], F.lit("")).alias(n) for n in names])

@@ -5,11 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by`` with dynamic overwrite:
     the partitions present in ``df`` are replaced, all others are kept, so
-    re-running one date rewrites that date only."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    re-running one date rewrites that date only.
+
+    Rows are first clustered on the partition columns, so each output folder
+    is written by one task (one file per folder instead of one per task and
+    folder).
+    """
+    cols = [F.col(c) for c in partition_by]
+    df.repartition(*cols).sortWithinPartitions(*cols).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_by).parquet(path)
