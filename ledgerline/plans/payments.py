@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.calendar import archive_name, is_weekday, route_of, weekday_name
 from ledgerline.functions.csv import csv_field_count, parse_csv_fields, strip_one_cr
 from ledgerline.functions.numeric import is_plain_decimal
+from ledgerline.operators.compute import evaluate_once
 from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.session import join_path, new_run_dir
 from ledgerline.sinks.partitioned import write_partitions
@@ -77,10 +78,11 @@ def manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the text without one trailing carriage return, and flags for
     header, blank and field count."""
-    return lines.withColumn("text", strip_one_cr(F.col("line"))) \
+    classified = lines.withColumn("text", strip_one_cr(F.col("line"))) \
         .withColumn("is_header", F.col("line_no") == 1) \
         .withColumn("is_blank", F.col("text") == "") \
         .withColumn("n_fields", csv_field_count(F.col("text")))
+    return evaluate_once(classified)
 
 
 def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:

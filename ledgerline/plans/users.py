@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.text import contains_any, full_name
+from ledgerline.operators.compute import evaluate_once
 from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.operators.metrics import mean_rounded, share, stack_metrics
 from ledgerline.operators.sequence import preceding_weight
@@ -143,11 +144,12 @@ def checked_responses(responses: DataFrame) -> DataFrame:
         F.when(F.col("status_code") != 200, F.array(F.lit("bad_status"))).otherwise(empty),
         F.when(~F.col("is_object"), F.array(F.lit("unparseable"))).otherwise(empty),
         F.coalesce(element_codes, empty))))
-    return parsed.select(
+    checked = evaluate_once(parsed.select(
         "response_id", "fetched_at", "endpoint", "status_code",
         F.col("env.is_object").alias("is_object"),
         users.alias("users"),
-    ).withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
+    ).withColumn("reasons", reasons))
+    return checked.withColumn("accepted", F.size("reasons") == 0)
 
 
 def once_per_response(checked: DataFrame) -> DataFrame:

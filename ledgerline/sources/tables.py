@@ -32,10 +32,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` under ``root`` with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read landed table ``name`` under ``root`` with its declared schema.
+
+    With ``spread``, a scan that yields fewer input partitions than the
+    session's parallelism (a small table stored as one row group) is spread
+    round-robin over the cores before any per-row work. A large table has
+    far more splits than cores and is left as it is.
+    """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the cores when its scan has fewer
+    partitions. Spark sorts rows before a round-robin exchange, so a retried
+    task sends every row to the same partition again."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
