@@ -24,22 +24,42 @@ def strip_one_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def _separators(text: Column, sep: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit("")))
+
+
 def csv_field_count(line: Column, sep: str = ",") -> Column:
-    """Number of fields: separators outside quoted fields, plus one."""
+    """Number of fields: separators outside quoted fields, plus one.
+
+    A line without any quote takes the fast path (count separators); only
+    quoted lines go through the quote-aware regex.
+    """
     pattern = _QUOTED_FIELD if sep == "," else _QUOTED_FIELD.replace(",", sep)
     bare = F.regexp_replace(line, pattern, "$1")
-    return (F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1).cast("int")
+    return F.when(line.contains('"'), _separators(bare, sep) + 1) \
+        .otherwise(_separators(line, sep) + 1).cast("int")
 
 
 def parse_csv_fields(line: Column, names: Sequence[str], sep: str = ",") -> Column:
     """Struct of ``names`` string fields, quotes removed, no trimming; an empty
     field is null. Use on lines whose :func:`csv_field_count` equals
-    ``len(names)``."""
+    ``len(names)``.
+
+    A line without quotes is split on the separator directly; only quoted
+    lines go through Spark's CSV parser.
+    """
     schema = ", ".join(f"`{n}` STRING" for n in names)
     parsed = F.from_csv(line, schema, {
         "sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
         "nullValue": "", "emptyValue": "",
     })
+    plain = F.split(line, _literal(sep), -1)
+    split = F.struct(*[F.get(plain, i).alias(n) for i, n in enumerate(names)])
+    fields = F.when(line.contains('"'), parsed).otherwise(split)
     # A quoted empty field ("") is empty too.
-    return F.struct(*[F.nullif(parsed[n], F.lit("")).alias(n) for n in names])
+    return F.struct(*[F.nullif(fields[n], F.lit("")).alias(n) for n in names])
+
+
+def _literal(sep: str) -> str:
+    return "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep

@@ -7,6 +7,7 @@ after the scan so Parquet reads only those columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schemas of the landed tables, as the jobs expect them.
 TABLE_SCHEMAS = {
@@ -49,10 +50,13 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over the cores when its scan has fewer
-    partitions. Spark sorts rows before a round-robin exchange, so a retried
-    task sends every row to the same partition again."""
+    """Spread ``df`` over the cores when its scan has fewer partitions.
+
+    Rows are hash-partitioned on all their columns: deterministic, so a
+    retried task sends every row to the same partition again, and cheaper
+    than a round-robin exchange, which sorts the rows first for that reason.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
     return df
