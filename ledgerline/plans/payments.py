@@ -308,3 +308,38 @@ def payment_load_audit(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("blank"), F.lit(0)).cast("bigint").alias("blank"),
         F.coalesce(F.col("malformed"), F.lit(0)).cast("bigint").alias("malformed"),
     )
+
+
+def partner_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery health per partner: deliveries, distinct files (paths), paths
+    delivered more than once, late deliveries, days of the whole date span
+    without any file, and the current files and record lines by route.
+
+    Built from one pass over the file table per measure family, each
+    aggregated per partner (a handful of rows per partner), then joined on
+    the partner code.
+    """
+    files, lines = load_inputs(spark, root)
+    deadline = F.date_add(F.col("logical_date"), 1).cast("timestamp") \
+        + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(WAIT_SECONDS))
+    per_path = files.groupBy("partner_code", "path").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("arrived_at") > deadline).alias("late"))
+    deliveries = per_path.groupBy("partner_code").agg(
+        F.sum("n").cast("bigint").alias("deliveries"),
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("n") >= 2).alias("redelivered_paths"),
+        F.sum("late").cast("bigint").alias("late_deliveries"))
+    missing = missing_payment_files(spark, root).groupBy("partner_code") \
+        .agg(F.count(F.lit(1)).alias("missing_days"))
+    current = manifest(current_deliveries(files), lines).groupBy("partner_code").agg(
+        F.count_if(F.col("route") == "load").alias("load_files"),
+        F.count_if(F.col("route") == "archive").alias("archive_files"),
+        F.sum(F.when(F.col("route") == "load", F.col("record_count")).otherwise(0)).cast("bigint")
+        .alias("load_records"),
+        F.sum(F.when(F.col("route") == "archive", F.col("record_count")).otherwise(0)).cast("bigint")
+        .alias("archive_records"))
+    return deliveries.join(current, "partner_code").join(missing, "partner_code", "left").select(
+        "partner_code", "deliveries", "files", "redelivered_paths", "late_deliveries",
+        F.coalesce(F.col("missing_days"), F.lit(0)).cast("bigint").alias("missing_days"),
+        "load_files", "archive_files", "load_records", "archive_records")
