@@ -29,6 +29,17 @@ TABLE_SCHEMAS = {
 }
 
 
+# Key each landed table is spread on when its scan is too small to split:
+# the column the jobs group or join it by first.
+SPREAD_KEYS = {
+    "user_responses": ["response_id"],
+    "payment_files": ["path"],
+    "payment_lines": ["file_id"],
+    "application_local": ["id"],
+    "application_remote": ["id"],
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -46,17 +57,21 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(root, name))
-    return spread_small_scan(df) if spread else df
+    return spread_small_scan(df, SPREAD_KEYS.get(name, df.columns[:1])) if spread else df
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cores when its scan has fewer partitions.
+def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread ``df`` over the shuffle partitions when its scan has fewer
+    partitions than the cores.
 
-    Rows are hash-partitioned on all their columns: deterministic, so a
-    retried task sends every row to the same partition again, and cheaper
-    than a round-robin exchange, which sorts the rows first for that reason.
+    Rows are hash-partitioned on ``keys``: deterministic, so a retried task
+    sends every row to the same partition again; only the key columns are
+    needed to place a row, so later column pruning still applies; and a
+    later aggregation or join on (a superset of) ``keys`` finds its input
+    already clustered and needs no exchange of its own.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *[F.col(f"`{c}`") for c in keys])
     return df
