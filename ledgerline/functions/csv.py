@@ -40,25 +40,37 @@ def csv_field_count(line: Column, sep: str = ",") -> Column:
         .otherwise(_separators(line, sep) + 1).cast("int")
 
 
-def parse_csv_fields(line: Column, names: Sequence[str], sep: str = ",") -> Column:
-    """Struct of ``names`` string fields, quotes removed, no trimming; an empty
-    field is null. Use on lines whose :func:`csv_field_count` equals
-    ``len(names)``.
+# One field at the start of the line or after a separator: a quoted field
+# (quotes doubled inside) or an unquoted run up to the next separator.
+_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+
 
-    A line without quotes is split on the separator directly; only quoted
-    lines go through Spark's CSV parser.
+def csv_fields(line: Column, sep: str = ",") -> Column:
+    """The line's fields as ``ARRAY<STRING>``, quotes removed, no trimming.
+
+    A line without quotes is split on the separator; a quoted line is cut
+    into fields by one linear regex, and each quoted field loses its
+    enclosing quotes and has doubled quotes halved. Both branches give an
+    array, so the whole line is split once however many fields are read.
     """
-    schema = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(line, schema, {
-        "sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
-        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "", "emptyValue": "",
-    })
-    plain = F.split(line, _literal(sep), -1)
-    split = F.struct(*[F.get(plain, i).alias(n) for i, n in enumerate(names)])
-    fields = F.when(line.contains('"'), parsed).otherwise(split)
-    # A quoted empty field ("") is empty too.
-    return F.struct(*[F.nullif(fields[n], F.lit("")).alias(n) for n in names])
+    pattern = _FIELD if sep == "," else _FIELD.replace(",", sep)
+    quoted = F.transform(
+        F.regexp_extract_all(line, F.lit(pattern), 1),
+        lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+                         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+        .otherwise(f))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, _literal(sep), -1))
+
+
+def field_struct(fields: Column, names: Sequence[str]) -> Column:
+    """Struct of ``names`` from an array of fields; an empty field is null."""
+    return F.struct(*[F.nullif(F.get(fields, i), F.lit("")).alias(n) for i, n in enumerate(names)])
+
+
+def parse_csv_fields(line: Column, names: Sequence[str], sep: str = ",") -> Column:
+    """Struct of ``names`` string fields of one line (see :func:`csv_fields`).
+    Use on lines whose :func:`csv_field_count` equals ``len(names)``."""
+    return field_struct(csv_fields(line, sep), names)
 
 
 def _literal(sep: str) -> str:

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import archive_name, is_weekday, route_of, weekday_name
-from ledgerline.functions.csv import csv_field_count, parse_csv_fields, strip_one_cr
+from ledgerline.functions.csv import csv_field_count, csv_fields, field_struct, strip_one_cr
 from ledgerline.functions.numeric import is_plain_decimal
 from ledgerline.operators.compute import evaluate_once
 from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.session import join_path, new_run_dir
-from ledgerline.sinks.partitioned import write_partitions
+from ledgerline.sinks.partitioned import size_buckets, write_partitions
 from ledgerline.sources.tables import read_table
 
 # Field names of a payments file, in header order.
@@ -34,6 +34,9 @@ LOADED_SCHEMA = (
     "file_id BIGINT, partner_code STRING, line_no INT, payment_id STRING, customer_id STRING, "
     "installment STRING, due_date STRING, paid_at STRING, amount STRING, channel STRING, "
     "note STRING, logical_date DATE")
+REJECTED_SCHEMA = ("file_id BIGINT, partner_code STRING, line_no INT, line STRING, field_count INT, "
+                   "logical_date DATE")
+RECORDS_DIR = "records"
 ARCHIVE_SCHEMA = ("partner_code STRING, logical_date DATE, file_id BIGINT, line_no INT, line STRING, "
                   "archive_name STRING")
 # The daily wait for a file ends this long after midnight following its logical date.
@@ -86,8 +89,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of ``files`` with their file's partner and date, classified."""
-    return classify_lines(lines.join(files.select("file_id", "partner_code", "logical_date"), "file_id"))
+    """Lines of ``files`` with their file's partner and date (and write
+    bucket, when ``files`` has one), classified."""
+    cols = ["file_id", "partner_code", "logical_date", *[c for c in ("_bucket",) if c in files.columns]]
+    return classify_lines(lines.join(files.select(*cols), "file_id"))
+
+
+def malformed_candidates(lines: DataFrame) -> DataFrame:
+    """Record lines that may have a wrong field count: those holding a quote
+    or without exactly seven commas. Every other line has eight fields. The
+    test is cheap and deterministic, so it runs inside the scan, before any
+    exchange."""
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    return lines.where((F.col("line_no") > 1)
+                       & (F.col("line").contains('"') | (commas != len(PAYMENT_FIELDS) - 1)))
 
 
 def loadable_files(files: DataFrame) -> DataFrame:
@@ -100,13 +115,23 @@ def archivable_files(files: DataFrame) -> DataFrame:
     return current_deliveries(files).where(~is_weekday(F.col("logical_date")))
 
 
+def _write_buckets(files: DataFrame) -> DataFrame:
+    """Files with a write sub-bucket within their logical date, sized from
+    their delivered bytes: no pass over the lines is needed."""
+    return size_buckets(files, "logical_date", "file_id", "size_bytes")
+
+
 def parsed_records(classified: DataFrame) -> DataFrame:
     """Record lines with exactly the header's field count, split into fields."""
     rec = classified.where(~F.col("is_header") & ~F.col("is_blank")
                            & (F.col("n_fields") == len(PAYMENT_FIELDS)))
-    return rec.withColumn("_f", parse_csv_fields(F.col("text"), PAYMENT_FIELDS)).select(
+    # Split each line once, then read the fields from the materialised array.
+    parsed = evaluate_once(rec.withColumn("_fields", csv_fields(F.col("text"))))
+    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
+    return parsed.select(
         "file_id", "partner_code", "logical_date", "line_no",
-        *[F.col(f"_f.{n}").alias(n) for n in PAYMENT_FIELDS])
+        *[fields[n].alias(n) for n in PAYMENT_FIELDS],
+        *[c for c in ("_bucket",) if c in classified.columns])
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:
@@ -131,22 +156,35 @@ def weekend_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 # -- the routing job -------------------------------------------------------------
 
 def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
-    """Weekday side of the routing job.
+    """Weekday side of the routing job, in one pass over the lines.
 
-    * ``<out_root>/load``: parsed records of current weekday deliveries;
-    * ``<out_root>/rejected``: their record lines with a wrong field count.
+    Record lines of current weekday deliveries are written under
+    ``<out_root>/records``, partitioned by output and logical date:
 
-    Both are partitioned by logical date and written with dynamic overwrite,
-    so a run replaces exactly the dates it loads and keeps all others.
+    * ``output=load``: the production table, one row per line with the
+      header's field count, fields parsed;
+    * ``output=rejected``: lines with a wrong field count, unchanged, with
+      their field count.
+
+    Dynamic overwrite replaces exactly the dates written and keeps all
+    others. Each date is written by one task, or by several for a date
+    whose files are large (see :func:`size_buckets`).
     """
-    loadable = loadable_files(files)
-    classified = classified_lines(loadable, lines)
-    write_partitions(parsed_records(classified), join_path(out_root, "load"), ["logical_date"])
-    rejected = classified.where(~F.col("is_header") & ~F.col("is_blank")
-                                & (F.col("n_fields") != len(PAYMENT_FIELDS))) \
-        .select("file_id", "partner_code", "logical_date", "line_no", "line",
-                F.col("n_fields").alias("field_count"))
-    write_partitions(rejected, join_path(out_root, "rejected"), ["logical_date"])
+    loadable = _write_buckets(loadable_files(files))
+    c = classified_lines(loadable, lines).where(~F.col("is_header") & ~F.col("is_blank"))
+    ok = F.col("n_fields") == len(PAYMENT_FIELDS)
+    # Split each line once (see parsed_records).
+    c = evaluate_once(c.withColumn("_fields", F.when(ok, csv_fields(F.col("text")))))
+    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
+    rows = c.select(
+        "file_id", "partner_code", "line_no",
+        *[fields[n].alias(n) for n in PAYMENT_FIELDS],
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, F.col("n_fields")).alias("field_count"),
+        F.when(ok, F.lit("load")).otherwise(F.lit("rejected")).alias("output"),
+        "logical_date", "_bucket")
+    write_partitions(rows, join_path(out_root, RECORDS_DIR), ["output", "logical_date"],
+                     ["logical_date", "_bucket"])
 
 
 def archive_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
@@ -154,7 +192,12 @@ def archive_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     deliveries, unchanged, under ``<out_root>/archive`` partitioned by
     archive name; a re-run of a date overwrites that archive. The source
     lines are only read."""
-    write_partitions(weekend_lines(files, lines), join_path(out_root, "archive"), ["archive_name"])
+    weekend = _write_buckets(archivable_files(files))
+    archived = lines.join(weekend.select("file_id", "partner_code", "logical_date", "_bucket",
+                                         archive_name(F.col("path"), F.col("logical_date"))
+                                         .alias("archive_name")), "file_id") \
+        .select("partner_code", "archive_name", "logical_date", "file_id", "line_no", "line", "_bucket")
+    write_partitions(archived, join_path(out_root, "archive"), ["archive_name"], ["archive_name", "_bucket"])
 
 
 def route_payments(files: DataFrame, lines: DataFrame, out_root: str) -> DataFrame:
@@ -167,7 +210,16 @@ def route_payments(files: DataFrame, lines: DataFrame, out_root: str) -> DataFra
 
 
 def read_load(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(LOADED_SCHEMA).parquet(join_path(out_root, "load")).select(*LOAD_COLUMNS)
+    """The production table written by :func:`load_payments`."""
+    return spark.read.schema(LOADED_SCHEMA).parquet(join_path(out_root, RECORDS_DIR, "output=load")) \
+        .select(*LOAD_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, out_root: str) -> DataFrame:
+    """Record lines the load set apart for a wrong field count."""
+    return spark.read.schema(REJECTED_SCHEMA) \
+        .parquet(join_path(out_root, RECORDS_DIR, "output=rejected")) \
+        .select("file_id", "partner_code", "logical_date", "line_no", "line", "field_count")
 
 
 def read_archive(spark: SparkSession, out_root: str) -> DataFrame:
@@ -201,7 +253,7 @@ def archive_weekend_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     files, lines = load_inputs(spark, root)
-    return bad_lines(classified_lines(loadable_files(files), lines))
+    return bad_lines(classified_lines(loadable_files(files), malformed_candidates(lines)))
 
 
 def late_payment_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -249,9 +301,10 @@ def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payment ids on two or more well-formed record lines of any delivery."""
     _, lines = load_inputs(spark, root)
     rec = classify_lines(lines).where(~F.col("is_header") & (F.col("n_fields") == len(PAYMENT_FIELDS)))
-    fields = parse_csv_fields(F.col("text"), PAYMENT_FIELDS)
-    records = rec.select("file_id", fields["payment_id"].alias("payment_id"),
-                         fields["amount"].alias("amount"))
+    split = evaluate_once(rec.select("file_id", csv_fields(F.col("text")).alias("_fields")))
+    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
+    records = split.select("file_id", fields["payment_id"].alias("payment_id"),
+                           fields["amount"].alias("amount"))
     return records.groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("file_id").alias("files"),

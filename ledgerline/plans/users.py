@@ -153,8 +153,13 @@ def checked_responses(responses: DataFrame) -> DataFrame:
 
 
 def once_per_response(checked: DataFrame) -> DataFrame:
-    """Copies of one landing (same response_id) count once."""
-    return checked.dropDuplicates(["response_id"])
+    """Copies of one landing (same response_id) count once.
+
+    Copies are identical rows, so a plain ``distinct`` over the parsed rows
+    removes them: a hash aggregation with no buffers, combined map-side,
+    rather than a sort-based keep-first per id.
+    """
+    return checked.distinct()
 
 
 def elements(checked: DataFrame, accepted_only: bool = True) -> DataFrame:
