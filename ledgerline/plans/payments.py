@@ -30,15 +30,13 @@ from ledgerline.sources.tables import read_table
 # Field names of a payments file, in header order.
 PAYMENT_FIELDS = ["payment_id", "customer_id", "installment", "due_date", "paid_at", "amount",
                   "channel", "note"]
-LOADED_SCHEMA = (
+RECORDS_SCHEMA = (
     "file_id BIGINT, partner_code STRING, line_no INT, payment_id STRING, customer_id STRING, "
     "installment STRING, due_date STRING, paid_at STRING, amount STRING, channel STRING, "
-    "note STRING, logical_date DATE")
-REJECTED_SCHEMA = ("file_id BIGINT, partner_code STRING, line_no INT, line STRING, field_count INT, "
-                   "logical_date DATE")
-RECORDS_DIR = "records"
+    "note STRING, line STRING, field_count INT, row_kind STRING, logical_date DATE")
 ARCHIVE_SCHEMA = ("partner_code STRING, logical_date DATE, file_id BIGINT, line_no INT, line STRING, "
-                  "archive_name STRING")
+                  "row_kind STRING, archive_name STRING")
+RECORDS_DIR = "records"
 # The daily wait for a file ends this long after midnight following its logical date.
 WAIT_SECONDS = 7200
 
@@ -158,17 +156,20 @@ def weekend_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     """Weekday side of the routing job, in one pass over the lines.
 
-    Record lines of current weekday deliveries are written under
-    ``<out_root>/records``, partitioned by output and logical date:
+    Current weekday deliveries are written under ``<out_root>/records``,
+    partitioned by logical date, with a ``row_kind`` column:
 
-    * ``output=load``: the production table, one row per line with the
-      header's field count, fields parsed;
-    * ``output=rejected``: lines with a wrong field count, unchanged, with
-      their field count.
+    * ``load``: the production table, one row per line with the header's
+      field count, fields parsed;
+    * ``rejected``: lines with a wrong field count, unchanged, with their
+      field count;
+    * ``file``: one row per delivered file. Every date written therefore
+      has at least one row, so dynamic overwrite replaces it whole even
+      when its new files have no loadable line.
 
-    Dynamic overwrite replaces exactly the dates written and keeps all
-    others. Each date is written by one task, or by several for a date
-    whose files are large (see :func:`size_buckets`).
+    Rows are sorted by kind inside each date, so a reader of one kind skips
+    the others' row groups. Each date is written by one task, or by several
+    for a date whose files are large (see :func:`size_buckets`).
     """
     loadable = _write_buckets(loadable_files(files))
     c = classified_lines(loadable, lines).where(~F.col("is_header") & ~F.col("is_blank"))
@@ -176,28 +177,37 @@ def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     # Split each line once (see parsed_records).
     c = evaluate_once(c.withColumn("_fields", F.when(ok, csv_fields(F.col("text")))))
     fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
-    rows = c.select(
+    records = c.select(
         "file_id", "partner_code", "line_no",
         *[fields[n].alias(n) for n in PAYMENT_FIELDS],
         F.when(~ok, F.col("line")).alias("line"),
         F.when(~ok, F.col("n_fields")).alias("field_count"),
-        F.when(ok, F.lit("load")).otherwise(F.lit("rejected")).alias("output"),
+        F.when(ok, F.lit("load")).otherwise(F.lit("rejected")).alias("row_kind"),
         "logical_date", "_bucket")
-    write_partitions(rows, join_path(out_root, RECORDS_DIR), ["output", "logical_date"],
-                     ["logical_date", "_bucket"])
+    markers = loadable.select("file_id", "partner_code", F.lit("file").alias("row_kind"),
+                              "logical_date", "_bucket")
+    write_partitions(records.unionByName(markers, allowMissingColumns=True),
+                     join_path(out_root, RECORDS_DIR), ["logical_date"], ["logical_date", "_bucket"],
+                     ["row_kind"])
 
 
 def archive_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     """Weekend side of the routing job: every line of current weekend
     deliveries, unchanged, under ``<out_root>/archive`` partitioned by
-    archive name; a re-run of a date overwrites that archive. The source
-    lines are only read."""
-    weekend = _write_buckets(archivable_files(files))
-    archived = lines.join(weekend.select("file_id", "partner_code", "logical_date", "_bucket",
-                                         archive_name(F.col("path"), F.col("logical_date"))
-                                         .alias("archive_name")), "file_id") \
-        .select("partner_code", "archive_name", "logical_date", "file_id", "line_no", "line", "_bucket")
-    write_partitions(archived, join_path(out_root, "archive"), ["archive_name"], ["archive_name", "_bucket"])
+    archive name (``row_kind`` = ``line``), plus one ``file`` row per
+    delivery so a re-run of a date always overwrites that archive. The
+    source lines are only read."""
+    weekend = _write_buckets(archivable_files(files)) \
+        .withColumn("archive_name", archive_name(F.col("path"), F.col("logical_date")))
+    archived = lines.join(weekend.select("file_id", "partner_code", "logical_date", "archive_name", "_bucket"),
+                          "file_id") \
+        .select("partner_code", "logical_date", "file_id", "line_no", "line",
+                F.lit("line").alias("row_kind"), "archive_name", "_bucket")
+    markers = weekend.select("partner_code", "logical_date", "file_id", F.lit("file").alias("row_kind"),
+                             "archive_name", "_bucket")
+    write_partitions(archived.unionByName(markers, allowMissingColumns=True),
+                     join_path(out_root, "archive"), ["archive_name"], ["archive_name", "_bucket"],
+                     ["row_kind"])
 
 
 def route_payments(files: DataFrame, lines: DataFrame, out_root: str) -> DataFrame:
@@ -211,19 +221,20 @@ def route_payments(files: DataFrame, lines: DataFrame, out_root: str) -> DataFra
 
 def read_load(spark: SparkSession, out_root: str) -> DataFrame:
     """The production table written by :func:`load_payments`."""
-    return spark.read.schema(LOADED_SCHEMA).parquet(join_path(out_root, RECORDS_DIR, "output=load")) \
-        .select(*LOAD_COLUMNS)
+    return spark.read.schema(RECORDS_SCHEMA).parquet(join_path(out_root, RECORDS_DIR)) \
+        .where(F.col("row_kind") == "load").select(*LOAD_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, out_root: str) -> DataFrame:
     """Record lines the load set apart for a wrong field count."""
-    return spark.read.schema(REJECTED_SCHEMA) \
-        .parquet(join_path(out_root, RECORDS_DIR, "output=rejected")) \
+    return spark.read.schema(RECORDS_SCHEMA).parquet(join_path(out_root, RECORDS_DIR)) \
+        .where(F.col("row_kind") == "rejected") \
         .select("file_id", "partner_code", "logical_date", "line_no", "line", "field_count")
 
 
 def read_archive(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(join_path(out_root, "archive")) \
+        .where(F.col("row_kind") == "line") \
         .select("partner_code", "archive_name", "logical_date", "file_id", "line_no", "line")
 
 

@@ -31,7 +31,7 @@ def size_buckets(units: DataFrame, group: str, unit: str, size: str,
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                     cluster_by: Sequence[str] = ()) -> None:
+                     cluster_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``partition_by`` with dynamic overwrite:
     the partitions present in ``df`` are replaced, all others are kept, so
     re-running one date rewrites that date only.
@@ -39,11 +39,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     Rows are clustered on ``cluster_by`` (default: the partition columns)
     before writing, so each output folder is written by few tasks; columns
     in ``cluster_by`` that are not partition columns are helpers and are
-    not written.
+    not written. Rows are sorted by the partition columns, then ``sort_by``,
+    so Parquet statistics let readers skip row groups on those columns.
     """
     keys = list(cluster_by) or list(partition_by)
     helpers = [c for c in cluster_by if c not in partition_by]
     df.repartition(*[F.col(c) for c in keys]).drop(*helpers) \
-        .sortWithinPartitions(*[F.col(c) for c in partition_by]).write \
+        .sortWithinPartitions(*[F.col(c) for c in [*partition_by, *sort_by]]).write \
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_by).parquet(path)

@@ -84,3 +84,18 @@ def test_redelivery_replaces_the_earlier_file(spark, inputs):
     loaded = P.weekday_records(files.unionByName(redelivered), lines.unionByName(new_lines)) \
         .where("logical_date = '2024-01-15'").collect()
     assert [r.payment_id for r in loaded] == ["42"]
+
+
+def test_rerun_with_an_empty_redelivery_empties_the_date(spark, inputs, tmp_path):
+    files, lines = inputs
+    out = str(tmp_path / "out")
+    P.route_payments(files, lines, out)
+    assert P.read_load(spark, out).where("logical_date = '2024-01-15'").count() == 3
+    empty = spark.createDataFrame(
+        [(98, "p1", date(2024, 1, 15), "landing/p1/2024-01-15/payments_d-1.csv",
+          datetime(2024, 1, 18, 9, 0), len(HEADER) + 1)], files.schema)
+    header_only = spark.createDataFrame([(98, 1, HEADER)], lines.schema)
+    P.route_payments(files.unionByName(empty), lines.unionByName(header_only), out)
+    assert P.read_load(spark, out).where("logical_date = '2024-01-15'").count() == 0
+    # Other dates are rewritten with the same rows, not doubled.
+    assert P.read_load(spark, out).count() == 2
