@@ -12,7 +12,8 @@ Each landed response carries a JSON body ``{"users": [...], ...}``. The job
    last by (``fetched_at``, ``response_id``, position) - an aggregate that
    combines map-side, so a user fetched in a third of all responses is
    reduced before the shuffle, and that gives the same table whatever order
-   responses land in;
+   responses land in. The table is kept in hash buckets of the id, and a
+   merge rewrites only the buckets its responses touch;
 4. appends one ``empresas`` row per accepted element, numbered densely in
    that same order after the largest existing id;
 5. publishes both tables only once everything is staged.
@@ -223,8 +224,8 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore,
     checked = cut_lineage(once_per_response(checked_responses(responses)))
     store.append(QUARANTINE, rejected(checked), load_id)
 
-    users = latest_users(store.read(USERS).unionByName(user_rows(elements(checked))))
-    users_part = store.stage(USERS, users)
+    staged_users = store.stage_upsert(USERS, user_rows(elements(checked)), ["id"], ELEMENT_ORDER,
+                                      user_buckets(spark))
 
     last_id = store.read(COMPANIES).agg(F.max("id")).first()[0] or 0
     companies_part = f"load-{load_id}"
@@ -233,10 +234,16 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore,
     company_parts = list(store.manifest(COMPANIES)["parts"])
     if companies_part not in company_parts:
         company_parts.append(companies_part)
-    store.publish(USERS, [users_part], USERS_SCHEMA)
+    store.publish_staged(USERS, staged_users)
     store.publish(COMPANIES, company_parts, COMPANIES_SCHEMA)
 
 
+def user_buckets(spark: SparkSession) -> int:
+    """Key buckets of a new users table: one per shuffle partition. An
+    existing table keeps the bucket count it was created with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("accepted")).select(
         "response_id", "fetched_at", "endpoint", "status_code", "reasons")

@@ -15,11 +15,17 @@ from __future__ import annotations
 import json
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.session import join_path, read_text, write_text
 
+BUCKET = "_bucket"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -55,9 +61,56 @@ class TableStore:
         return part
 
     def publish(self, name: str, parts: list[str], schema: StructType) -> None:
+        """Make ``parts`` the table's content."""
         doc = {"schema": schema.json(), "parts": parts}
         write_text(self.spark, self._manifest_path(name), json.dumps(doc))
 
+    # -- keyed tables in hash buckets ------------------------------------------
+    def stage_upsert(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str],
+                     n_buckets: int) -> dict:
+        """Stage a merge of ``rows`` into table ``name`` without publishing it.
+
+        The table is kept in ``n_buckets`` hash buckets of its keys, one part
+        folder per bucket. For each key the row greatest by ``order`` wins,
+        whether it is stored or new, so the merge is idempotent and
+        independent of arrival order. Only the buckets that ``rows`` touch
+        are read and rewritten; the others keep their parts. Returns the
+        staged manifest, to pass to :meth:`publish_staged`.
+        """
+        keys, order = list(keys), list(order)
+        m = self.manifest(name)
+        current = dict(m.get("buckets") or {}) if m else {}
+        if m and m.get("buckets") is None and m["parts"]:
+            raise ValueError(f"table {name} is not kept in key buckets")
+        n = int(m.get("n_buckets", n_buckets)) if m and m.get("buckets") is not None else n_buckets
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+        # Pre-aggregate the new rows (combined map-side) before any merge.
+        fresh = latest_per_key(rows, keys, order).withColumn(BUCKET, bucket)
+        # One small action: at most n bucket numbers.
+        touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
+        schema = rows.schema
+        old_parts = [current[str(b)] for b in touched if str(b) in current]
+        merged = fresh
+        if old_parts:
+            old = self.spark.read.schema(schema).parquet(*[join_path(self.root, name, p) for p in old_parts]) \
+                .withColumn(BUCKET, bucket)
+            merged = fresh.unionByName(old)
+        # Clustered by bucket: the merge needs no further exchange and each
+        # bucket is written by one task.
+        merged = latest_per_key(merged.repartition(n, F.col(BUCKET)), [BUCKET, *keys], order)
+        version = f"v-{uuid.uuid4().hex}"
+        merged.select(*schema.fieldNames(), BUCKET).write.mode("overwrite") \
+            .partitionBy(BUCKET).parquet(join_path(self.root, name, version))
+        for b in touched:
+            current[str(b)] = f"{version}/{BUCKET}={b}"
+        return {"schema": schema, "buckets": current, "n_buckets": n}
+
+    def publish_staged(self, name: str, staged: dict) -> None:
+        parts = [staged["buckets"][b] for b in sorted(staged["buckets"], key=int)]
+        doc = {"schema": staged["schema"].json(), "parts": parts, "buckets": staged["buckets"],
+               "n_buckets": staged["n_buckets"]}
+        write_text(self.spark, self._manifest_path(name), json.dumps(doc))
+
     # -- table operations ------------------------------------------------------
     def ensure(self, name: str, schema: StructType) -> None:
         """Create ``name`` empty with ``schema`` if it does not exist; keep rows."""

@@ -57,15 +57,15 @@ def process_batch(store: TableStore, batch: DataFrame, batch_id: int,
 
     store.append(U.QUARANTINE, U.rejected(checked), part)
 
-    users = U.latest_users(store.read(U.USERS).unionByName(U.user_rows(U.elements(checked))))
-    users_part = store.stage(U.USERS, users)
+    staged_users = store.stage_upsert(U.USERS, U.user_rows(U.elements(checked)), ["id"], U.ELEMENT_ORDER,
+                                      U.user_buckets(spark))
 
     company_manifest = store.manifest(U.COMPANIES)
     others = [p for p in company_manifest["parts"] if p != part]
     last_id = _max_id(spark, store, U.COMPANIES, others)
     store.stage(U.COMPANIES, U.company_rows(checked, last_id + 1), part)
 
-    store.publish(U.USERS, [users_part], U.USERS_SCHEMA)
+    store.publish_staged(U.USERS, staged_users)
     store.publish(U.COMPANIES, others + [part], U.COMPANIES_SCHEMA)
     store.append(PROCESSED, checked.select("response_id", F.lit(batch_id).cast("bigint").alias("batch_id")),
                  part)

@@ -115,3 +115,27 @@ def test_preceding_weight_is_a_prefix_sum(spark, weights):
     df = spark.createDataFrame([(i, w) for i, w in enumerate(weights)], "k INT, w BIGINT")
     got = {r.k: r.off for r in preceding_weight(df, ["k"], "w", "off", partitions=4).collect()}
     assert got == {i: sum(weights[:i]) for i in range(len(weights))}
+
+
+UPSERT_ROW = st.tuples(st.integers(1, 20), st.integers(0, 5), st.sampled_from(["a", "b", None]))
+
+
+@SLOW
+@given(st.lists(st.lists(UPSERT_ROW, max_size=15), min_size=1, max_size=3))
+def test_bucketed_upserts_equal_latest_per_key(spark, tmp_path_factory, batches):
+    from ledgerline.sinks.store import TableStore
+    store = TableStore(spark, str(tmp_path_factory.mktemp("upsert")))
+    schema = "k BIGINT, o BIGINT, v STRING"
+    for i, batch in enumerate(batches):
+        # Make the order unique per key: o then the batch and row position.
+        rows = [(k, o * 1000 + i * 100 + j, v) for j, (k, o, v) in enumerate(batch)]
+        staged = store.stage_upsert("t", spark.createDataFrame(rows, schema), ["k"], ["o"], 4)
+        store.publish_staged("t", staged)
+    everything = [(k, o * 1000 + i * 100 + j, v) for i, batch in enumerate(batches)
+                  for j, (k, o, v) in enumerate(batch)]
+    expected = {}
+    for k, o, v in everything:
+        if k not in expected or o > expected[k][0]:
+            expected[k] = (o, v)
+    got = {r.k: (r.o, r.v) for r in store.read("t").collect()} if store.exists("t") else {}
+    assert got == expected
