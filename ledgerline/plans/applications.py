@@ -115,6 +115,28 @@ def run_validation(spark: SparkSession, local: DataFrame, remote: DataFrame, sto
     return count_by_type(store.read(FINDINGS_TABLE), "tipo_inconsistencia", count_col)
 
 
+PREVIEW_ORDER = ["tipo_inconsistencia", "id_registro", "dados_local", "dados_gcp"]
+
+
+def sort_findings(df: DataFrame) -> DataFrame:
+    """Findings by type, then id."""
+    return df.orderBy(F.col("tipo_inconsistencia").asc_nulls_first(), F.col("id_registro").asc_nulls_first())
+
+
+def findings_report(findings_table: DataFrame, n: int = 10,
+                    count_col: str = "total") -> tuple[DataFrame, DataFrame]:
+    """What a stored findings table says: counts per type (most frequent
+    first; empty when there are no findings) and its first ``n`` findings
+    by type, id and payloads, without the stamps, ranked."""
+    order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
+    summary = count_by_type(findings_table, "tipo_inconsistencia", count_col)
+    # A top-n: each task keeps its n best rows; at most n rows reach the window.
+    preview = findings_table.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "tipo_inconsistencia", "id_registro", "descricao", "dados_local", "dados_gcp")
+    return summary, preview
+
+
 def _fresh_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, job))
 
@@ -251,28 +273,27 @@ def divergence_by_column(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """Ids present on both sides whose repeats pair rows m by n (m*n > 1).
+    """Ids present on both sides whose repeats pair rows m by n (m*n > 1),
+    with how many of those pairs differ.
 
-    Equal pairs are counted as sum over identical variants of
-    ``l_n * r_n``; no row pair is ever materialised.
+    Counted on the compacted copies: m and n are sums of multiplicities per
+    id, and equal pairs are the products of multiplicities of identical
+    rows (a null-safe join on every column). No row pair is materialised.
     """
-    both = _paired_in_range(spark, root).where(F.col("l").isNotNull() & F.col("r").isNotNull())
-    equal = ~rc.rows_differ(COLUMNS)
-    # Each (left variant, right variant) pair appears once per key; variants
-    # of one side repeat across the other side's variants, so side totals
-    # are taken over distinct variants.
-    per_key = both.groupBy(KEY).agg(
-        F.sum(F.when(equal, F.col("l_n") * F.col("r_n")).otherwise(0))
-        .alias("equal_pairs"),
-        F.sum(F.col("l_n") * F.col("r_n")).alias("pairs"))
-    sides = both.select(KEY, "l", "l_n").dropDuplicates([KEY, "l"]).groupBy(KEY) \
-        .agg(F.sum("l_n").alias("local_rows")) \
-        .join(both.select(KEY, "r", "r_n").dropDuplicates([KEY, "r"]).groupBy(KEY)
-              .agg(F.sum("r_n").alias("remote_rows")), KEY)
-    return per_key.join(sides, KEY).where(F.col("pairs") > 1).select(
+    local, remote = load_copies(spark, root)
+    cols = rc.aligned_columns(local, remote)
+    lc = rc.compact(rc.key_range(local.select(*cols), KEY, RANGE_LO, RANGE_HI), cols)
+    rcmp = rc.compact(rc.key_range(remote.select(*cols), KEY, RANGE_LO, RANGE_HI), cols)
+    m = lc.groupBy(KEY).agg(F.sum("_n").alias("local_rows"))
+    n = rcmp.groupBy(KEY).agg(F.sum("_n").alias("remote_rows"))
+    candidates = m.join(n, KEY).where(F.col("local_rows") * F.col("remote_rows") > 1)
+    same = lc.alias("a").join(rcmp.alias("b"), [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols]) \
+        .groupBy(F.col(f"a.{KEY}").alias(KEY)).agg(F.sum(F.col("a._n") * F.col("b._n")).alias("equal_pairs"))
+    return candidates.join(same, KEY, "left").select(
         F.col(KEY).alias("id"), F.col("local_rows").cast("bigint"), F.col("remote_rows").cast("bigint"),
-        F.col("pairs").cast("bigint"),
-        (F.col("pairs") - F.col("equal_pairs")).cast("bigint").alias("divergent_pairs"))
+        (F.col("local_rows") * F.col("remote_rows")).cast("bigint").alias("pairs"),
+        (F.col("local_rows") * F.col("remote_rows") - F.coalesce(F.col("equal_pairs"), F.lit(0)))
+        .cast("bigint").alias("divergent_pairs"))
 
 
 BUCKET_WIDTH = 10000

@@ -129,3 +129,17 @@ def test_summary_is_stored_then_counted(spark, copies, tmp_path):
     A.run_validation(spark, local, remote, store, "rows", 5008900, 5008900, run_ts=RUN_TS)
     assert store.read(A.FINDINGS_TABLE).count() == 1
     assert store.read(A.FINDINGS_TABLE).where(F.col("id_registro") == 5008900).count() == 1
+
+
+def test_findings_report_of_the_stored_table(spark, copies, tmp_path):
+    from ledgerline.sinks.store import TableStore
+    local, remote = copies
+    store = TableStore(spark, str(tmp_path / "store"))
+    A.run_validation(spark, local, remote, store, "columns", 5008804, 5008900, run_ts=RUN_TS)
+    summary, preview = A.findings_report(store.read(A.FINDINGS_TABLE), n=3)
+    assert [tuple(r) for r in summary.collect()] == [
+        ("DIVERGENCIA_VALORES", 5), ("AUSENTE_GCP", 2), ("AUSENTE_LOCAL", 1)]
+    assert [(r.rank, r.tipo_inconsistencia, r.id_registro) for r in preview.collect()] == [
+        (1, "AUSENTE_GCP", 5008804), (2, "AUSENTE_GCP", 5008812), (3, "AUSENTE_LOCAL", 5008900)]
+    ordered = [(r.tipo_inconsistencia, r.id_registro) for r in A.sort_findings(store.read(A.FINDINGS_TABLE)).collect()]
+    assert ordered == sorted(ordered)

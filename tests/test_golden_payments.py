@@ -99,3 +99,17 @@ def test_rerun_with_an_empty_redelivery_empties_the_date(spark, inputs, tmp_path
     assert P.read_load(spark, out).where("logical_date = '2024-01-15'").count() == 0
     # Other dates are rewritten with the same rows, not doubled.
     assert P.read_load(spark, out).count() == 2
+
+
+def test_numbered_lines_from_delivered_files(spark, tmp_path):
+    from ledgerline.sources.lines import scan_lines, scan_numbered_lines
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(b"h\r\n1\r\n\r\n2\r\n")
+    (folder / "b.csv").write_bytes(b"")
+    (folder / "c.csv").write_bytes(b"h\nlast-without-newline")
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.line)
+                 for r in scan_numbered_lines(spark, str(folder)).collect())
+    assert got == [("a.csv", 1, "h\r"), ("a.csv", 2, "1\r"), ("a.csv", 3, "\r"), ("a.csv", 4, "2\r"),
+                   ("c.csv", 1, "h"), ("c.csv", 2, "last-without-newline")]
+    assert scan_lines(spark, str(folder / "a.csv")).count() == 4
