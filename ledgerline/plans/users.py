@@ -227,15 +227,28 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore,
     staged_users = store.stage_upsert(USERS, user_rows(elements(checked)), ["id"], ELEMENT_ORDER,
                                       user_buckets(spark))
 
-    last_id = store.read(COMPANIES).agg(F.max("id")).first()[0] or 0
     companies_part = f"load-{load_id}"
-    store.stage(COMPANIES, company_rows(checked, last_id + 1), companies_part)
-
-    company_parts = list(store.manifest(COMPANIES)["parts"])
-    if companies_part not in company_parts:
-        company_parts.append(companies_part)
+    append_companies(store, checked, companies_part)
     store.publish_staged(USERS, staged_users)
-    store.publish(COMPANIES, company_parts, COMPANIES_SCHEMA)
+
+
+def append_companies(store: TableStore, checked_once: DataFrame, part: str) -> None:
+    """Write the accepted elements of ``checked_once`` as company part
+    ``part``, numbered after the largest id of all other parts, and publish.
+
+    The largest id of each part is kept in the manifest, so a load never
+    scans earlier parts; re-writing the same part (a re-run of one load)
+    numbers it as before.
+    """
+    m = store.manifest(COMPANIES)
+    max_ids = dict((m.get("meta") or {}).get("max_id", {}))
+    others = [p for p in m["parts"] if p != part]
+    last_id = max([int(max_ids[p]) for p in others if p in max_ids] or [0])
+    store.stage(COMPANIES, company_rows(checked_once, last_id + 1), part)
+    written = store.spark.read.schema(COMPANIES_SCHEMA).parquet(f"{store.root}/{COMPANIES}/{part}")
+    max_ids = {p: max_ids[p] for p in others if p in max_ids}
+    max_ids[part] = written.agg(F.max("id")).first()[0] or last_id
+    store.publish(COMPANIES, others + [part], COMPANIES_SCHEMA, {"max_id": max_ids})
 
 
 def user_buckets(spark: SparkSession) -> int:

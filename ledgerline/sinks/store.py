@@ -60,9 +60,13 @@ class TableStore:
         df.write.mode("overwrite").parquet(join_path(self.root, name, part))
         return part
 
-    def publish(self, name: str, parts: list[str], schema: StructType) -> None:
-        """Make ``parts`` the table's content."""
+    def publish(self, name: str, parts: list[str], schema: StructType,
+                meta: dict | None = None) -> None:
+        """Make ``parts`` the table's content; ``meta`` is kept beside them
+        (small facts about the parts, such as their largest id)."""
         doc = {"schema": schema.json(), "parts": parts}
+        if meta:
+            doc["meta"] = meta
         write_text(self.spark, self._manifest_path(name), json.dumps(doc))
 
     # -- keyed tables in hash buckets ------------------------------------------

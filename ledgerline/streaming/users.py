@@ -3,8 +3,9 @@
 Landed responses are read as a file stream; each micro-batch runs the
 batch ingest rules through ``foreachBatch``:
 
-* a response id is processed once: ids already recorded by an earlier
-  batch are dropped (an anti join against the processed-responses log);
+* a response id is processed once: the stream drops repeated ids with
+  Structured Streaming's stateful de-duplication, whose state is kept with
+  the checkpoint, so a replayed batch sees exactly what it saw before;
 * rejected responses go to the quarantine table;
 * ``usuarios`` keeps, per user id, the element last by (fetched_at,
   response_id, position). That merge is order-independent and idempotent,
@@ -21,8 +22,6 @@ the same tables as one uninterrupted run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import users as U
@@ -30,16 +29,18 @@ from ledgerline.session import cut_lineage
 from ledgerline.sinks.store import TableStore
 from ledgerline.sources.tables import TABLE_SCHEMAS
 
-PROCESSED = "respostas_processadas"
-PROCESSED_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("batch_id", T.LongType()),
-])
-
-
 def response_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed responses under ``landing`` as a stream, oldest files first."""
+    """Landed responses under ``landing`` as a stream, oldest files first,
+    each response id once across the whole stream.
+
+    Copies of a landing are identical rows, so keeping the first arrival of
+    an id loses nothing. ``fetched_at`` may be older than responses already
+    seen, so no watermark bounds the state: it holds every id seen (a
+    RocksDB state store keeps that on disk at scale).
+    """
     return spark.readStream.schema(TABLE_SCHEMAS["user_responses"]) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+        .option("maxFilesPerTrigger", files_per_batch).parquet(landing) \
+        .dropDuplicates(["response_id"])
 
 
 def process_batch(store: TableStore, batch: DataFrame, batch_id: int,
@@ -47,39 +48,19 @@ def process_batch(store: TableStore, batch: DataFrame, batch_id: int,
     """Apply one micro-batch of landed responses to the store."""
     spark = batch.sparkSession
     part = f"batch-{batch_id:012d}"
-    for name, schema in ((U.USERS, U.USERS_SCHEMA), (U.COMPANIES, U.COMPANIES_SCHEMA),
-                         (PROCESSED, PROCESSED_SCHEMA)):
-        store.ensure(name, schema)
-
-    earlier = store.read(PROCESSED).where(F.col("batch_id") < batch_id).select("response_id")
-    fresh = batch.join(earlier, "response_id", "left_anti")
-    checked = cut_lineage(U.once_per_response(U.checked_responses(fresh)))
+    store.ensure(U.USERS, U.USERS_SCHEMA)
+    store.ensure(U.COMPANIES, U.COMPANIES_SCHEMA)
+    checked = cut_lineage(U.checked_responses(batch))
 
     store.append(U.QUARANTINE, U.rejected(checked), part)
-
     staged_users = store.stage_upsert(U.USERS, U.user_rows(U.elements(checked)), ["id"], U.ELEMENT_ORDER,
                                       U.user_buckets(spark))
-
-    company_manifest = store.manifest(U.COMPANIES)
-    others = [p for p in company_manifest["parts"] if p != part]
-    last_id = _max_id(spark, store, U.COMPANIES, others)
-    store.stage(U.COMPANIES, U.company_rows(checked, last_id + 1), part)
-
+    U.append_companies(store, checked, part)
     store.publish_staged(U.USERS, staged_users)
-    store.publish(U.COMPANIES, others + [part], U.COMPANIES_SCHEMA)
-    store.append(PROCESSED, checked.select("response_id", F.lit(batch_id).cast("bigint").alias("batch_id")),
-                 part)
     if refresh_indicators:
         U.refresh_indicators(store)
 
 
-def _max_id(spark: SparkSession, store: TableStore, name: str, parts: list[str]) -> int:
-    if not parts:
-        return 0
-    paths = [f"{store.root}/{name}/{p}" for p in parts]
-    return spark.read.schema(U.COMPANIES_SCHEMA).parquet(*paths).agg(F.max("id")).first()[0] or 0
-
-
 def start_user_ingest(stream: DataFrame, store: TableStore, checkpoint: str,
                       refresh_indicators: bool = False, available_now: bool = True) -> StreamingQuery:
     """Start the continuous ingest of ``stream`` into ``store``.

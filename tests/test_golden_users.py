@@ -121,3 +121,19 @@ def test_copies_of_one_landing_count_once(spark, store):
     r = response(1, "2024-01-02 10:00:00", [user(*p) for p in PEOPLE])
     U.ingest(spark, frame(spark, [r, r]), store)
     assert store.read(U.COMPANIES).count() == 7
+
+
+def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
+    from ledgerline.streaming.users import process_batch
+    store = TableStore(spark, str(tmp_path / "s"))
+    first = frame(spark, [response(5, "2024-01-05 10:00:00", [user(*p) for p in PEOPLE[:4]])])
+    late = frame(spark, [response(3, "2024-01-02 10:00:00", [user(2, "Bruno", "Costa", 99, "male", "Technology")])])
+    process_batch(store, first, 0)
+    process_batch(store, late, 1)
+    before = sorted(tuple(r) for r in store.read(U.COMPANIES).select(*U.COMPANY_COLUMNS).collect())
+    process_batch(store, late, 1)  # the same batch again, as after a failure
+    after = sorted(tuple(r) for r in store.read(U.COMPANIES).select(*U.COMPANY_COLUMNS).collect())
+    assert before == after and [r[0] for r in after] == [1, 2, 3, 4, 5]
+    # The late landing is older than the stored element of user 2: it does not win.
+    ages = {r.id: r.idade for r in store.read(U.USERS).collect()}
+    assert ages[2] == 40
