@@ -19,6 +19,12 @@ def reference_sql(name: str) -> str:
     return resources.files("ledgerline.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
+def findings_sql(name: str) -> str:
+    """The DuckDB statement for the findings of job ``name`` without the
+    run stamps (which no statement can predict)."""
+    return resources.files("ledgerline.plans").joinpath("sql", "findings", f"{name}.sql").read_text("utf-8")
+
+
 def reference_sql_names() -> list[str]:
     folder = resources.files("ledgerline.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
