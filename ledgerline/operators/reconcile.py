@@ -112,13 +112,16 @@ def shape_findings(classified: DataFrame, key: str,
     remote_payload = F.when(F.col("r").isNull(), F.lit(None).cast("string")) \
         .when(is_div, divergent_payload("r")).otherwise(missing_payload("r"))
     ts = F.lit(run_ts).cast("timestamp")
+    # The run's date in UTC, whatever the session time zone.
+    run_date = F.lit((run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=timezone.utc))
+                     .astimezone(timezone.utc).date())
     return classified.select(
         F.col("kind").alias("tipo_inconsistencia"),
         F.col(key).cast("bigint").alias("id_registro"),
         finding_message(F.col("kind"), F.col(key)).alias("descricao"),
         local_payload.alias("dados_local"),
         remote_payload.alias("dados_gcp"),
-        F.to_date(ts).alias("data_validacao"),
+        run_date.alias("data_validacao"),
         ts.alias("data_processamento"),
         F.col("mult"),
     )

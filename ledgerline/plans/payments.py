@@ -238,6 +238,15 @@ def read_archive(spark: SparkSession, out_root: str) -> DataFrame:
         .select("partner_code", "archive_name", "logical_date", "file_id", "line_no", "line")
 
 
+def wait_deadline(logical_date):
+    """End of the daily wait for a file: midnight (UTC) after its logical
+    date plus the wait, independent of the session time zone."""
+    next_day = F.date_add(logical_date, 1)
+    return F.make_timestamp(F.year(next_day), F.month(next_day), F.dayofmonth(next_day),
+                            F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")) \
+        + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(WAIT_SECONDS))
+
+
 # -- queries over a folder of landed tables ------------------------------------
 
 def route_payment_files(spark: SparkSession, root: str) -> DataFrame:
@@ -270,9 +279,7 @@ def payment_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 def late_payment_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries that arrived after their day's wait window closed."""
     files, _ = load_inputs(spark, root)
-    deadline = F.date_add(F.col("logical_date"), 1).cast("timestamp") \
-        + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(WAIT_SECONDS))
-    return files.withColumn("_deadline", deadline).where(F.col("arrived_at") > F.col("_deadline")) \
+    return files.withColumn("_deadline", wait_deadline(F.col("logical_date"))).where(F.col("arrived_at") > F.col("_deadline")) \
         .select("file_id", "partner_code", "logical_date", "arrived_at",
                 ((F.unix_micros("arrived_at") - F.unix_micros("_deadline")) / F.lit(3.6e9))
                 .alias("hours_late"))
@@ -384,8 +391,7 @@ def partner_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     the partner code.
     """
     files, lines = load_inputs(spark, root)
-    deadline = F.date_add(F.col("logical_date"), 1).cast("timestamp") \
-        + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(WAIT_SECONDS))
+    deadline = wait_deadline(F.col("logical_date"))
     per_path = files.groupBy("partner_code", "path").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("arrived_at") > deadline).alias("late"))

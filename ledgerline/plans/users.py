@@ -25,7 +25,7 @@ landing and count once.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -345,7 +345,7 @@ def ingest_companies(spark: SparkSession, root: str) -> DataFrame:
     return _ingested_store(spark, root, "ingest_companies").read(COMPANIES).select(*COMPANY_COLUMNS)
 
 
-INCREMENTAL_CUTOFF = datetime(2024, 4, 1)
+INCREMENTAL_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
 def incremental_user_upsert(spark: SparkSession, root: str,
@@ -353,7 +353,8 @@ def incremental_user_upsert(spark: SparkSession, root: str,
     """Load responses fetched before ``cutoff``, then merge only the newer
     ones into the same store; the result equals a full reload."""
     responses = load_responses(spark, root)
-    ts = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    # An aware datetime is one instant whatever the session time zone.
+    ts = F.lit(cutoff)
     store = TableStore(spark, new_run_dir(spark, "incremental_user_upsert"))
     ingest(spark, responses.where(F.col("fetched_at") < ts), store, "initial")
     ingest(spark, responses.where(F.col("fetched_at") >= ts), store, "increment")
