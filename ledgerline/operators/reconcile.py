@@ -130,23 +130,23 @@ def shape_findings(classified: DataFrame, key: str,
 def expand(df: DataFrame, mult: str = "mult", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Repeat each row ``mult`` times and drop ``mult``.
 
-    Rows with a multiplicity above ``chunk`` are first cut into chunks that
-    are spread round-robin over the shuffle partitions, so one huge
-    multiplicity does not become one huge task. Ordinary rows are not
-    shuffled.
+    Each row is first cut into chunks of at most ``chunk`` repetitions, and
+    the chunk rows (about as many as distinct findings) are hash-spread over
+    the shuffle partitions on the row and chunk number; the repetitions are
+    generated after that exchange. A finding repeated a billion times thus
+    becomes thousands of chunks on every task, not one huge task, and the
+    join that produced the findings runs once.
     """
     cols = [c for c in df.columns if c != mult]
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small = df.where(F.col(mult) <= chunk) \
-        .select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(mult))).alias("_i"))
-    big = df.where(F.col(mult) > chunk) \
-        .select(*cols, F.col(mult),
-                F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                     F.ceil(F.col(mult) / F.lit(chunk)).cast("bigint") - 1)).alias("_c")) \
-        .withColumn("_size", F.least(F.lit(chunk).cast("bigint"), F.col(mult) - F.col("_c") * chunk)) \
-        .repartition(spread) \
-        .select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))).alias("_i"))
-    return small.unionByName(big).drop("_i")
+    chunks = df.select(*cols, F.col(mult),
+                       F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                            F.ceil(F.col(mult) / F.lit(chunk)).cast("bigint") - 1)).alias("_c")) \
+        .withColumn("_size", F.least(F.lit(chunk).cast("bigint"), F.col(mult) - F.col("_c") * chunk))
+    spread_keys = [F.col(c) for c in cols] + [F.col("_c")]
+    return chunks.repartition(spread, *spread_keys) \
+        .select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size"))).alias("_i")) \
+        .drop("_i")
 
 
 def whole_row_payload(side: str) -> Column:
