@@ -413,3 +413,30 @@ def partner_delivery_report(spark: SparkSession, root: str) -> DataFrame:
         "partner_code", "deliveries", "files", "redelivered_paths", "late_deliveries",
         F.coalesce(F.col("missing_days"), F.lit(0)).cast("bigint").alias("missing_days"),
         "load_files", "archive_files", "load_records", "archive_records")
+
+
+# A decimal written with a comma, as some partners send amounts ("12,50").
+COMMA_DECIMAL = r"^-?[0-9]+,[0-9]+$"
+
+
+def payment_amount_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How the amounts of loaded payments are written, per logical date and
+    partner: plain decimals (the ones daily totals sum), negative plain
+    decimals among them, comma decimals, empty amounts and anything else.
+    The counts of one row add up to its ``payments``.
+
+    One aggregation over the loaded rows, combined map-side.
+    """
+    files, lines = load_inputs(spark, root)
+    rec = weekday_records(files, lines)
+    amount = F.col("amount")
+    plain = is_plain_decimal(amount)
+    comma = amount.rlike(COMMA_DECIMAL)
+    return rec.groupBy("logical_date", "partner_code").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.coalesce(plain, F.lit(False))).alias("plain_amounts"),
+        F.count_if(F.coalesce(plain & amount.startswith("-"), F.lit(False))).alias("negative_amounts"),
+        F.count_if(F.coalesce(comma, F.lit(False))).alias("comma_amounts"),
+        F.count_if(amount.isNull()).alias("empty_amounts"),
+        F.count_if(amount.isNotNull() & ~plain & ~comma).alias("other_amounts"),
+    )
