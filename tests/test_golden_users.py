@@ -137,3 +137,19 @@ def test_replayed_micro_batch_changes_nothing(spark, tmp_path):
     # The late landing is older than the stored element of user 2: it does not win.
     ages = {r.id: r.idade for r in store.read(U.USERS).collect()}
     assert ages[2] == 40
+
+
+def test_loaded_tables_keep_their_constraints(spark, store):
+    from ledgerline.operators.constraints import key_violations, orphans
+    again = user(2, "Bruno", "Costa", 35, "male", "Technology")
+    U.ingest(spark, frame(spark, [response(1, "2024-01-02 10:00:00", [user(*p) for p in PEOPLE])]), store)
+    U.ingest(spark, frame(spark, [response(2, "2024-01-03 10:00:00", [again])]), store)
+    users, companies = store.read(U.USERS), store.read(U.COMPANIES)
+    assert key_violations(users, ["id"]).count() == 0
+    assert key_violations(companies, ["id"]).count() == 0
+    assert orphans(companies, "usuario_id", users, "id").count() == 0
+    # A company row pointing at an unknown user is reported.
+    stray = spark.createDataFrame([(99, 404, "X", "Y", "Z", 0, 0)], companies.schema)
+    assert [r.usuario_id for r in orphans(companies.unionByName(stray), "usuario_id", users, "id").collect()] == [404]
+    dup = users.unionByName(users.where("id = 1"))
+    assert [(r.id, r.rows, r.problem) for r in key_violations(dup, ["id"]).collect()] == [(1, 2, "repeated_key")]
