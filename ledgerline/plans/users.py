@@ -84,9 +84,9 @@ def load_responses(spark: SparkSession, root: str) -> DataFrame:
 
 # -- parsing and checks (narrow) ---------------------------------------------------
 
-def _element_problems(e: Column) -> Column:
-    """Problems of one user element (a map of key to JSON text)."""
-    company = parse_object(e["company"])
+def _element_problems(e: Column, company: Column) -> Column:
+    """Problems of one user element (a map of key to JSON text) whose
+    company object is already parsed into ``company``."""
     missing_user = F.transform(
         F.filter(F.array(*[F.lit(k) for k in USER_KEYS]), lambda k: ~F.map_contains_key(e, k)),
         lambda k: F.concat(F.lit("missing_key:"), k))
@@ -103,8 +103,8 @@ def _element_problems(e: Column) -> Column:
     )
 
 
-def _element(e: Column, i: Column) -> Column:
-    company = parse_object(e["company"])
+def _element(pair: Column, i: Column) -> Column:
+    e, company = pair["e"], pair["company"]
     return F.struct(
         i.cast("int").alias("position"),
         e["id"].try_cast("bigint").alias("id"),
@@ -117,7 +117,7 @@ def _element(e: Column, i: Column) -> Column:
         company["name"].alias("company_name"),
         company["title"].alias("company_title"),
         company["department"].alias("company_department"),
-        _element_problems(e).alias("problems"),
+        _element_problems(e, company).alias("problems"),
     )
 
 
@@ -133,7 +133,11 @@ def checked_responses(responses: DataFrame) -> DataFrame:
         responses.select("response_id", "fetched_at", "endpoint", "status_code", "body"),
         "body", "users", "env")
     records = F.col("env.records")
-    users = F.transform(records, _element)
+    # Parse each element's company object once; lambdas get no common
+    # subexpression elimination, so every lookup would parse it again.
+    with_company = F.transform(records, lambda e: F.struct(e.alias("e"),
+                                                           parse_object(e["company"]).alias("company")))
+    users = F.transform(with_company, _element)
     empty = F.array().cast("array<string>")
     element_codes = F.flatten(F.transform(F.col("users"), lambda u: F.concat(
         F.when(F.exists(u["problems"], lambda p: p.startswith("missing_key")),
