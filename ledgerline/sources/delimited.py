@@ -10,20 +10,27 @@ from pyspark.sql import functions as F
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None,
                    null_tokens: Sequence[str] = ()) -> DataFrame:
-    """Read a headed CSV file. Pass one ``schema`` for both copies of a table
-    that will be compared, so each side gets the same types. ``null_tokens``
-    lists extra texts that mean null (an empty field is always null)."""
+    """Read a headed CSV file.
+
+    Pass one ``schema`` for both copies of a table that will be compared, so
+    each side gets the same types (without it, types are inferred, which
+    costs an extra pass and may differ per copy). An empty field is null;
+    ``null_tokens`` lists further texts that mean null (such as ``NA``).
+    Those are read as text first and turned into nulls before the typed
+    cast, so a token in a numeric column does not spoil its row.
+    """
     reader = spark.read.option("header", True).option("sep", sep).option("quote", '"') \
         .option("escape", '"').option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if null_tokens:
-        tokens = list(null_tokens)
-        df = df.select([
-            F.when(F.col(f"`{c}`").cast("string").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`"))
-            .cast(t).alias(c) if t == "string" else F.col(f"`{c}`")
-            for c, t in df.dtypes])
-    return df
+    if not null_tokens:
+        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+        return reader.csv(path)
+    if schema is None:
+        raise ValueError("null_tokens needs a schema")
+    typed = spark.createDataFrame([], schema)
+    as_text = ", ".join(f"`{f.name}` STRING" for f in typed.schema.fields)
+    raw = reader.schema(as_text).csv(path)
+    tokens = [F.lit(t) for t in null_tokens]
+    return raw.select(*[
+        F.when(F.col(f"`{f.name}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{f.name}`"))
+        .cast(f.dataType).alias(f.name)
+        for f in typed.schema.fields])

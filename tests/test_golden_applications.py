@@ -143,3 +143,12 @@ def test_findings_report_of_the_stored_table(spark, copies, tmp_path):
         (1, "AUSENTE_GCP", 5008804), (2, "AUSENTE_GCP", 5008812), (3, "AUSENTE_LOCAL", 5008900)]
     ordered = [(r.tipo_inconsistencia, r.id_registro) for r in A.sort_findings(store.read(A.FINDINGS_TABLE)).collect()]
     assert ordered == sorted(ordered)
+
+
+def test_null_tokens_become_nulls_before_typing(spark, tmp_path):
+    path = tmp_path / "tokens.csv"
+    # Made-up rows for the test.
+    path.write_text("id;code_gender;amt_income_total\n1;NA;10.5\n2;F;NULL\n3;;7.0\n")
+    df = scan_delimited(spark, str(path), ";", "id BIGINT, code_gender STRING, amt_income_total DOUBLE",
+                        null_tokens=["NA", "NULL"])
+    assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, None, 10.5), (2, "F", None), (3, None, 7.0)]
