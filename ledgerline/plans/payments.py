@@ -440,3 +440,35 @@ def payment_amount_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(amount.isNull()).alias("empty_amounts"),
         F.count_if(amount.isNotNull() & ~plain & ~comma).alias("other_amounts"),
     )
+
+
+def deliveries_from_landing(spark: SparkSession, landing: str,
+                            pattern: str = "*/*/*.csv") -> tuple[DataFrame, DataFrame]:
+    """The ``payment_files`` and ``payment_lines`` tables of delivered files
+    under ``landing``, laid out as ``<partner>/<yyyy-mm-dd>/<file>.csv``.
+
+    Each file's partner and logical date come from its folders, its arrival
+    from the file's modification time, its size from the file system, and
+    its id from a hash of path and arrival (a re-delivery of one path is a
+    new id). Lines are numbered per file (see ``scan_numbered_lines``).
+    """
+    from ledgerline.sources.lines import scan_numbered_lines
+
+    glob = f"{landing.rstrip('/')}/{pattern}"
+    lines = scan_numbered_lines(spark, glob)
+    meta = spark.read.format("binaryFile").load(glob).select(
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.col("length").alias("size_bytes"))
+    parts = F.split(F.col("file_path"), "/")
+    n = F.size(parts)
+    files = meta.select(
+        F.xxhash64("file_path", "arrived_at").alias("file_id"),
+        F.element_at(parts, n - 2).alias("partner_code"),
+        F.to_date(F.element_at(parts, n - 1)).alias("logical_date"),
+        F.concat_ws("/", F.lit("landing"), F.element_at(parts, n - 2), F.element_at(parts, n - 1),
+                    F.element_at(parts, n)).alias("path"),
+        "arrived_at", "size_bytes", "file_path")
+    numbered = lines.join(files.select("file_path", "file_id"), "file_path") \
+        .select("file_id", "line_no", "line")
+    return files.drop("file_path"), numbered

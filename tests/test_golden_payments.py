@@ -113,3 +113,25 @@ def test_numbered_lines_from_delivered_files(spark, tmp_path):
     assert got == [("a.csv", 1, "h\r"), ("a.csv", 2, "1\r"), ("a.csv", 3, "\r"), ("a.csv", 4, "2\r"),
                    ("c.csv", 1, "h"), ("c.csv", 2, "last-without-newline")]
     assert scan_lines(spark, str(folder / "a.csv")).count() == 4
+
+
+def test_deliveries_from_a_landing_folder(spark, tmp_path):
+    import os
+    landing = tmp_path / "landing"
+    monday = landing / "p7" / "2024-01-15"
+    saturday = landing / "p7" / "2024-01-13"
+    monday.mkdir(parents=True)
+    saturday.mkdir(parents=True)
+    monday_text = "\n".join([HEADER, REC.format(1), REC.format(2)]) + "\n"
+    saturday_text = "\n".join([HEADER, REC.format(3)]) + "\n"
+    (monday / "payments_d-1.csv").write_text(monday_text)
+    (saturday / "payments_d-1.csv").write_text(saturday_text)
+    os.utime(monday / "payments_d-1.csv", (1705370000, 1705370000))
+    files, lines = P.deliveries_from_landing(spark, str(landing))
+    got = {(r.partner_code, r.logical_date, r.path, r.size_bytes) for r in files.collect()}
+    assert got == {("p7", date(2024, 1, 15), "landing/p7/2024-01-15/payments_d-1.csv", len(monday_text)),
+                   ("p7", date(2024, 1, 13), "landing/p7/2024-01-13/payments_d-1.csv", len(saturday_text))}
+    manifest = {r.logical_date: (r.route, r.record_count, r.archive_name) for r in P.manifest(files, lines).collect()}
+    assert manifest == {date(2024, 1, 15): ("load", 2, None),
+                        date(2024, 1, 13): ("archive", 1, "payments_d-1_20240113.csv")}
+    assert sorted(r.payment_id for r in P.weekday_records(files, lines).collect()) == ["1", "2"]
