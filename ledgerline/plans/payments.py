@@ -61,13 +61,26 @@ def line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def _line_keys(lines: DataFrame) -> list[str]:
+    """Join keys from lines to their files: the file id, plus the logical
+    date when the lines carry it (lines landed in date folders), so a scan
+    of date-partitioned lines is pruned to the files' dates."""
+    return ["file_id", "logical_date"] if "logical_date" in lines.columns else ["file_id"]
+
+
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of ``files`` only (a semi join on the line keys)."""
+    keys = _line_keys(lines)
+    return lines.join(files.select(*keys), keys, "left_semi")
+
+
 def manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per delivery: day name, route, record count (lines minus the
     header, blank and malformed lines included, 0 for a file without lines)
     and, for archived files, the dated archive name."""
     d = F.col("logical_date")
     route = route_of(d)
-    return files.join(line_counts(lines), "file_id", "left").select(
+    return files.join(line_counts(lines_of(files, lines).select("file_id")), "file_id", "left").select(
         "file_id", "partner_code", "logical_date", "path",
         weekday_name(d).alias("weekday_name"),
         route.alias("route"),
@@ -89,8 +102,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of ``files`` with their file's partner and date (and write
     bucket, when ``files`` has one), classified."""
+    keys = _line_keys(lines)
     cols = ["file_id", "partner_code", "logical_date", *[c for c in ("_bucket",) if c in files.columns]]
-    return classify_lines(lines.join(files.select(*cols), "file_id"))
+    return classify_lines(lines.select("file_id", "line_no", "line", *keys[1:])
+                          .join(files.select(*cols), keys))
 
 
 def malformed_candidates(lines: DataFrame) -> DataFrame:
@@ -147,7 +162,9 @@ def weekend_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every physical line of current weekend deliveries, text unchanged."""
     current = archivable_files(files).withColumn(
         "archive_name", archive_name(F.col("path"), F.col("logical_date")))
-    return lines.join(current.select("file_id", "partner_code", "logical_date", "archive_name"), "file_id") \
+    keys = _line_keys(lines)
+    return lines.select("file_id", "line_no", "line", *keys[1:]) \
+        .join(current.select("file_id", "partner_code", "logical_date", "archive_name"), keys) \
         .select("partner_code", "archive_name", "logical_date", "file_id", "line_no", "line")
 
 
@@ -199,8 +216,9 @@ def archive_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     source lines are only read."""
     weekend = _write_buckets(archivable_files(files)) \
         .withColumn("archive_name", archive_name(F.col("path"), F.col("logical_date")))
-    archived = lines.join(weekend.select("file_id", "partner_code", "logical_date", "archive_name", "_bucket"),
-                          "file_id") \
+    keys = _line_keys(lines)
+    archived = lines.select("file_id", "line_no", "line", *keys[1:]) \
+        .join(weekend.select("file_id", "partner_code", "logical_date", "archive_name", "_bucket"), keys) \
         .select("partner_code", "logical_date", "file_id", "line_no", "line",
                 F.lit("line").alias("row_kind"), "archive_name", "_bucket")
     markers = weekend.select("partner_code", "logical_date", "file_id", F.lit("file").alias("row_kind"),

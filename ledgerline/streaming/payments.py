@@ -20,6 +20,7 @@ the outputs equal the batch routing job's.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import payments as P
@@ -46,9 +47,13 @@ def process_batch(out_root: str, lines: DataFrame, batch: DataFrame, batch_id: i
 
     # Every delivery seen so far on the dates this batch touches; the routing
     # job keeps the current delivery of each path among them and rewrites
-    # those dates only.
-    dates = batch.select("logical_date").distinct()
-    on_touched_dates = store.read(DELIVERIES).join(dates, "logical_date", "left_semi")
+    # those dates only. A batch touches a handful of calendar dates, so they
+    # are brought to the driver and, when the lines are landed by date,
+    # prune the lines scan to those dates.
+    dates = [r[0] for r in batch.select("logical_date").distinct().collect()]
+    on_touched_dates = store.read(DELIVERIES).where(F.col("logical_date").isin(dates))
+    if "logical_date" in lines.columns:
+        lines = lines.where(F.col("logical_date").isin(dates))
     P.load_payments(on_touched_dates, lines, out_root)
     P.archive_payments(on_touched_dates, lines, out_root)
 
