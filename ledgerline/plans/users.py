@@ -255,10 +255,18 @@ def append_companies(store: TableStore, checked_once: DataFrame, part: str) -> N
     store.publish(COMPANIES, others + [part], COMPANIES_SCHEMA, {"max_id": max_ids})
 
 
+BUCKETS_SETTING = "ledgerline.users.buckets"
+
+
 def user_buckets(spark: SparkSession) -> int:
-    """Key buckets of a new users table: one per shuffle partition. An
+    """Key buckets of a new users table: the session setting
+    ``ledgerline.users.buckets`` if given, else one per shuffle partition up
+    to 64. More buckets mean smaller rewrites per merge and more files. An
     existing table keeps the bucket count it was created with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get(BUCKETS_SETTING, None)
+    if configured:
+        return int(configured)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 64)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
