@@ -333,3 +333,20 @@ __all__ = [
     "application_null_profile", "divergence_by_column", "pair_fanout", "reconcile_range_digest",
     "DIVERGENT",
 ]
+
+
+# The jobs of this module: each takes (spark, root) and returns a DataFrame.
+JOBS = (
+    "reconcile_rows",
+    "reconcile_columns",
+    "reconcile_columns_null_safe",
+    "validation_summary",
+    "validation_summary_columns",
+    "findings_preview",
+    "application_source_counts",
+    "application_key_issues",
+    "application_null_profile",
+    "divergence_by_column",
+    "pair_fanout",
+    "reconcile_range_digest",
+)

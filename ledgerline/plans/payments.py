@@ -490,3 +490,21 @@ def deliveries_from_landing(spark: SparkSession, landing: str,
     numbered = lines.join(files.select("file_path", "file_id"), "file_path") \
         .select("file_id", "line_no", "line")
     return files.drop("file_path"), numbered
+
+
+# The jobs of this module: each takes (spark, root) and returns a DataFrame.
+JOBS = (
+    "route_payment_files",
+    "load_weekday_payments",
+    "archive_weekend_payments",
+    "payment_bad_lines",
+    "late_payment_arrivals",
+    "redelivered_payment_files",
+    "missing_payment_files",
+    "duplicate_payments",
+    "customer_daily_payments",
+    "daily_route_summary",
+    "payment_load_audit",
+    "partner_delivery_report",
+    "payment_amount_profile",
+)

@@ -409,3 +409,19 @@ def changed_users(spark: SparkSession, root: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("versions"),
         F.min("first").alias("first_fetched_at"), F.max("last").alias("last_fetched_at"),
     ).where(F.col("versions") >= 2)
+
+
+# The jobs of this module: each takes (spark, root) and returns a DataFrame.
+JOBS = (
+    "parse_user_responses",
+    "user_constraint_violations",
+    "rejected_user_responses",
+    "response_user_counts",
+    "ingest_users",
+    "ingest_companies",
+    "incremental_user_upsert",
+    "user_indicators",
+    "company_reload_fanout",
+    "department_counts",
+    "changed_users",
+)
