@@ -9,8 +9,8 @@ current one and replaces the earlier one's output.
 
 Lines are never brought to the driver: they are joined to the (much
 smaller) file table, counted and parsed with built-in expressions, and
-written partitioned by logical date and partner, so re-running a date
-replaces exactly that date.
+written partitioned by logical date (the archive by archive name) with
+dynamic overwrite, so re-running a date replaces exactly that date.
 """
 
 from __future__ import annotations
