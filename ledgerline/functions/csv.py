@@ -40,9 +40,11 @@ def csv_field_count(line: Column, sep: str = ",") -> Column:
         .otherwise(_separators(line, sep) + 1).cast("int")
 
 
-# One field at the start of the line or after a separator: a quoted field
-# (quotes doubled inside) or an unquoted run up to the next separator.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after a separator: a quoted field (quotes doubled inside) or an
+# unquoted run up to the next separator. The line is matched with one
+# separator in front, so every match starts with a separator and none is
+# empty (an empty match would make the engine step over the next separator).
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def csv_fields(line: Column, sep: str = ",") -> Column:
@@ -55,7 +57,7 @@ def csv_fields(line: Column, sep: str = ",") -> Column:
     """
     pattern = _FIELD if sep == "," else _FIELD.replace(",", sep)
     quoted = F.transform(
-        F.regexp_extract_all(line, F.lit(pattern), 1),
+        F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1),
         lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
                          F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
         .otherwise(f))

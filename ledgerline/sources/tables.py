@@ -61,8 +61,8 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
 
 
 def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread ``df`` over the shuffle partitions when its scan has fewer
-    partitions than the cores.
+    """Spread ``df`` over the shuffle partitions (coalesced by adaptive
+    execution where small) when its scan has fewer partitions than the cores.
 
     Rows are hash-partitioned on ``keys``: deterministic, so a retried task
     sends every row to the same partition again; only the key columns are
@@ -72,6 +72,7 @@ def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(n, *[F.col(f"`{c}`") for c in keys])
+        # No explicit count: adaptive execution may coalesce the partitions
+        # of a tiny table, keeping the key clustering.
+        return df.repartition(*[F.col(f"`{c}`") for c in keys])
     return df

@@ -7,7 +7,7 @@ import io
 import itertools
 from collections import Counter
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -94,8 +94,11 @@ def to_line(fields):
     return buf.getvalue()
 
 
-@SLOW
+@settings(max_examples=30, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(st.lists(st.lists(FIELD, min_size=1, max_size=10), min_size=1, max_size=40))
+@example(rows=[["", "", "", "", "", "", "", ","]])
+@example(rows=[[",", "", '"', 'a""b', "", " ", "é,", ""], ['"', ""], [""]])
 def test_field_count_and_split_match_python_csv(spark, rows):
     lines = [to_line(f) for f in rows]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i INT, line STRING")
