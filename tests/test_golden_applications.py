@@ -152,3 +152,18 @@ def test_null_tokens_become_nulls_before_typing(spark, tmp_path):
     df = scan_delimited(spark, str(path), ";", "id BIGINT, code_gender STRING, amt_income_total DOUBLE",
                         null_tokens=["NA", "NULL"])
     assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, None, 10.5), (2, "F", None), (3, None, 7.0)]
+
+
+def test_range_digest_is_null_safe_and_order_free(spark, tmp_path):
+    cols = "id BIGINT, code_gender STRING, flag_own_car STRING, flag_own_realty STRING, " \
+           "amt_income_total DOUBLE, name_income_type STRING, days_birth BIGINT, occupation_type STRING"
+    base = [(5010001, "F", "Y", "Y", 1.0, "W", -1, "A"), (5010002, "M", "N", "Y", 2.0, "W", -2, None),
+            (5020003, None, "Y", "N", 3.0, "W", -3, "B")]
+    swapped = [(5010001, "F", "Y", "Y", 1.0, "W", -1, "A"), (5010002, "M", "N", "Y", 2.0, "W", -2, None),
+               (5020003, "Y", None, "N", 3.0, "W", -3, "B")]
+    root = tmp_path / "copies"
+    spark.createDataFrame(base, cols).write.parquet(str(root / "application_local.parquet"))
+    spark.createDataFrame(list(reversed(swapped)), cols).write.parquet(str(root / "application_remote.parquet"))
+    got = {r.bucket: (r.local_rows, r.remote_rows, r.differs)
+           for r in A.reconcile_range_digest(spark, str(root)).collect()}
+    assert got == {501: (2, 2, False), 502: (1, 1, True)}
