@@ -28,3 +28,20 @@ def test_no_python_udf(spark, data_root, fn):
     text = plan(fn(spark, os.path.join(data_root, "sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert marker not in text
+
+
+def _partial_before_exchange(text: str, function: str) -> bool:
+    """True when the plan has a partial aggregate of ``function`` (the
+    map-side combine) as well as the final one."""
+    return f"partial_{function}" in text and "Exchange" in text
+
+
+def test_hot_keys_are_combined_map_side(spark, data_root):
+    from ledgerline.plans import users as U
+    root = os.path.join(data_root, "sf0.001")
+    daily = payments.customer_daily_payments(spark, root)
+    assert _partial_before_exchange(plan(daily), "sum")
+    latest = U.latest_users(U.user_rows(U.elements(U.checked_responses(U.load_responses(spark, root)))))
+    assert _partial_before_exchange(plan(latest), "max_by")
+    key_issues = applications.application_key_issues(spark, root)
+    assert _partial_before_exchange(plan(key_issues), "count")
