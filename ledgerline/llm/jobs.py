@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, jaccard, packing, quality_rules, sharding
+from ledgerline.llm import bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_rules, sharding
 from ledgerline.sources.tables import table_path
 
 
@@ -61,3 +61,22 @@ def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group that near duplicates connect it to: at
     least 85 % of the four-word shingles of both texts in common."""
     return jaccard.near_duplicates(documents(spark, root), size=4, percent=85)
+
+
+def remainder(divisor: int) -> Column:
+    """A number from 0 to ``divisor`` - 1 that a document's id decides, to hold rows out."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model of six
+    sevenths of them; the others are held out."""
+    docs = documents(spark, root)
+    scored = lm_bloom.score(docs, training=remainder(7) != 2)
+    return scored.select("doc_id", (remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def find_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.scan_licenses(documents(spark, root))
