@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_rules, sharding
+from ledgerline.llm import (bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_model, quality_rules,
+                            sharding, toxicity)
+from ledgerline.session import cut_lineage
 from ledgerline.sources.tables import table_path
 
 
@@ -80,3 +82,26 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.scan_licenses(documents(spark, root))
+
+
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Four fifths of the labels; classifiers never see the others."""
+    return labels(spark, root).where(remainder(5) != 0)
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    docs = documents(spark, root).select("doc_id", "text")
+    network = toxicity.fit(docs, training_labels(spark, root))
+    return docs.select("doc_id", (remainder(5) == 0).alias("held_out"),
+                       toxicity.toxicity(F.col("text"), network).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    described = cut_lineage(documents(spark, root).select("doc_id", quality_model.features(F.col("text")).alias("features")))
+    model = quality_model.fit(described, training_labels(spark, root))
+    return described.select("doc_id", (remainder(5) == 0).alias("held_out"),
+                            quality_model.quality(F.col("features"), model).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
