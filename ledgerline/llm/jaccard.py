@@ -4,8 +4,9 @@ Two documents link when their shingle sets overlap enough. The work is cut
 into *cells* of documents that could link, and each cell is searched with
 T-occurrence queries over an inverted index:
 
-1. Shingles are ordered by frequency. Documents that link must share one of
-   the rarest few in their sets (their prefix), so only prefixes are compared.
+1. Shingles are ordered by frequency, and each set's rarest few (its prefix)
+   are looked up among all documents. A document that links with any other
+   must share a given number of them; most documents do not and leave here.
 2. All documents that share a prefix shingle join the cell of the smallest
    of them. Copies share most shingles and so meet in few cells.
 3. In a cell, a document's short inverted lists are merged to count how often
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -66,7 +67,13 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
 
 
 def set_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, and its prefix."""
+    """Per document: set size, a 128-bit fingerprint of the set, its prefix in
+    two parts (``rare`` and ``often``), and how many shingles of the prefix
+    other documents must have if any of them links (``need``).
+
+    A partner lacks at most the share 1 - ``percent`` of the set, so a prefix
+    that is longer by ``need`` - 1 holds ``need`` common shingles. Prefix
+    shingles are cut to 48 bits; a clash only adds a candidate."""
     frequent, counts = frequent_shingles(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, counts))
 
@@ -77,28 +84,49 @@ def set_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             for a, b, data, bounds in slices(batch.column(1)):
                 hashes, first = text_shingles(data, bounds, size)
-                n, marks, prefixes = np.zeros(b - a, np.int64), np.zeros((2, b - a), np.uint64), []
+                n, need, marks = np.zeros(b - a, np.int64), np.zeros(b - a, np.int64), np.zeros((2, b - a), np.uint64)
+                parts: tuple[list, list] = ([], [])
                 for i in range(b - a):
                     own = np.unique(hashes[first[i]:first[i + 1]])
                     n[i] = len(own)
                     marks[0, i], marks[1, i] = own.sum(), mix(own + np.uint64(11)).sum()
-                    keep = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
+                    spare = len(own) - (percent * len(own) + 99) // 100
+                    need[i] = min(1 + len(own) // 20, len(own) - spare)
+                    keep = spare + need[i]
                     often = maybe[own & np.uint64((1 << 20) - 1)]
-                    rare = own[~often]
-                    if len(rare) < keep:
-                        rest = own[often]
-                        at = np.minimum(np.searchsorted(frequent, rest), len(frequent) - 1)
-                        rank = np.where(frequent[at] == rest, counts[at], 0)
-                        rare = np.concatenate([rare, rest[np.lexsort((rest, rank))]])
-                    prefixes.append(rare[:keep])
-                ends = np.append(0, np.cumsum([len(p) for p in prefixes])).astype(np.int32)
-                flat = np.concatenate(prefixes).view(np.int64)
+                    rank = np.zeros(len(own), np.int64)
+                    if often.any():
+                        at = np.minimum(np.searchsorted(frequent, own[often]), len(frequent) - 1)
+                        rank[often] = np.where(frequent[at] == own[often], counts[at], 0)
+                    rare, often = own[rank == 0][:keep], own[rank > 0]
+                    parts[0].append(rare)
+                    parts[1].append(often[np.lexsort((often, rank[rank > 0]))][:keep - len(rare)])
+                lists = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(x) for x in part])), pa.int32()),
+                                                  pa.array((np.concatenate(part) >> np.uint64(16)).view(np.int64)))
+                         for part in parts]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.array(n), *[pa.array(m.view(np.int64)) for m in marks],
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                    ["doc_id", "n_shingles", "mark1", "mark2", "prefix"])
-
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, mark1 bigint, mark2 bigint, prefix array<bigint>")
+                    [batch.column(0)[a:b], pa.array(n), pa.array(need), *[pa.array(m.view(np.int64)) for m in marks],
+                     *lists], ["doc_id", "n_shingles", "need", "mark1", "mark2", "rare", "often"])
+
+    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, need bigint, mark1 bigint, mark2 bigint, "
+                                "rare array<bigint>, often array<bigint>")
+
+
+def candidate_cells(sets: DataFrame) -> DataFrame:
+    """``hub``, ``doc_id`` and ``n_shingles`` of the documents that may link with others of their cell."""
+    # Lists of rare shingles are short, so a window may hold one; the lists
+    # of frequent ones may not be, but there are few of them (see FREQUENT).
+    alike = Window.partitionBy("shingle")
+    rare = sets.select("doc_id", "need", F.explode("rare").alias("shingle"))         .select("doc_id", "need", F.min("doc_id").over(alike).alias("hub"), F.max("doc_id").over(alike).alias("last"))
+    often = sets.select("doc_id", "need", F.explode("often").alias("shingle"))
+    hubs = often.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    often = often.join(F.broadcast(hubs), "shingle").select("doc_id", "need", "hub", "last")
+    shared = rare.unionByName(often).where("hub <> last").groupBy("doc_id", "need", "hub").agg(F.count("*").alias("n"))
+    enough = shared.withColumn("all", F.sum("n").over(Window.partitionBy("doc_id"))).where(F.col("all") >= F.col("need"))
+    # Of equal sets the smallest id stands for all.
+    firsts = sets.groupBy("n_shingles", "mark1", "mark2").agg(F.min("doc_id").alias("doc_id"))         .select("doc_id", "n_shingles")
+    cells = enough.select("doc_id", "hub").join(firsts, "doc_id")
+    return cells.withColumn("in_cell", F.count("*").over(Window.partitionBy("hub"))).where("in_cell > 1").drop("in_cell")
 
 
 class Search:
@@ -202,14 +230,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85,
     columns are ignored; an empty table gives no rows."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sets = cut_lineage(set_prefixes(docs, size, percent))
-    same = ["n_shingles", "mark1", "mark2"]
-    classes = cut_lineage(sets.where("n_shingles > 0").groupBy(*same)
-                          .agg(F.min_by(F.struct("doc_id", "prefix"), "doc_id").alias("first"))
-                          .select(*same, "first.doc_id", "first.prefix"))
-    entries = classes.select("doc_id", "n_shingles", F.explode("prefix").alias("shingle"))
-    hubs = entries.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").drop("n")
-    cells = cut_lineage(entries.join(hubs, "shingle").select("hub", "doc_id", "n_shingles").distinct())
+    cells = cut_lineage(candidate_cells(sets))
     # A cell too large for one task is dealt into parts, and every two parts meet in one task.
     parts = cells.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / F.lit(CELL)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
@@ -217,10 +238,11 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85,
                         lambda other: F.xxhash64("hub", F.least(part, other), F.greatest(part, other)))
     placed = cells.join(parts, "hub").select("doc_id", "n_shingles", F.explode(meets).alias("cell"))
     links = search_cells(placed.join(docs, "doc_id").select("cell", "doc_id", "n_shingles", "text"), size, percent)
-    joined = components(links).withColumnRenamed("node", "doc_id")
-    found = classes.select(*same, "doc_id").join(joined, "doc_id", "left") \
-        .select(*same, F.coalesce("component", "doc_id").alias("component_id"))
-    return sets.select("doc_id", *same).join(found, same, "left") \
+    same = ["n_shingles", "mark1", "mark2"]
+    joined = components(links).withColumnRenamed("node", "first")
+    classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")) \
+        .join(joined, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
+    return sets.select("doc_id", *same).join(classes, same, "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
