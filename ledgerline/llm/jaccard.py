@@ -46,87 +46,107 @@ def text_shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.n
     return hashes, np.searchsorted(text, np.arange(len(bounds)))
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles (sorted hashes) and their counts. A shingle that is
-    frequent over all documents is so in at least one slice of them, so every
-    slice reports only its own."""
+def document_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per document, the size of its set and a 128-bit fingerprint of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, bounds in slices(batch.column(0)):
-                found, count = np.unique(text_shingles(data, bounds, size)[0], return_counts=True)
-                often = count >= max(3, FREQUENT * (len(bounds) - 1))
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(count[often])],
-                                                 ["shingle", "n"])
+            for a, b, data, bounds in slices(batch.column(1)):
+                hashes, first = text_shingles(data, bounds, size)
+                n, marks = np.zeros(b - a, np.int64), np.zeros((2, b - a), np.uint64)
+                for i in range(b - a):
+                    own = np.unique(hashes[first[i]:first[i + 1]])
+                    n[i] = len(own)
+                    marks[0, i], marks[1, i] = own.sum(), mix(own + np.uint64(11)).sum()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[a:b], pa.array(n), *[pa.array(m.view(np.int64)) for m in marks]],
+                    ["doc_id", "n_shingles", "mark1", "mark2"])
+
+    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, mark1 bigint, mark2 bigint")
+
+
+def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Frequent shingles (sorted hashes), their counts, and the smallest of
+    the first documents that have them. A shingle that is frequent over all
+    documents is so in at least one slice of them, so every slice reports
+    only its own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, bounds in slices(batch.column(1)):
+                hashes, first = text_shingles(data, bounds, size)
+                found, where, count = np.unique(hashes, return_index=True, return_counts=True)
+                often = count >= max(3, FREQUENT * (b - a))
+                doc = np.searchsorted(first, where[often], "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[often].view(np.int64)), pa.array(count[often]), batch.column(0)[a:b].take(pa.array(doc))],
+                    ["shingle", "n", "hub"])
 
     least = FREQUENT * docs.count()
-    table = docs.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle") \
-        .agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
+    table = docs.mapInArrow(run, "shingle bigint, n bigint, hub bigint").groupBy("shingle") \
+        .agg(F.sum("n").alias("n"), F.min("hub").alias("hub")).where(F.col("n") >= least).toArrow()
     shingle = table["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingle)
-    return shingle[order], table["n"].to_numpy()[order]
+    return shingle[order], table["n"].to_numpy()[order], table["hub"].to_numpy()[order]
 
 
-def set_prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, its prefix in
-    two parts (``rare`` and ``often``), and how many shingles of the prefix
-    other documents must have if any of them links (``need``).
+def prefix_entries(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The prefix of every set as rows ``doc_id``, ``need``, ``shingle``, and
+    for frequent shingles ``hub``.
 
-    A partner lacks at most the share 1 - ``percent`` of the set, so a prefix
-    that is longer by ``need`` - 1 holds ``need`` common shingles. Prefix
-    shingles are cut to 48 bits; a clash only adds a candidate."""
-    frequent, counts = frequent_shingles(docs, size)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, counts))
+    A partner lacks at most the share 1 - ``percent`` of a set, so of a prefix
+    that is longer than this by ``need`` it has at least ``need`` shingles.
+    Shingles are cut to 48 bits; a clash only adds a candidate."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts = shared.value
+        frequent, counts, hubs = shared.value
         maybe = np.zeros(1 << 20, bool)
         maybe[frequent & np.uint64((1 << 20) - 1)] = True
         for batch in batches:
             for a, b, data, bounds in slices(batch.column(1)):
                 hashes, first = text_shingles(data, bounds, size)
-                n, need, marks = np.zeros(b - a, np.int64), np.zeros(b - a, np.int64), np.zeros((2, b - a), np.uint64)
-                parts: tuple[list, list] = ([], [])
+                chosen, need = [], np.zeros(b - a, np.int32)
                 for i in range(b - a):
                     own = np.unique(hashes[first[i]:first[i + 1]])
-                    n[i] = len(own)
-                    marks[0, i], marks[1, i] = own.sum(), mix(own + np.uint64(11)).sum()
                     spare = len(own) - (percent * len(own) + 99) // 100
-                    need[i] = min(1 + len(own) // 20, len(own) - spare)
-                    keep = spare + need[i]
-                    often = maybe[own & np.uint64((1 << 20) - 1)]
+                    need[i] = min(1 + spare, len(own) - spare)
                     rank = np.zeros(len(own), np.int64)
+                    often = maybe[own & np.uint64((1 << 20) - 1)]
                     if often.any():
                         at = np.minimum(np.searchsorted(frequent, own[often]), len(frequent) - 1)
                         rank[often] = np.where(frequent[at] == own[often], counts[at], 0)
-                    rare, often = own[rank == 0][:keep], own[rank > 0]
-                    parts[0].append(rare)
-                    parts[1].append(often[np.lexsort((often, rank[rank > 0]))][:keep - len(rare)])
-                lists = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(x) for x in part])), pa.int32()),
-                                                  pa.array((np.concatenate(part) >> np.uint64(16)).view(np.int64)))
-                         for part in parts]
+                    rare, often = own[rank == 0][:spare + need[i]], own[rank > 0]
+                    often = often[np.argsort(rank[rank > 0], kind="stable")][:spare + need[i] - len(rare)]
+                    chosen += [rare, often]
+                n = np.array([len(x) for x in chosen], np.int64)
+                doc = np.repeat(np.repeat(np.arange(b - a), 2), n)
+                often = np.repeat(np.arange(len(n)) % 2 > 0, n)
+                chosen, hub = np.concatenate(chosen), np.zeros(len(doc), np.int64)
+                hub[often] = hubs[np.searchsorted(frequent, chosen[often])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.array(n), pa.array(need), *[pa.array(m.view(np.int64)) for m in marks],
-                     *lists], ["doc_id", "n_shingles", "need", "mark1", "mark2", "rare", "often"])
+                    [batch.column(0)[a:b].take(pa.array(doc)), pa.array(need[doc]),
+                     pa.array((chosen >> np.uint64(16)).view(np.int64)), pa.array(hub, mask=~often)],
+                    ["doc_id", "need", "shingle", "hub"])
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, need bigint, mark1 bigint, mark2 bigint, "
-                                "rare array<bigint>, often array<bigint>")
+    return docs.mapInArrow(run, "doc_id bigint, need int, shingle bigint, hub bigint")
 
 
-def candidate_cells(sets: DataFrame) -> DataFrame:
+def candidate_cells(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """``hub``, ``doc_id`` and ``n_shingles`` of the documents that may link with others of their cell."""
-    # Lists of rare shingles are short, so a window may hold one; the lists
-    # of frequent ones may not be, but there are few of them (see FREQUENT).
-    alike = Window.partitionBy("shingle")
-    rare = sets.select("doc_id", "need", F.explode("rare").alias("shingle"))         .select("doc_id", "need", F.min("doc_id").over(alike).alias("hub"), F.max("doc_id").over(alike).alias("last"))
-    often = sets.select("doc_id", "need", F.explode("often").alias("shingle"))
-    hubs = often.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    often = often.join(F.broadcast(hubs), "shingle").select("doc_id", "need", "hub", "last")
-    shared = rare.unionByName(often).where("hub <> last").groupBy("doc_id", "need", "hub").agg(F.count("*").alias("n"))
+    # Lists of rare shingles are short, so a window may hold one. Frequent
+    # shingles know their hub, and their rows are spread by document.
+    alike = Window.partitionBy("list")
+    place = F.when(F.col("hub").isNull(), F.col("shingle")).otherwise(F.xxhash64("doc_id", "shingle"))
+    shared = entries.withColumn("list", place).select(
+        "doc_id", "need", "hub", F.min("doc_id").over(alike).alias("first"), F.max("doc_id").over(alike).alias("last")) \
+        .where("hub is not null or first <> last") \
+        .groupBy("doc_id", "need", F.coalesce("hub", "first").alias("hub")).agg(F.count("*").alias("n"))
     enough = shared.withColumn("all", F.sum("n").over(Window.partitionBy("doc_id"))).where(F.col("all") >= F.col("need"))
     # Of equal sets the smallest id stands for all.
-    firsts = sets.groupBy("n_shingles", "mark1", "mark2").agg(F.min("doc_id").alias("doc_id"))         .select("doc_id", "n_shingles")
+    firsts = sets.groupBy("n_shingles", "mark1", "mark2").agg(F.min("doc_id").alias("doc_id")) \
+        .select("doc_id", "n_shingles")
     cells = enough.select("doc_id", "hub").join(firsts, "doc_id")
-    return cells.withColumn("in_cell", F.count("*").over(Window.partitionBy("hub"))).where("in_cell > 1").drop("in_cell")
+    sizes = cells.groupBy("hub").agg(F.count("*").alias("in_cell")).where("in_cell > 1")
+    return cells.join(sizes, "hub").drop("in_cell")
 
 
 class Search:
@@ -229,8 +249,8 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85,
     shingles and link with nothing. Ids must be unique and not null; other
     columns are ignored; an empty table gives no rows."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sets = cut_lineage(set_prefixes(docs, size, percent))
-    cells = cut_lineage(candidate_cells(sets))
+    sets = cut_lineage(document_sets(docs, size))
+    cells = cut_lineage(candidate_cells(prefix_entries(docs, size, percent), sets))
     # A cell too large for one task is dealt into parts, and every two parts meet in one task.
     parts = cells.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / F.lit(CELL)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
