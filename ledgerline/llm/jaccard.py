@@ -92,8 +92,9 @@ def prefix_entries(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The prefix of every set as rows ``doc_id``, ``need``, ``shingle``, and
     for frequent shingles ``hub``.
 
-    A partner lacks at most the share 1 - ``percent`` of a set, so of a prefix
-    that is longer than this by ``need`` it has at least ``need`` shingles.
+    A set may lack ``spare`` of its shingles in a partner. Prefixes of 2 spare
+    + 1 shingles then have at least spare + 1 in common, where the smaller
+    set counts; ``need`` is that number for the smallest possible partner.
     Shingles are cut to 48 bits; a clash only adds a candidate."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
 
@@ -107,15 +108,16 @@ def prefix_entries(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 chosen, need = [], np.zeros(b - a, np.int32)
                 for i in range(b - a):
                     own = np.unique(hashes[first[i]:first[i + 1]])
-                    spare = len(own) - (percent * len(own) + 99) // 100
-                    need[i] = min(1 + spare, len(own) - spare)
+                    least = (percent * len(own) + 99) // 100
+                    spare = len(own) - least
+                    need[i] = 1 + least - (percent * least + 99) // 100
                     rank = np.zeros(len(own), np.int64)
                     often = maybe[own & np.uint64((1 << 20) - 1)]
                     if often.any():
                         at = np.minimum(np.searchsorted(frequent, own[often]), len(frequent) - 1)
                         rank[often] = np.where(frequent[at] == own[often], counts[at], 0)
-                    rare, often = own[rank == 0][:spare + need[i]], own[rank > 0]
-                    often = often[np.argsort(rank[rank > 0], kind="stable")][:spare + need[i] - len(rare)]
+                    rare, often = own[rank == 0][:2 * spare + 1], own[rank > 0]
+                    often = often[np.argsort(rank[rank > 0], kind="stable")][:2 * spare + 1 - len(rare)]
                     chosen += [rare, often]
                 n = np.array([len(x) for x in chosen], np.int64)
                 doc = np.repeat(np.repeat(np.arange(b - a), 2), n)
@@ -140,7 +142,12 @@ def candidate_cells(entries: DataFrame, sets: DataFrame) -> DataFrame:
         "doc_id", "need", "hub", F.min("doc_id").over(alike).alias("first"), F.max("doc_id").over(alike).alias("last")) \
         .where("hub is not null or first <> last") \
         .groupBy("doc_id", "need", F.coalesce("hub", "first").alias("hub")).agg(F.count("*").alias("n"))
-    enough = shared.withColumn("all", F.sum("n").over(Window.partitionBy("doc_id"))).where(F.col("all") >= F.col("need"))
+    # If both partners leave out the hubs where they share least, each less
+    # than half of ``need`` shingles, at least one common hub remains.
+    own = Window.partitionBy("doc_id")
+    enough = shared.withColumn("all", F.sum("n").over(own)) \
+        .withColumn("so_far", F.sum("n").over(own.orderBy("n", "hub"))) \
+        .where((F.col("all") >= F.col("need")) & (2 * F.col("so_far") > F.col("need") - 1))
     # Of equal sets the smallest id stands for all.
     firsts = sets.groupBy("n_shingles", "mark1", "mark2").agg(F.min("doc_id").alias("doc_id")) \
         .select("doc_id", "n_shingles")
