@@ -12,54 +12,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field: a quote at the start of a field, then any text in which a
-# quote appears only doubled, then the closing quote (or the line end for an
-# unterminated field). Possessive quantifiers keep matching linear and the
-# regex engine's stack flat on fields of several kilobytes.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+("|$)'
-
-
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
-def _separators(text: Column, sep: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(sep), F.lit("")))
+# One field after a separator: a quoted part if it starts with a quote (in
+# which quotes are doubled, and which the line's end may cut off), then
+# everything up to the next separator. The line is matched with one separator
+# in front, so no match is empty. Possessive quantifiers keep matching linear
+# and the regex engine's stack flat on fields of several kilobytes.
+_FIELD = r',((?:"(?:[^"]++|"")*+(?:"|\z))?+[^,]*+)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"?+'
 
 
 def csv_field_count(line: Column, sep: str = ",") -> Column:
-    """Number of fields: separators outside quoted fields, plus one.
-
-    A line without any quote takes the fast path (count separators); only
-    quoted lines go through the quote-aware regex.
-    """
-    pattern = _QUOTED_FIELD if sep == "," else _QUOTED_FIELD.replace(",", sep)
-    bare = F.regexp_replace(line, pattern, "$1")
-    return F.when(line.contains('"'), _separators(bare, sep) + 1) \
-        .otherwise(_separators(line, sep) + 1).cast("int")
-
-
-# One field after a separator: a quoted field (quotes doubled inside) or an
-# unquoted run up to the next separator. The line is matched with one
-# separator in front, so every match starts with a separator and none is
-# empty (an empty match would make the engine step over the next separator).
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+    """Number of fields that :func:`csv_fields` gives."""
+    return F.size(csv_fields(line, sep))
 
 
 def csv_fields(line: Column, sep: str = ",") -> Column:
     """The line's fields as ``ARRAY<STRING>``, quotes removed, no trimming.
 
     A line without quotes is split on the separator; a quoted line is cut
-    into fields by one linear regex, and each quoted field loses its
-    enclosing quotes and has doubled quotes halved. Both branches give an
-    array, so the whole line is split once however many fields are read.
-    """
+    into fields by one linear regex. A field that starts with a quote loses
+    its enclosing quotes and has doubled quotes halved; text after the closing
+    quote is kept. Both branches give an array, so the whole line is split
+    once however many fields are read."""
     pattern = _FIELD if sep == "," else _FIELD.replace(",", sep)
     quoted = F.transform(
         F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1),
-        lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-                         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+        lambda f: F.when(f.startswith('"'), F.replace(F.regexp_replace(f, _QUOTED, "$1"), F.lit('""'), F.lit('"')))
         .otherwise(f))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, _literal(sep), -1))
 

@@ -42,3 +42,10 @@ def pipe_payload(*cols: Column) -> Column:
             parts.append(F.lit("|"))
         parts.append(c.cast("string"))
     return F.concat(*parts)
+
+
+def plain_double(c: Column) -> Column:
+    """A double in its shortest form with a fraction, such as ``12345678.0``,
+    where a cast would write large numbers with an exponent."""
+    plain = F.regexp_replace(c.cast("string").try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    return F.when(F.abs(c).between(1e7, 1e26), F.coalesce(plain, c.cast("string"))).otherwise(c.cast("string"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.findings import DIVERGENT
 from ledgerline.functions.rows import null_safe_row_hash
-from ledgerline.functions.text import pipe_payload
+from ledgerline.functions.text import pipe_payload, plain_double
 from ledgerline.operators import reconcile as rc
 from ledgerline.operators.metrics import count_by_type
 from ledgerline.session import new_run_dir
@@ -59,12 +59,12 @@ def load_copies(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 # -- payloads ------------------------------------------------------------------
 
 def _column_missing_payload(side: str) -> Column:
-    return pipe_payload(F.col(f"{side}.code_gender"), F.col(f"{side}.amt_income_total"),
+    return pipe_payload(F.col(f"{side}.code_gender"), plain_double(F.col(f"{side}.amt_income_total")),
                         F.col(f"{side}.name_income_type"))
 
 
 def _column_divergent_payload(side: str) -> Column:
-    return pipe_payload(F.col(f"{side}.code_gender"), F.col(f"{side}.amt_income_total"),
+    return pipe_payload(F.col(f"{side}.code_gender"), plain_double(F.col(f"{side}.amt_income_total")),
                         F.col(f"{side}.days_birth"),
                         F.coalesce(F.col(f"{side}.occupation_type"), F.lit("NULL")))
 
@@ -203,9 +203,9 @@ def findings_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def application_source_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each copy as read, before any range filter."""
     local, remote = load_copies(spark, root)
-    return local.select(F.lit("local").alias("side")) \
-        .unionByName(remote.select(F.lit("remote").alias("side"))) \
-        .groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
+    # Counted without grouping, so an empty copy has a row too.
+    count = lambda df, side: df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(side).alias("side"), "rows")
+    return count(local, "local").unionByName(count(remote, "remote"))
 
 
 def _both_sides(local: DataFrame, remote: DataFrame, cols: list[str]) -> DataFrame:
@@ -226,7 +226,6 @@ def application_key_issues(spark: SparkSession, root: str) -> DataFrame:
 def application_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls and blank texts per column of each copy, in one pass per copy."""
     local, remote = load_copies(spark, root)
-    both = _both_sides(local, remote, COLUMNS)
     types = dict(local.dtypes)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in COLUMNS:
@@ -234,7 +233,9 @@ def application_null_profile(spark: SparkSession, root: str) -> DataFrame:
         blank = F.count_if(F.col(c).rlike(r"(?U)^\s*$")) \
             if types[c] == "string" else F.lit(0).cast("bigint")
         aggs.append(blank.alias(f"blanks__{c}"))
-    wide = both.groupBy("side").agg(*aggs)
+    # Counted without grouping, so an empty copy has its rows too.
+    profile = lambda df, side: df.agg(*aggs).withColumn("side", F.lit(side))
+    wide = profile(local, "local").unionByName(profile(remote, "remote"))
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"nulls__{c}").alias("nulls"),
                  F.col(f"blanks__{c}").alias("blanks")) for c in COLUMNS]))
@@ -276,24 +277,20 @@ def pair_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Ids present on both sides whose repeats pair rows m by n (m*n > 1),
     with how many of those pairs differ.
 
-    Counted on the compacted copies: m and n are sums of multiplicities per
-    id, and equal pairs are the products of multiplicities of identical
-    rows (a null-safe join on every column). No row pair is materialised.
+    Every different row is counted on both sides at once; per id, the sums of
+    these counts give m and n, and the sum of their products the equal pairs.
+    No row pair is materialised and nothing is joined.
     """
     local, remote = load_copies(spark, root)
     cols = rc.aligned_columns(local, remote)
-    lc = rc.compact(rc.key_range(local.select(*cols), KEY, RANGE_LO, RANGE_HI), cols)
-    rcmp = rc.compact(rc.key_range(remote.select(*cols), KEY, RANGE_LO, RANGE_HI), cols)
-    m = lc.groupBy(KEY).agg(F.sum("_n").alias("local_rows"))
-    n = rcmp.groupBy(KEY).agg(F.sum("_n").alias("remote_rows"))
-    candidates = m.join(n, KEY).where(F.col("local_rows") * F.col("remote_rows") > 1)
-    same = lc.alias("a").join(rcmp.alias("b"), [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols]) \
-        .groupBy(F.col(f"a.{KEY}").alias(KEY)).agg(F.sum(F.col("a._n") * F.col("b._n")).alias("equal_pairs"))
-    return candidates.join(same, KEY, "left").select(
-        F.col(KEY).alias("id"), F.col("local_rows").cast("bigint"), F.col("remote_rows").cast("bigint"),
-        (F.col("local_rows") * F.col("remote_rows")).cast("bigint").alias("pairs"),
-        (F.col("local_rows") * F.col("remote_rows") - F.coalesce(F.col("equal_pairs"), F.lit(0)))
-        .cast("bigint").alias("divergent_pairs"))
+    is_local = F.col("side") == "local"
+    per_row = rc.key_range(_both_sides(local, remote, cols), KEY, RANGE_LO, RANGE_HI).groupBy(*cols) \
+        .agg(F.count_if(is_local).alias("l"), F.count_if(~is_local).alias("r"))
+    per_id = per_row.groupBy(F.col(KEY).alias("id")).agg(
+        F.sum("l").alias("local_rows"), F.sum("r").alias("remote_rows"), F.sum(F.col("l") * F.col("r")).alias("equal"))
+    pairs = F.col("local_rows") * F.col("remote_rows")
+    return per_id.where(pairs > 1).select("id", "local_rows", "remote_rows", pairs.alias("pairs"),
+                                          (pairs - F.col("equal")).alias("divergent_pairs"))
 
 
 BUCKET_WIDTH = 10000
@@ -314,7 +311,7 @@ def reconcile_range_digest(spark: SparkSession, root: str) -> DataFrame:
     h2 = null_safe_row_hash(cols, seed=2).cast("decimal(20,0)")
     is_local = F.col("side") == "local"
     signed = F.when(is_local, F.lit(1)).otherwise(F.lit(-1))
-    digest = both.select(F.floor(F.col(KEY) / BUCKET_WIDTH).cast("bigint").alias("bucket"),
+    digest = both.select(F.expr(f"({KEY} - pmod({KEY}, {BUCKET_WIDTH})) div {BUCKET_WIDTH}").alias("bucket"),
                          is_local.alias("is_local"), (h1 * signed).alias("h1"), (h2 * signed).alias("h2"))
     return digest.groupBy("bucket").agg(
         F.count_if(F.col("is_local")).alias("local_rows"),

@@ -37,7 +37,7 @@ from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.operators.metrics import mean_rounded, share, stack_metrics
 from ledgerline.operators.sequence import preceding_weight
 from ledgerline.session import cut_lineage, new_run_dir
-from ledgerline.sinks.store import TableStore
+from ledgerline.sinks.store import TableStore, new_part, of_load
 from ledgerline.sources.json_envelope import has_key, parse_envelope, parse_object
 from ledgerline.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def _element_problems(e: Column, company: Column) -> Column:
     """Problems of one user element (a map of key to JSON text) whose
     company object is already parsed into ``company``."""
     missing_user = F.transform(
-        F.filter(F.array(*[F.lit(k) for k in USER_KEYS]), lambda k: ~F.map_contains_key(e, k)),
+        F.filter(F.array(*[F.lit(k) for k in USER_KEYS]), lambda k: ~F.coalesce(F.map_contains_key(e, k), F.lit(False))),
         lambda k: F.concat(F.lit("missing_key:"), k))
     missing_company = F.transform(
         F.filter(F.array(*[F.lit(k) for k in COMPANY_KEYS]), lambda k: ~F.map_contains_key(company, k)),
@@ -97,8 +97,8 @@ def _element_problems(e: Column, company: Column) -> Column:
     return F.concat(
         missing_user,
         F.when(company.isNotNull(), missing_company).otherwise(empty),
-        F.when(has_key(e, "id") & e["id"].isNull(), F.array(F.lit("null_id"))).otherwise(empty),
-        F.when(has_key(e, "company") & e["company"].isNull(), F.array(F.lit("null_company")))
+        F.when(has_key(e, "id") & e["id"].try_cast("bigint").isNull(), F.array(F.lit("null_id"))).otherwise(empty),
+        F.when(has_key(e, "company") & company.isNull(), F.array(F.lit("null_company")))
         .otherwise(empty),
     )
 
@@ -198,7 +198,7 @@ def company_rows(checked_once: DataFrame, first_id: int = 1) -> DataFrame:
     """
     accepted = checked_once.where(F.col("accepted"))
     per_response = accepted.select("response_id", "fetched_at",
-                                   F.coalesce(F.size("users"), F.lit(0)).cast("bigint").alias("n"))
+                                   F.coalesce(F.array_size("users"), F.lit(0)).cast("bigint").alias("n"))
     offsets = preceding_weight(per_response, ["fetched_at", "response_id"], "n", "offset")
     elems = elements(checked_once)
     return elems.join(offsets.select("response_id", "offset"), "response_id").select(
@@ -231,22 +231,21 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore,
     staged_users = store.stage_upsert(USERS, user_rows(elements(checked)), ["id"], ELEMENT_ORDER,
                                       user_buckets(spark))
 
-    companies_part = f"load-{load_id}"
-    append_companies(store, checked, companies_part)
+    append_companies(store, checked, load_id)
     store.publish_staged(USERS, staged_users)
 
 
-def append_companies(store: TableStore, checked_once: DataFrame, part: str) -> None:
-    """Write the accepted elements of ``checked_once`` as company part
-    ``part``, numbered after the largest id of all other parts, and publish.
+def append_companies(store: TableStore, checked_once: DataFrame, load_id: str) -> None:
+    """Write the accepted elements of ``checked_once`` as the companies of load
+    ``load_id``, numbered after the largest id of all other loads, and publish.
 
     The largest id of each part is kept in the manifest, so a load never
-    scans earlier parts; re-writing the same part (a re-run of one load)
-    numbers it as before.
+    scans earlier parts; a re-run of one load numbers it as before.
     """
     m = store.manifest(COMPANIES)
     max_ids = dict((m.get("meta") or {}).get("max_id", {}))
-    others = [p for p in m["parts"] if p != part]
+    others = [p for p in m["parts"] if not of_load(p, load_id)]
+    part = new_part(load_id)
     last_id = max([int(max_ids[p]) for p in others if p in max_ids] or [0])
     store.stage(COMPANIES, company_rows(checked_once, last_id + 1), part)
     written = store.spark.read.schema(COMPANIES_SCHEMA).parquet(f"{store.root}/{COMPANIES}/{part}")
@@ -260,13 +259,12 @@ BUCKETS_SETTING = "ledgerline.users.buckets"
 
 def user_buckets(spark: SparkSession) -> int:
     """Key buckets of a new users table: the session setting
-    ``ledgerline.users.buckets`` if given, else one per shuffle partition up
-    to 64. More buckets mean smaller rewrites per merge and more files. An
+    ``ledgerline.users.buckets`` if given, else one per shuffle partition. More buckets mean smaller rewrites per merge and more files. An
     existing table keeps the bucket count it was created with."""
     configured = spark.conf.get(BUCKETS_SETTING, None)
     if configured:
         return int(configured)
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 64)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -337,7 +335,7 @@ def rejected_user_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def response_user_counts(spark: SparkSession, root: str) -> DataFrame:
     checked = once_per_response(checked_responses(load_responses(spark, root)))
-    users = F.when(F.col("is_object"), F.coalesce(F.size("users"), F.lit(0))).cast("bigint")
+    users = F.when(F.col("is_object"), F.coalesce(F.array_size("users"), F.lit(0))).cast("bigint")
     return checked.select("response_id", "fetched_at", "status_code", users.alias("users"))
 
 

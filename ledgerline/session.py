@@ -102,7 +102,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a pointer or a marker) through Hadoop's file system."""
+    """Write a small text file through Hadoop's file system. The file appears
+    whole or not at all; a file that exists already is an error."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -110,9 +111,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        raise FileExistsError(f"{path} exists or could not be written")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -138,5 +146,5 @@ def join_path(base: str, *parts: str) -> str:
 
 __all__ = [
     "DEFAULT_CONF", "build_session", "work_dir", "new_run_dir", "cut_lineage",
-    "exists", "write_text", "read_text", "join_path", "local_path", "is_local_fs",
+    "exists", "write_text", "list_names", "read_text", "join_path", "local_path", "is_local_fs",
 ]

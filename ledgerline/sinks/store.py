@@ -2,12 +2,13 @@
 
 Plain Parquet has no MERGE, no atomic replace, and overwriting a folder
 while reading from it destroys the data. So a table here is a list of part
-folders named in ``<root>/<table>/_manifest.json``. A replace writes a new
-part and then swaps the manifest; an append writes one more part, named by
-its load id so a re-run of the same load rewrites it instead of adding it
-twice. Readers see the old list or the new one, never a half-written
-table. Publishing several tables swaps their manifests one after the
-other: the store assumes a single writer per table.
+folders named in a manifest, ``<root>/<table>/_manifests/<number>.json``.
+Every change writes new part folders and then a manifest with the next
+number; the highest number counts. Nothing that is published is ever
+written to or deleted, so a stop at any point leaves the table as it was.
+An append belongs to a load id, and a re-run of that load takes the place
+of its earlier part. Publishing several tables writes their manifests one
+after the other: the store assumes a single writer per table.
 """
 
 from __future__ import annotations
@@ -22,23 +23,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline.operators.dedupe import latest_per_key
-from ledgerline.session import join_path, read_text, write_text
+from ledgerline.session import join_path, list_names, read_text, write_text
 
 BUCKET = "_bucket"
 
 
+def new_part(load_id: str) -> str:
+    """A part folder of a load that no earlier run of it has used."""
+    return f"load-{load_id}/{uuid.uuid4().hex}"
+
+
+def of_load(part: str, load_id: str) -> bool:
+    return part.startswith(f"load-{load_id}/")
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     # -- reading ---------------------------------------------------------------
-    def _manifest_path(self, name: str) -> str:
-        return join_path(self.root, name, "_manifest.json")
+    def _versions(self, name: str) -> list[int]:
+        """Numbers of the manifests written so far, in order."""
+        names = list_names(self.spark, join_path(self.root, name, "_manifests"))
+        return sorted(int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit())
 
     def manifest(self, name: str) -> dict | None:
-        text = read_text(self.spark, self._manifest_path(name))
-        return json.loads(text) if text else None
+        versions = self._versions(name)
+        if not versions:
+            return None
+        return json.loads(read_text(self.spark, join_path(self.root, name, "_manifests", f"{versions[-1]}.json")))
+
+    def _write_manifest(self, name: str, doc: dict) -> None:
+        version = max(self._versions(name), default=0) + 1
+        write_text(self.spark, join_path(self.root, name, "_manifests", f"{version}.json"), json.dumps(doc))
 
     def exists(self, name: str) -> bool:
         return self.manifest(name) is not None
@@ -67,7 +85,7 @@ class TableStore:
         doc = {"schema": schema.json(), "parts": parts}
         if meta:
             doc["meta"] = meta
-        write_text(self.spark, self._manifest_path(name), json.dumps(doc))
+        self._write_manifest(name, doc)
 
     # -- keyed tables in hash buckets ------------------------------------------
     def stage_upsert(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -113,7 +131,7 @@ class TableStore:
         parts = [staged["buckets"][b] for b in sorted(staged["buckets"], key=int)]
         doc = {"schema": staged["schema"].json(), "parts": parts, "buckets": staged["buckets"],
                "n_buckets": staged["n_buckets"]}
-        write_text(self.spark, self._manifest_path(name), json.dumps(doc))
+        self._write_manifest(name, doc)
 
     # -- table operations ------------------------------------------------------
     def ensure(self, name: str, schema: StructType) -> None:
@@ -130,9 +148,6 @@ class TableStore:
         """Add ``df`` as the part of load ``load_id``; re-running a load
         replaces its part instead of adding rows twice."""
         m = self.manifest(name)
-        part = f"load-{load_id}"
-        self.stage(name, df, part)
-        parts = list(m["parts"]) if m else []
-        if part not in parts:
-            parts.append(part)
-        self.publish(name, parts, df.schema if m is None else StructType.fromJson(json.loads(m["schema"])))
+        part = self.stage(name, df, new_part(load_id))
+        parts = [p for p in m["parts"] if not of_load(p, load_id)] if m else []
+        self.publish(name, [*parts, part], df.schema if m is None else StructType.fromJson(json.loads(m["schema"])))

@@ -7,7 +7,6 @@ after the scan so Parquet reads only those columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Declared schemas of the landed tables, as the jobs expect them.
 TABLE_SCHEMAS = {
@@ -29,50 +28,12 @@ TABLE_SCHEMAS = {
 }
 
 
-# Key each landed table is spread on when its scan is too small to split:
-# the column the jobs group or join it by first.
-SPREAD_KEYS = {
-    "user_responses": ["response_id"],
-    "payment_files": ["path"],
-    "payment_lines": ["file_id"],
-    "application_local": ["id"],
-    "application_remote": ["id"],
-}
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read landed table ``name`` under ``root`` with its declared schema.
-
-    With ``spread``, a scan that yields fewer input partitions than the
-    session's parallelism (a small table stored as one row group) is spread
-    round-robin over the cores before any per-row work. A large table has
-    far more splits than cores and is left as it is.
-    """
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read landed table ``name`` under ``root`` with its declared schema."""
     schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(root, name))
-    return spread_small_scan(df, SPREAD_KEYS.get(name, df.columns[:1])) if spread else df
-
-
-def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread ``df`` over the shuffle partitions (coalesced by adaptive
-    execution where small) when its scan has fewer partitions than the cores.
-
-    Rows are hash-partitioned on ``keys``: deterministic, so a retried task
-    sends every row to the same partition again; only the key columns are
-    needed to place a row, so later column pruning still applies; and a
-    later aggregation or join on (a superset of) ``keys`` finds its input
-    already clustered and needs no exchange of its own.
-    """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        # No explicit count: adaptive execution may coalesce the partitions
-        # of a tiny table, keeping the key clustering.
-        return df.repartition(*[F.col(f"`{c}`") for c in keys])
-    return df
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))

@@ -10,7 +10,7 @@ import pytest
 
 from ledgerline.plans import applications, payments, reference_sql, reference_sql_names, users
 
-from conftest import as_bag, duck_views
+from duck_tables import as_bag, duck_views
 
 MODULES = (applications, payments, users)
 
