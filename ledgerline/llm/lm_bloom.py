@@ -129,24 +129,20 @@ class Model:
         return np.log10(p)
 
 
-def counted(docs: DataFrame, names: list[str], find) -> DataFrame:
-    """How often each row of keys occurs that ``find(token, first)`` gives (as
-    columns ``names``) for the texts; ``n`` is the count."""
+def counted(docs: DataFrame, find) -> DataFrame:
+    """``key`` and ``n``: how often each key occurs that ``find(token, first)`` gives for the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, bounds in slices(batch.column(0)):
-                keys, columns = find(*tokens(data, bounds))
-                _, where, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*[pa.array(c[where].view(np.int64)) for c in columns], pa.array(n)],
-                                                 [*names, "n"])
+                keys, n = np.unique(find(*tokens(data, bounds)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    rows = docs.select("text").mapInArrow(run, ", ".join(f"{c} bigint" for c in [*names, "n"]))
-    return rows.groupBy(*names).agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """A model of the texts in ``docs``, and the counts of all their words."""
-    counts = cut_lineage(counted(docs, ["key"], lambda token, first: (token, [token])))
+    counts = cut_lineage(counted(docs, lambda token, first: token))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = max(2.0, SHARE * n_tokens)
     # At most 1 / SHARE words are as frequent as that, and as many pairs.
@@ -154,16 +150,18 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     frequent = Table(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def pairs(token: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        # A pair is no more frequent than either of its words.
-        often = shared.value.look_up(token) > 0
+    def pairs(token: np.ndarray, first: np.ndarray) -> np.ndarray:
+        # A pair is no more frequent than either of its words, so it is
+        # written as their two places in the table.
+        often, at = shared.value.look_up(token) > 0, shared.value.place(token)
         follows = often & np.append(False, often[:-1])
         follows[first[:-1]] = False
-        at = np.flatnonzero(follows)
-        return pair_keys(token[at - 1], token[at]), [token[at - 1], token[at]]
+        second = np.flatnonzero(follows)
+        return at[second - 1] << 32 | at[second]
 
-    table = counted(docs, ["context", "key"], pairs).where(F.col("n") >= least).toArrow()
-    context, word = (table[c].to_numpy().view(np.uint64) for c in ("context", "key"))
+    table = counted(docs, pairs).where(F.col("n") >= least).toArrow()
+    places = table["key"].to_numpy()
+    context, word = frequent.keys[places >> 32], frequent.keys[places & 0xFFFFFFFF]
     keys = pair_keys(context, word)
     model = Model(n_tokens, n_words, frequent, CountFilter(keys, table["n"].to_numpy(), least),
                   np.ones(len(frequent.keys)))
