@@ -20,7 +20,7 @@ from ledgerline.llm.gated_network import WINDOW, Adam, GatedNetwork, beginnings,
 from ledgerline.llm.wordscan import ALNUM, Words, mix, scan_words, slices
 
 #: Most labelled documents of each class that training reads.
-MOST_TOXIC, MOST_OTHER = 2000, 4000
+MOST_TOXIC, MOST_OTHER = 1000, 2000
 #: Documents a word must be in to have a vector of its own.
 LEAST_KNOWN = 5
 #: Windows overlap by WINDOW - STRIDE words.
@@ -39,10 +39,17 @@ class Corpus:
     """Labelled texts as words; different words are numbered."""
 
     def __init__(self, texts: pa.Array, label: np.ndarray):
-        joined = list(slices(texts, most=1 << 40))
-        data, bounds = (joined[0][2], joined[0][3]) if joined else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
-        self.words, self.label = scan_words(data, bounds, ALNUM), label
-        self.different, self.where, self.word = np.unique(self.words.hashes(), return_index=True, return_inverse=True)
+        self.label, hashes = label, [np.zeros(0, np.uint64)]
+        parts = [(np.zeros(0, np.uint8), *[np.zeros(0, np.int64)] * 3)]
+        n_bytes = n_words = 0
+        for _, _, data, bounds in slices(texts):
+            words = scan_words(data, bounds, ALNUM)
+            hashes.append(words.hashes())
+            parts.append((words.data, words.starts + n_bytes, words.ends + n_bytes, words.first[1:] + n_words))
+            n_bytes, n_words = n_bytes + len(data), n_words + len(words.starts)
+        data, starts, ends, first = map(np.concatenate, zip(*parts, strict=True))
+        self.words = Words(data, np.zeros(0, np.int64), starts, ends, np.append(0, first))
+        self.different, self.where, self.word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         self.triples, self.first = letter_triples(self.words, self.where)
         self.beginnings = beginnings(self.words, self.where)
         text = self.words.text_of_word()
@@ -117,7 +124,9 @@ def train(texts: pa.Array, label: np.ndarray, seed: int = 0) -> GatedNetwork:
         known = np.where(rng.random(len(used)) < 0.5, rows[used], 0)
         step.step(network.gradients(known, corpus.triples[at], first, strength[used], local, label[text[chosen]]))
     # Move the border between the classes to where it separates whole documents best.
-    odds = np.where(half == 0, *[document_odds(network, corpus.words, halves[k]) for k in (0, 1)])
+    odds = np.where(half == 0, *[np.concatenate([
+        document_odds(network, scan_words(data, bounds, ALNUM), halves[k]) for _, _, data, bounds in slices(texts)])
+        for k in (0, 1)])
     network.p["bias"] -= best_border(odds, label)
     return network
 
