@@ -17,3 +17,18 @@ def percent(part: Column, whole: Column, digits: int = 2) -> Column:
 def is_plain_decimal(text: Column) -> Column:
     """Optional minus sign, digits, optional fraction; nothing else."""
     return text.rlike(PLAIN_DECIMAL)
+
+
+def decimal_total(text: Column, times: Column | None = None) -> Column:
+    """Aggregate: the sum of the plain decimals in ``text`` as a double, each
+    counted ``times`` times; null if there are none.
+
+    Amounts of up to 15 whole digits are added as decimals, so the total does
+    not depend on the order of rows; longer ones are added as doubles."""
+    times = F.lit(1) if times is None else times
+    plain = F.when(is_plain_decimal(text), text)
+    exact = plain.try_cast("decimal(27,12)")
+    long = F.when(exact.isNull(), plain.cast("double"))
+    total = F.coalesce(F.sum(exact * times.cast("decimal(10,0)")).cast("double"), F.lit(0.0)) \
+        + F.coalesce(F.sum(long * times), F.lit(0.0))
+    return F.when(F.count(plain) > 0, total)

@@ -19,6 +19,7 @@ aggregations with map-side combine.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from ledgerline.functions.rows import null_safe_row_hash
 from ledgerline.functions.text import pipe_payload, plain_double
 from ledgerline.operators import reconcile as rc
 from ledgerline.operators.metrics import count_by_type
+from ledgerline.operators.sequence import preceding_weight
 from ledgerline.session import new_run_dir
 from ledgerline.sinks.store import TableStore
 from ledgerline.sources.tables import read_table
@@ -137,8 +139,9 @@ def findings_report(findings_table: DataFrame, n: int = 10,
     return summary, preview
 
 
-def _fresh_store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, job))
+def _store(spark: SparkSession, job: str, folder: str | None = None) -> TableStore:
+    """The caller's store, or a fresh one for this run."""
+    return TableStore(spark, folder or new_run_dir(spark, job))
 
 
 # -- queries over a folder of landed tables ------------------------------------
@@ -146,7 +149,7 @@ def _fresh_store(spark: SparkSession, job: str) -> TableStore:
 def reconcile_rows(spark: SparkSession, root: str) -> DataFrame:
     """Whole-row reconciliation over the default range; stored, then read back."""
     local, remote = load_copies(spark, root)
-    store = _fresh_store(spark, "reconcile_rows")
+    store = _store(spark, "reconcile_rows")
     run_validation(spark, local, remote, store, "rows")
     return store.read(FINDINGS_TABLE)
 
@@ -154,7 +157,7 @@ def reconcile_rows(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Column-list reconciliation over the default range; stored, then read back."""
     local, remote = load_copies(spark, root)
-    store = _fresh_store(spark, "reconcile_columns")
+    store = _store(spark, "reconcile_columns")
     run_validation(spark, local, remote, store, "columns", count_col="total")
     return store.read(FINDINGS_TABLE)
 
@@ -165,16 +168,65 @@ def reconcile_columns_null_safe(spark: SparkSession, root: str) -> DataFrame:
     return findings(local, remote, "columns_null_safe")
 
 
-def validation_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Counts per finding type of the whole-row validation, after storing it."""
+def validation_summary(spark: SparkSession, root: str, lo: int = RANGE_LO, hi: int = RANGE_HI,
+                       store: str | None = None) -> DataFrame:
+    """Counts per finding type of the whole-row validation of ids ``lo`` to
+    ``hi``, after storing its findings (in folder ``store``, in place of
+    those of an earlier range)."""
     local, remote = load_copies(spark, root)
-    return run_validation(spark, local, remote, _fresh_store(spark, "validation_summary"), "rows")
+    return run_validation(spark, local, remote, _store(spark, "validation_summary", store), "rows", lo, hi)
+
+
+# A narrow range of ids, then the rest; both hold the id where they meet.
+FOLLOWING_RANGES = ((RANGE_LO, 5009178), (5009178, RANGE_HI))
+
+
+def reconcile_rows_range(spark: SparkSession, root: str,
+                         ranges: tuple[tuple[int, int], ...] = FOLLOWING_RANGES) -> DataFrame:
+    """Whole-row reconciliation of the caller's id ranges, one after another
+    in one store: the findings table as it stood after each call. Every call
+    replaces the findings of the one before."""
+    local, remote = load_copies(spark, root)
+    store = _store(spark, "reconcile_rows_range")
+    after_each = []
+    for call_no, (lo, hi) in enumerate(ranges, 1):
+        run_validation(spark, local, remote, store, "rows", lo, hi)
+        after_each.append(store.read(FINDINGS_TABLE).select(F.lit(call_no).alias("call_no"), "*"))
+    return reduce(DataFrame.unionByName, after_each)
+
+
+def findings_by_type(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    """The stored findings of the whole-row reconciliation by type, then id,
+    numbered in that order; those of one type only if ``kind`` names it.
+
+    The number of a stored row breaks ties, so an id with very many findings
+    is still numbered by several tasks.
+    """
+    stored = reconcile_rows(spark, root)
+    if kind is not None:
+        stored = stored.where(F.col("tipo_inconsistencia") == kind)
+    rows = stored.withColumn("_row", F.monotonically_increasing_id()).withColumn("_one", F.lit(1))
+    numbered = preceding_weight(rows, ["tipo_inconsistencia", "id_registro", "_row"], "_one", "_before")
+    return numbered.select((F.col("_before") + 1).alias("position"), *stored.columns).orderBy("position")
+
+
+def application_sync_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The row changes that turn the remote copy into the local one: each
+    different row that one copy holds more often, and by how many.
+
+    One aggregation over both copies, combined map-side; nothing is joined.
+    """
+    local, remote = load_copies(spark, root)
+    sign = F.when(F.col("side") == "local", 1).otherwise(-1)
+    surplus = _both_sides(local, remote, COLUMNS).groupBy(*COLUMNS).agg(F.sum(sign).alias("n")).where("n != 0")
+    return surplus.select(*COLUMNS, F.when(F.col("n") > 0, "insert").otherwise("delete").alias("change"),
+                          F.abs("n").alias("copies"))
 
 
 def validation_summary_columns(spark: SparkSession, root: str) -> DataFrame:
     """Counts per finding type of the column-list validation, after storing it."""
     local, remote = load_copies(spark, root)
-    return run_validation(spark, local, remote, _fresh_store(spark, "validation_summary_columns"),
+    return run_validation(spark, local, remote, _store(spark, "validation_summary_columns"),
                           "columns", count_col="total")
 
 
@@ -346,4 +398,7 @@ JOBS = (
     "divergence_by_column",
     "pair_fanout",
     "reconcile_range_digest",
+    "reconcile_rows_range",
+    "findings_by_type",
+    "application_sync_changes",
 )

@@ -15,12 +15,12 @@ dynamic overwrite, so re-running a date replaces exactly that date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import archive_name, is_weekday, route_of, weekday_name
 from ledgerline.functions.csv import csv_field_count, csv_fields, field_struct, strip_one_cr
-from ledgerline.functions.numeric import is_plain_decimal
+from ledgerline.functions.numeric import decimal_total, is_plain_decimal
 from ledgerline.operators.compute import evaluate_once
 from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.session import join_path, new_run_dir
@@ -351,15 +351,13 @@ def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
 def customer_daily_payments(spark: SparkSession, root: str) -> DataFrame:
     """Loaded payments per customer and logical date, with their total.
 
-    Amounts are summed as decimals, so the total does not depend on the
-    order rows are added in; a hot customer is combined map-side.
+    A hot customer is combined map-side.
     """
     files, lines = load_inputs(spark, root)
     rec = weekday_records(files, lines)
-    amount = F.when(is_plain_decimal(F.col("amount")), F.col("amount").try_cast("decimal(38,12)"))
     return rec.groupBy("customer_id", "logical_date").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.sum(amount).cast("double").alias("amount_total"),
+        decimal_total(F.col("amount")).alias("amount_total"),
     )
 
 
@@ -460,6 +458,56 @@ def payment_amount_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def payment_rejected_lines_by_partner(spark: SparkSession, root: str) -> DataFrame:
+    """How many malformed record lines each partner sent per logical date,
+    counted from what the production load set apart: what to ask them to correct."""
+    files, lines = load_inputs(spark, root)
+    out = new_run_dir(spark, "payment_rejected_lines_by_partner")
+    load_payments(files, lines, out)
+    return read_rejected(spark, out).groupBy("partner_code", "logical_date") \
+        .agg(F.count(F.lit(1)).alias("rejected_lines"))
+
+
+def corrections(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each repeated delivery of a path changed against the one before
+    it: payments added, removed, or with other records, and their amounts.
+
+    A line takes part in at most two comparisons, as the later and as the
+    earlier delivery. Records are counted on both sides per comparison; no
+    record is joined to another, so a payment id on many lines costs nothing extra.
+    """
+    of_path = Window.partitionBy("path").orderBy("arrived_at", "file_id")
+    before, after = F.lag("file_id").over(of_path), F.lead("file_id").over(of_path)
+    side = lambda later, earlier, is_new: F.struct(
+        later.alias("file_id"), earlier.alias("replaced_file_id"), F.lit(is_new).alias("is_new"))
+    this = F.col("file_id")
+    compared = files.withColumn("_before", before).withColumn("_after", after).select("file_id", F.array_compact(F.array(
+        F.when(F.col("_before").isNotNull(), side(this, F.col("_before"), True)),
+        F.when(F.col("_after").isNotNull(), side(F.col("_after"), this, False)))).alias("_sides")) \
+        .where(F.size("_sides") > 0)
+    rec = classify_lines(lines.select("file_id", "line_no", "line").join(compared, "file_id")) \
+        .where(~F.col("is_header") & (F.col("n_fields") == len(PAYMENT_FIELDS)))
+    split = evaluate_once(rec.select("_sides", csv_fields(F.col("text")).alias("_fields")))
+    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
+    records = split.select(F.explode("_sides").alias("s"), fields.alias("r")).select("s.*", "r.*")
+    delivery = ["file_id", "replaced_file_id"]
+    per_record = records.groupBy(*delivery, *PAYMENT_FIELDS).agg(
+        F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))
+    amount_on = lambda n: decimal_total(F.when(F.col(n) > 0, F.col("amount")), F.col(n))
+    per_payment = per_record.groupBy(*delivery, "payment_id").agg(
+        F.bool_or(F.col("new") != F.col("old")).alias("differs"),
+        F.sum("new").alias("n_new"), F.sum("old").alias("n_old"),
+        amount_on("old").alias("old_amount"), amount_on("new").alias("new_amount"))
+    change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
+    return per_payment.where("differs").select(*delivery, "payment_id", change.alias("change"), "old_amount", "new_amount")
+
+
+def redelivery_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Payment by payment, what each corrected file changed against the
+    delivery it replaces, on weekdays and weekends alike."""
+    return corrections(*load_inputs(spark, root))
+
+
 def deliveries_from_landing(spark: SparkSession, landing: str,
                             pattern: str = "*/*/*.csv") -> tuple[DataFrame, DataFrame]:
     """The ``payment_files`` and ``payment_lines`` tables of delivered files
@@ -507,4 +555,6 @@ JOBS = (
     "payment_load_audit",
     "partner_delivery_report",
     "payment_amount_profile",
+    "payment_rejected_lines_by_partner",
+    "redelivery_corrections",
 )

@@ -25,12 +25,14 @@ landing and count once.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.calendar import utc_date
 from ledgerline.functions.text import contains_any, full_name
 from ledgerline.operators.compute import evaluate_once
 from ledgerline.operators.dedupe import latest_per_key
@@ -45,7 +47,8 @@ from ledgerline.sources.tables import read_table
 USER_KEYS = ["id", "firstName", "lastName", "email", "age", "gender", "phone", "company"]
 COMPANY_KEYS = ["name", "title", "department"]
 # Order in which elements are applied: the last one wins.
-ELEMENT_ORDER = ["fetched_at", "response_id", "position"]
+RESPONSE_ORDER = ["fetched_at", "response_id"]
+ELEMENT_ORDER = [*RESPONSE_ORDER, "position"]
 
 # Department keywords of the IT segment, matched as lower-case substrings.
 IT_KEYWORDS = ["tech", "it", "engineering"]
@@ -57,7 +60,10 @@ COMPANIES = "empresas"
 INDICATORS = "indicadores"
 QUARANTINE = "respostas_rejeitadas"
 
-USER_COLUMNS = ["id", "nome", "email", "idade", "genero", "telefone"]
+MONTHLY_INDICATORS = "indicadores_mensais"
+
+USER_VALUES = ["nome", "email", "idade", "genero", "telefone"]
+USER_COLUMNS = ["id", *USER_VALUES]
 COMPANY_COLUMNS = ["id", "usuario_id", "nome_empresa", "cargo", "departamento"]
 
 USERS_SCHEMA = T.StructType([
@@ -76,6 +82,7 @@ COMPANIES_SCHEMA = T.StructType([
 INDICATORS_SCHEMA = T.StructType([
     T.StructField("nm_indicador", T.StringType()), T.StructField("vlr_indicador", T.DoubleType()),
 ])
+MONTHLY_SCHEMA = T.StructType([T.StructField("month", T.DateType()), *INDICATORS_SCHEMA])
 
 
 def load_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -188,9 +195,10 @@ def latest_users(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], ELEMENT_ORDER)
 
 
-def company_rows(checked_once: DataFrame, first_id: int = 1) -> DataFrame:
+def company_rows(checked_once: DataFrame, first_id: int = 1,
+                 order: Sequence[str] = RESPONSE_ORDER) -> DataFrame:
     """One ``empresas`` row per element of each accepted response, numbered
-    ``first_id, first_id + 1, ...`` by fetched_at, response_id, position.
+    ``first_id, first_id + 1, ...`` by ``order`` of the responses, then position.
 
     Each response's offset is the number of elements of all responses before
     it (a prefix sum over one small row per response); an element's id is
@@ -199,7 +207,7 @@ def company_rows(checked_once: DataFrame, first_id: int = 1) -> DataFrame:
     accepted = checked_once.where(F.col("accepted"))
     per_response = accepted.select("response_id", "fetched_at",
                                    F.coalesce(F.array_size("users"), F.lit(0)).cast("bigint").alias("n"))
-    offsets = preceding_weight(per_response, ["fetched_at", "response_id"], "n", "offset")
+    offsets = preceding_weight(per_response, order, "n", "offset")
     elems = elements(checked_once)
     return elems.join(offsets.select("response_id", "offset"), "response_id").select(
         (F.lit(first_id).cast("bigint") + F.col("offset") + F.col("position")).alias("id"),
@@ -221,21 +229,25 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore,
     publishes the two tables only after both are staged. A single writer
     is assumed; the two publishes are not one atomic step.
     """
-    load_id = load_id or uuid.uuid4().hex
-    store.ensure(USERS, USERS_SCHEMA)
-    store.ensure(COMPANIES, COMPANIES_SCHEMA)
-    # Parse every body once; the three outputs below read the checkpoint.
-    checked = cut_lineage(once_per_response(checked_responses(responses)))
-    store.append(QUARANTINE, rejected(checked), load_id)
+    # Parse every body once; the three outputs read the checkpoint.
+    load_checked(store, cut_lineage(once_per_response(checked_responses(responses))), load_id or uuid.uuid4().hex)
 
-    staged_users = store.stage_upsert(USERS, user_rows(elements(checked)), ["id"], ELEMENT_ORDER,
-                                      user_buckets(spark))
 
-    append_companies(store, checked, load_id)
+def load_checked(store: TableStore, checked_once: DataFrame, load_id: str,
+                 order: Sequence[str] = RESPONSE_ORDER) -> None:
+    """The load of :func:`ingest` from responses that are parsed already;
+    companies are numbered by ``order`` of their responses."""
+    store.ensure(USERS, USERS_SCHEMA)
+    store.ensure(COMPANIES, COMPANIES_SCHEMA)
+    store.append(QUARANTINE, rejected(checked_once), load_id)
+    staged_users = store.stage_upsert(USERS, user_rows(elements(checked_once)), ["id"], ELEMENT_ORDER,
+                                      user_buckets(store.spark))
+    append_companies(store, checked_once, load_id, order)
     store.publish_staged(USERS, staged_users)
 
 
-def append_companies(store: TableStore, checked_once: DataFrame, load_id: str) -> None:
+def append_companies(store: TableStore, checked_once: DataFrame, load_id: str,
+                     order: Sequence[str] = RESPONSE_ORDER) -> None:
     """Write the accepted elements of ``checked_once`` as the companies of load
     ``load_id``, numbered after the largest id of all other loads, and publish.
 
@@ -247,7 +259,7 @@ def append_companies(store: TableStore, checked_once: DataFrame, load_id: str) -
     others = [p for p in m["parts"] if not of_load(p, load_id)]
     part = new_part(load_id)
     last_id = max([int(max_ids[p]) for p in others if p in max_ids] or [0])
-    store.stage(COMPANIES, company_rows(checked_once, last_id + 1), part)
+    store.stage(COMPANIES, company_rows(checked_once, last_id + 1, order), part)
     written = store.spark.read.schema(COMPANIES_SCHEMA).parquet(f"{store.root}/{COMPANIES}/{part}")
     max_ids = {p: max_ids[p] for p in others if p in max_ids}
     max_ids[part] = written.agg(F.max("id")).first()[0] or last_id
@@ -259,8 +271,9 @@ BUCKETS_SETTING = "ledgerline.users.buckets"
 
 def user_buckets(spark: SparkSession) -> int:
     """Key buckets of a new users table: the session setting
-    ``ledgerline.users.buckets`` if given, else one per shuffle partition. More buckets mean smaller rewrites per merge and more files. An
-    existing table keeps the bucket count it was created with."""
+    ``ledgerline.users.buckets`` if given, else one per shuffle partition.
+    More buckets mean smaller rewrites per merge and more files. An existing
+    table keeps the bucket count it was created with."""
     configured = spark.conf.get(BUCKETS_SETTING, None)
     if configured:
         return int(configured)
@@ -305,6 +318,30 @@ def refresh_indicators(store: TableStore) -> DataFrame:
     return store.read(INDICATORS).orderBy("nm_indicador")
 
 
+# -- history ---------------------------------------------------------------------
+
+def user_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each user with the time it was valid, from
+    ``usuarios`` rows with their order columns.
+
+    Elements are first compared within a user and day, so a user fetched
+    very often is spread over many tasks; per user, only elements that changed
+    something that day and each day's first element are put in order.
+    """
+    values = F.struct(*USER_VALUES)
+    in_day = Window.partitionBy("id", "_day").orderBy(*ELEMENT_ORDER)
+    kept = rows.withColumn("_day", utc_date(F.col("fetched_at"))).withColumn("_values", values) \
+        .withColumn("_before", F.lag("_values").over(in_day)) \
+        .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_values")))
+    # What is left out equals the element before it, so neighbours still tell changes.
+    of_user = Window.partitionBy("id").orderBy(*ELEMENT_ORDER)
+    starts = kept.withColumn("_before", F.lag("_values").over(of_user)) \
+        .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_values")))
+    return starts.select(
+        "id", F.row_number().over(of_user).cast("bigint").alias("version"), *USER_VALUES,
+        F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(of_user).alias("valid_to"))
+
+
 # -- queries over a folder of landed tables ------------------------------------
 
 def parse_user_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -339,20 +376,22 @@ def response_user_counts(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("response_id", "fetched_at", "status_code", users.alias("users"))
 
 
-def _ingested_store(spark: SparkSession, root: str, job: str) -> TableStore:
-    store = TableStore(spark, new_run_dir(spark, job))
+def _ingested_store(spark: SparkSession, root: str, job: str, folder: str | None = None) -> TableStore:
+    """Load the landed responses into the caller's store, or a fresh one."""
+    store = TableStore(spark, folder or new_run_dir(spark, job))
     ingest(spark, load_responses(spark, root), store)
     return store
 
 
-def ingest_users(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingest job into a fresh store; return ``usuarios``."""
-    return _ingested_store(spark, root, "ingest_users").read(USERS).select(*USER_COLUMNS)
+def ingest_users(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the ingest job into folder ``store``, adding to the tables there,
+    or into a fresh one; return ``usuarios``."""
+    return _ingested_store(spark, root, "ingest_users", store).read(USERS).select(*USER_COLUMNS)
 
 
-def ingest_companies(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingest job into a fresh store; return ``empresas``."""
-    return _ingested_store(spark, root, "ingest_companies").read(COMPANIES).select(*COMPANY_COLUMNS)
+def ingest_companies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Like :func:`ingest_users`; return ``empresas``."""
+    return _ingested_store(spark, root, "ingest_companies", store).read(COMPANIES).select(*COMPANY_COLUMNS)
 
 
 INCREMENTAL_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -371,9 +410,32 @@ def incremental_user_upsert(spark: SparkSession, root: str,
     return store.read(USERS).select(*USER_COLUMNS)
 
 
-def user_indicators(spark: SparkSession, root: str) -> DataFrame:
+def user_indicators(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Run the ingest job, then replace the indicators table and return it."""
-    return refresh_indicators(_ingested_store(spark, root, "user_indicators"))
+    return refresh_indicators(_ingested_store(spark, root, "user_indicators", store))
+
+
+def monthly_user_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Load the responses of one calendar month (UTC) after another into the
+    same tables; the four indicators as they stood after each month's load.
+
+    Each load reads its own month only. The driver holds the list of months.
+    """
+    responses = load_responses(spark, root)
+    store = TableStore(spark, new_run_dir(spark, "monthly_user_indicators"))
+    store.ensure(MONTHLY_INDICATORS, MONTHLY_SCHEMA)
+    months = responses.select(F.trunc(utc_date(F.col("fetched_at")), "month").alias("m")).distinct().collect()
+    start = lambda m: F.lit(datetime(m.year, m.month, 1, tzinfo=timezone.utc))
+    for month in sorted(r.m for r in months):
+        following = date(month.year + month.month // 12, month.month % 12 + 1, 1)
+        landed = responses.where((F.col("fetched_at") >= start(month)) & (F.col("fetched_at") < start(following)))
+        checked = cut_lineage(once_per_response(checked_responses(landed)))
+        load_checked(store, checked, month.isoformat())
+        # A month without any accepted response has no indicators of its own.
+        if not checked.where("accepted").isEmpty():
+            now = indicators(store.read(USERS), store.read(COMPANIES))
+            store.append(MONTHLY_INDICATORS, now.select(F.lit(month).alias("month"), "*"), month.isoformat())
+    return store.read(MONTHLY_INDICATORS)
 
 
 def _accepted_elements(spark: SparkSession, root: str) -> DataFrame:
@@ -400,8 +462,7 @@ def changed_users(spark: SparkSession, root: str) -> DataFrame:
     or more distinct values across accepted fetches. Two aggregations, each
     combined map-side: per (user, tuple), then per user."""
     rows = user_rows(_accepted_elements(spark, root))
-    tuple_cols = ["nome", "email", "idade", "genero", "telefone"]
-    per_version = rows.groupBy("id", *tuple_cols).agg(
+    per_version = rows.groupBy("id", *USER_VALUES).agg(
         F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     return per_version.groupBy("id").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("versions"),
@@ -409,6 +470,12 @@ def changed_users(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("versions") >= 2)
 
 
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each user's loaded values; the open ones (``valid_to``
+    null) are the users table."""
+    return user_versions(user_rows(_accepted_elements(spark, root)))
+
+
 # The jobs of this module: each takes (spark, root) and returns a DataFrame.
 JOBS = (
     "parse_user_responses",
@@ -422,4 +489,6 @@ JOBS = (
     "company_reload_fanout",
     "department_counts",
     "changed_users",
+    "monthly_user_indicators",
+    "user_history",
 )

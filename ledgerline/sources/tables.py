@@ -32,6 +32,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def landed_stream(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of landed table ``name`` at ``path`` as a stream, oldest
+    first; all that has landed is one batch unless ``files_per_batch`` is given."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, last = path.rstrip("/").rsplit("/", 1)
+    # As a pattern, the path may name one file as well as a folder.
+    return reader.parquet(f"{folder}/{{{last}}}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed table ``name`` under ``root`` with its declared schema."""
     schema = TABLE_SCHEMAS.get(name)

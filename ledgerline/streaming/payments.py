@@ -24,18 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.plans import payments as P
-from ledgerline.session import join_path
+from ledgerline.session import join_path, new_run_dir
 from ledgerline.sinks.store import TableStore
-from ledgerline.sources.tables import TABLE_SCHEMAS
+from ledgerline.sources.tables import landed_stream, read_table, table_path
 
 MANIFEST = "manifest"
 DELIVERIES = "deliveries"
 
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered files under ``landing`` as a stream, oldest files first."""
-    return spark.readStream.schema(TABLE_SCHEMAS["payment_files"]) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivered files at ``landing`` as a stream, oldest files first."""
+    return landed_stream(spark, "payment_files", landing, files_per_batch)
 
 
 def process_batch(out_root: str, lines: DataFrame, batch: DataFrame, batch_id: int) -> None:
@@ -71,3 +70,31 @@ def start_payment_routing(stream: DataFrame, lines: DataFrame, out_root: str, ch
 def read_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     return TableStore(spark, join_path(out_root, "state")).read(MANIFEST).select(*P.MANIFEST_COLUMNS)
 
+
+# -- queries over a folder of landed tables ------------------------------------
+
+def _streamed(spark: SparkSession, root: str, job: str) -> str:
+    """The output folder after all landed deliveries have been streamed into it."""
+    run = new_run_dir(spark, job)
+    out = join_path(run, "out")
+    start_payment_routing(delivery_stream(spark, table_path(root, "payment_files")),
+                          read_table(spark, root, "payment_lines"), out,
+                          join_path(run, "checkpoint")).awaitTermination()
+    return out
+
+
+def stream_payment_routing(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest after streaming all deliveries."""
+    return read_manifest(spark, _streamed(spark, root, "stream_payment_routing"))
+
+
+def stream_payment_load(spark: SparkSession, root: str) -> DataFrame:
+    """The production table after streaming all deliveries."""
+    return P.read_load(spark, _streamed(spark, root, "stream_payment_load"))
+
+
+# The jobs of this module: each takes (spark, root) and returns a DataFrame.
+JOBS = (
+    "stream_payment_routing",
+    "stream_payment_load",
+)
