@@ -52,7 +52,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = cut_lineage(rows)
     first = rows.groupBy("run", "digest", "n_bytes") \
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    groups = merge_runs(first, max(1, rows.rdd.getNumPartitions()))
+    last = rows.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
+    groups = merge_runs(first, last + 1)
     return rows.drop("run").join(groups, ["digest", "n_bytes"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

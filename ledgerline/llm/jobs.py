@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_model, quality_rules,
                             sharding, toxicity)
-from ledgerline.session import cut_lineage
 from ledgerline.sources.tables import table_path
 
 
@@ -100,8 +99,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is of good quality."""
-    described = cut_lineage(documents(spark, root).select("doc_id", quality_model.features(F.col("text")).alias("features")))
-    model = quality_model.fit(described, training_labels(spark, root))
-    return described.select("doc_id", (remainder(5) == 0).alias("held_out"),
-                            quality_model.quality(F.col("features"), model).alias("score")) \
+    docs = documents(spark, root).select("doc_id", "text")
+    model = quality_model.fit(docs, training_labels(spark, root))
+    return docs.select("doc_id", (remainder(5) == 0).alias("held_out"),
+                       quality_model.quality(F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.gated_network import Adam, sigmoid
+from ledgerline.llm.sampling import in_sample
 from ledgerline.llm.wordscan import NOT_SPACE, runs, scan_words, slices, span_hashes
 
-#: Most trusted and unlabelled documents that training reads.
+#: About how many trusted and unlabelled documents training reads at most.
 MOST_TRUSTED, MOST_UNLABELLED = 20_000, 40_000
 HIDDEN, STEPS, BATCH = 24, 1500, 1024
 
@@ -99,29 +100,39 @@ class QualityModel:
         return sigmoid((h @ self.p["out"] + self.p["out_bias"][0]).astype(float))
 
 
-def fit(described: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Train on ``described`` (``doc_id``, ``features``) with the ids that
-    ``labels`` (``doc_id``, ``quality``) marks good, MOST_TRUSTED at most, and
-    MOST_UNLABELLED documents whatever their label. The share of good text is
-    estimated from the labels. Without good documents there is no model."""
-    prior = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    if not prior:
+def fit(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Train on the texts of ``docs`` (``doc_id``, ``text``) that ``labels``
+    (``doc_id``, ``quality``) marks good, about MOST_TRUSTED at most, and on
+    about MOST_UNLABELLED documents whatever their label. The share of good
+    text is estimated from the labels; null labels are left out. Without good
+    documents there is no model."""
+    good = F.col("quality") == 1
+    prior, n_good = labels.agg(F.avg(F.col("quality").cast("double")), F.count_if(good)).first()
+    if not n_good:
         return None
-    first = lambda df, n: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    trusted = first(labels.where("quality = 1").select("doc_id"), MOST_TRUSTED)
-    matrix = lambda df: np.stack(df.select("features").toArrow()["features"].combine_chunks().to_numpy(False))
-    good = matrix(described.join(F.broadcast(trusted), "doc_id", "left_semi"))
-    return QualityModel(good, matrix(first(described, MOST_UNLABELLED)), min(prior, 0.99))
+    trusted = labels.where(good & in_sample(n_good, MOST_TRUSTED)) \
+        .select("doc_id", F.lit(True).alias("trusted")).distinct()
+    unlabelled = in_sample(docs.count(), MOST_UNLABELLED)
+    rows = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left") \
+        .withColumns({"trusted": F.coalesce("trusted", F.lit(False)), "unlabelled": unlabelled}) \
+        .where("trusted or unlabelled") \
+        .select("doc_id", "trusted", "unlabelled", features(F.col("text")).alias("features")).toArrow().sort_by("doc_id")
+    if not len(rows):
+        return None
+    width = len(rows["features"][0])
+    table = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    chosen = {k: table[rows[k].to_numpy()] for k in ("trusted", "unlabelled")}
+    return QualityModel(chosen["trusted"], chosen["unlabelled"], min(prior, 0.99)) if all(map(len, chosen.values())) else None
 
 
-def quality(column: Column, model: QualityModel | None) -> Column:
-    """Probability that a text is good, from its features; 1 for all without a model."""
+def quality(text: Column, model: QualityModel | None) -> Column:
+    """Probability that a text is good; 1 for all without a model. Null counts as empty."""
     if model is None:
         return F.lit(1.0)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            n = len(model.mean)
-            yield pa.array(model.chances(batch.flatten().to_numpy().reshape(-1, n)))
+            chances = [model.chances(text_features(data, bounds)) for _, _, data, bounds in slices(batch)]
+            yield pa.array(np.concatenate(chances) if chances else np.zeros(0))
 
-    return F.arrow_udf(run, "double")(column)
+    return F.arrow_udf(run, "double")(text)

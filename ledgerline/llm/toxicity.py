@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.gated_network import WINDOW, Adam, GatedNetwork, beginnings, letter_triples, sigmoid, windows
+from ledgerline.llm.sampling import in_sample
 from ledgerline.llm.wordscan import ALNUM, Words, mix, scan_words, slices
 
-#: Most labelled documents of each class that training reads.
+#: About how many labelled documents of each class training reads at most.
 MOST_TOXIC, MOST_OTHER = 1000, 2000
 #: Documents a word must be in to have a vector of its own.
 LEAST_KNOWN = 5
@@ -28,13 +29,6 @@ STRIDE = 24
 STEPS, BATCH = 300, 192
 
 
-def sample(labels: DataFrame, label: str, most: dict[int, int]) -> DataFrame:
-    """At most ``most[value]`` labelled ids of each value, in an order by hash."""
-    parts = [labels.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-             for value, n in most.items()]
-    return parts[0].unionByName(parts[1]).select("doc_id", F.col(label).cast("int").alias("label"))
-
-
 class Corpus:
     """Labelled texts as words; different words are numbered."""
 
@@ -173,9 +167,13 @@ def toxicity(text: Column, network: GatedNetwork) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> GatedNetwork:
-    """Train on a sample of ``labels`` (``doc_id``, ``toxic``) of at most
-    MOST_TOXIC and MOST_OTHER documents; null labels are left out."""
-    chosen = sample(labels, "toxic", {1: MOST_TOXIC, 0: MOST_OTHER})
+    """Train on a sample of ``labels`` (``doc_id``, ``toxic``) of about
+    MOST_TOXIC and MOST_OTHER documents at most; null labels are left out."""
+    toxic = F.col("toxic") == 1
+    n_toxic, n_other = labels.agg(F.count_if(toxic), F.count_if(F.col("toxic") == 0)).first()
+    chosen = labels.where((toxic & in_sample(n_toxic, MOST_TOXIC))
+                          | ((F.col("toxic") == 0) & in_sample(n_other, MOST_OTHER))) \
+        .select("doc_id", F.col("toxic").cast("int").alias("label"))
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
-        .join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "label").toArrow()
+        .join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     return train(rows["text"], rows["label"].to_numpy().astype(np.int64))

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import (bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_model, quality_rules,
                             sharding, toxicity)
+from ledgerline.llm.sampling import in_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -235,9 +236,16 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_quality_model_on_held_out_texts(spark):
     table = labelled(spark, lambda w, rng: [f"{x}%%" for x in w])
-    described = table.select("doc_id", "label", quality_model.features(F.col("text")).alias("features"))
     good = table.where("doc_id % 3 <> 0").select("doc_id", (1 - F.col("label")).alias("quality"))
-    model = quality_model.fit(described, good)
-    rows = described.withColumn("score", 1 - quality_model.quality(F.col("features"), model)).collect()
+    model = quality_model.fit(table, good)
+    rows = table.withColumn("score", 1 - quality_model.quality(F.col("text"), model)).collect()
     assert accuracy(rows) > 0.95
-    assert quality_model.fit(described, good.where("quality = 0")) is None
+    assert quality_model.fit(table, good.where("quality = 0")) is None
+    assert quality_model.fit(table.limit(0), good) is None
+
+
+def test_samples_are_bounded_and_stable(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    chosen = [{r.doc_id for r in t.where(in_sample(20_000, 2_000)).collect()} for t in (rows, rows.repartition(7))]
+    assert chosen[0] == chosen[1] and 1_800 < len(chosen[0]) < 2_200
+    assert rows.where(in_sample(20_000, 20_000)).count() == 20_000
