@@ -29,10 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose probability of being good is at least 0.3."""
-    described = spark.read.parquet(table_path(root, "documents")) \
-        .select("doc_id", quality_model.features(F.col("text")).alias("features"))
-    model = quality_model.fit(described, _labels(spark, root))
-    return docs.where(quality_model.quality(quality_model.features(F.col("text")), model) >= 0.3)
+    model = quality_model.fit(spark.read.parquet(table_path(root, "documents")), _labels(spark, root))
+    return docs.where(quality_model.quality(F.col("text"), model) >= 0.3)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
