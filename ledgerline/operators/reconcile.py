@@ -1,13 +1,13 @@
 """Reconcile two copies of one table keyed by an id.
 
 Both copies are first *compacted*: identical rows collapse into one row
-with a multiplicity. The compacted copies are joined once, full outer, on
-the key; every (left variant, right variant) pair of a key then stands for
-``left_n * right_n`` row pairs, and a variant present on one side only for
-``n`` missing rows. Counting findings needs no expansion at all; listing
+with a multiplicity. An inner join on the key pairs them, and every (left
+variant, right variant) pair of a key stands for ``left_n * right_n`` row
+pairs; two anti joins find the rows whose key the other copy lacks. Spark
+can split a hot key in joins of these kinds, also one with many different
+rows on both sides. Counting findings needs no expansion at all; listing
 them expands multiplicities at the very end, spreading very large ones
-over many tasks. A key repeated across a third of a copy therefore never
-lands as raw rows in one join task.
+over many tasks.
 """
 
 from __future__ import annotations
@@ -48,17 +48,26 @@ def compact(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def variants(df: DataFrame, key: str, cols: Sequence[str], side: str) -> DataFrame:
+    """The compacted rows as ``key``, ``<side>`` (a struct) and ``<side>_n``."""
+    return compact(df, cols).select(F.col(key), F.struct(*cols).alias(side), F.col("_n").alias(f"{side}_n"))
+
+
+def matched(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """The compacted rows of both copies that share a key, every one with every other."""
+    return variants(left, key, cols, "l").join(variants(right, key, cols, "r"), key)
+
+
 def paired(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Full outer join of the compacted copies on ``key``.
+    """:func:`matched`, and the compacted rows whose key the other copy lacks.
 
     Columns: ``key``, ``l`` and ``r`` (the row as a struct, null on the
     absent side) and ``l_n``, ``r_n`` (multiplicities).
     """
-    lc = compact(left, cols).select(F.col(key), F.struct(*[F.col(c) for c in cols]).alias("l"),
-                                    F.col("_n").alias("l_n"))
-    rc = compact(right, cols).select(F.col(key), F.struct(*[F.col(c) for c in cols]).alias("r"),
-                                     F.col("_n").alias("r_n"))
-    return lc.join(rc, key, "full_outer")
+    lacking = lambda df, other, side: variants(df.join(other.select(key), key, "left_anti"), key, cols, side)
+    return matched(left, right, key, cols) \
+        .unionByName(lacking(left, right, "l"), allowMissingColumns=True) \
+        .unionByName(lacking(right, left, "r"), allowMissingColumns=True)
 
 
 # -- divergence tests over the paired structs ``l`` and ``r`` ------------------
@@ -160,7 +169,7 @@ def now_utc() -> datetime:
 
 
 __all__ = [
-    "KEY_MAX", "FINDING_COLUMNS", "aligned_columns", "key_range", "compact", "paired",
+    "KEY_MAX", "FINDING_COLUMNS", "aligned_columns", "key_range", "compact", "matched", "paired",
     "rows_differ", "columns_differ", "columns_differ_null_safe", "classify",
     "shape_findings", "expand", "whole_row_payload", "now_utc",
 ]

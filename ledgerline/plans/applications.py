@@ -296,20 +296,14 @@ def application_null_profile(spark: SparkSession, root: str) -> DataFrame:
         F.col("p.nulls").cast("bigint").alias("nulls"), F.col("p.blanks").cast("bigint").alias("blanks"))
 
 
-def _paired_in_range(spark: SparkSession, root: str) -> DataFrame:
-    local, remote = load_copies(spark, root)
-    cols = rc.aligned_columns(local, remote)
-    local = rc.key_range(local.select(*cols), KEY, RANGE_LO, RANGE_HI)
-    remote = rc.key_range(remote.select(*cols), KEY, RANGE_LO, RANGE_HI)
-    return rc.paired(local, remote, KEY, cols)
-
-
 def divergence_by_column(spark: SparkSession, root: str) -> DataFrame:
     """Per column, how many id-matched row pairs differ in it (null-safe) and
     how many of those are null against a value. Computed on compacted pairs,
     weighting each by the number of row pairs it stands for."""
-    both = _paired_in_range(spark, root).where(F.col("l").isNotNull() & F.col("r").isNotNull()) \
-        .withColumn("w", F.col("l_n") * F.col("r_n"))
+    local, remote = load_copies(spark, root)
+    cols = rc.aligned_columns(local, remote)
+    in_range = lambda df: rc.key_range(df.select(*cols), KEY, RANGE_LO, RANGE_HI)
+    both = rc.matched(in_range(local), in_range(remote), KEY, cols).withColumn("w", F.col("l_n") * F.col("r_n"))
     aggs = []
     for c in PROFILED:
         lv, rv = F.col(f"l.{c}"), F.col(f"r.{c}")

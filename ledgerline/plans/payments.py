@@ -24,7 +24,7 @@ from ledgerline.functions.numeric import decimal_total, is_plain_decimal
 from ledgerline.operators.compute import evaluate_once
 from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.session import join_path, new_run_dir
-from ledgerline.sinks.partitioned import size_buckets, write_partitions
+from ledgerline.sinks.partitioned import write_partitions
 from ledgerline.sources.tables import read_table
 
 # Field names of a payments file, in header order.
@@ -100,12 +100,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of ``files`` with their file's partner and date (and write
-    bucket, when ``files`` has one), classified."""
+    """Lines of ``files`` with their file's partner and date, classified."""
     keys = _line_keys(lines)
-    cols = ["file_id", "partner_code", "logical_date", *[c for c in ("_bucket",) if c in files.columns]]
     return classify_lines(lines.select("file_id", "line_no", "line", *keys[1:])
-                          .join(files.select(*cols), keys))
+                          .join(files.select("file_id", "partner_code", "logical_date"), keys))
 
 
 def malformed_candidates(lines: DataFrame) -> DataFrame:
@@ -128,12 +126,6 @@ def archivable_files(files: DataFrame) -> DataFrame:
     return current_deliveries(files).where(~is_weekday(F.col("logical_date")))
 
 
-def _write_buckets(files: DataFrame) -> DataFrame:
-    """Files with a write sub-bucket within their logical date, sized from
-    their delivered bytes: no pass over the lines is needed."""
-    return size_buckets(files, "logical_date", "file_id", "size_bytes")
-
-
 def parsed_records(classified: DataFrame) -> DataFrame:
     """Record lines with exactly the header's field count, split into fields."""
     rec = classified.where(~F.col("is_header") & ~F.col("is_blank")
@@ -143,8 +135,7 @@ def parsed_records(classified: DataFrame) -> DataFrame:
     fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
     return parsed.select(
         "file_id", "partner_code", "logical_date", "line_no",
-        *[fields[n].alias(n) for n in PAYMENT_FIELDS],
-        *[c for c in ("_bucket",) if c in classified.columns])
+        *[fields[n].alias(n) for n in PAYMENT_FIELDS])
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:
@@ -185,10 +176,10 @@ def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
       when its new files have no loadable line.
 
     Rows are sorted by kind inside each date, so a reader of one kind skips
-    the others' row groups. Each date is written by one task, or by several
-    for a date whose files are large (see :func:`size_buckets`).
+    the others' row groups. A large date is written by several tasks, and so
+    is a single large file.
     """
-    loadable = _write_buckets(loadable_files(files))
+    loadable = loadable_files(files)
     c = classified_lines(loadable, lines).where(~F.col("is_header") & ~F.col("is_blank"))
     ok = F.col("n_fields") == len(PAYMENT_FIELDS)
     # Split each line once (see parsed_records).
@@ -200,12 +191,11 @@ def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
         F.when(~ok, F.col("line")).alias("line"),
         F.when(~ok, F.col("n_fields")).alias("field_count"),
         F.when(ok, F.lit("load")).otherwise(F.lit("rejected")).alias("row_kind"),
-        "logical_date", "_bucket")
+        "logical_date")
     markers = loadable.select("file_id", "partner_code", F.lit("file").alias("row_kind"),
-                              "logical_date", "_bucket")
+                              "logical_date")
     write_partitions(records.unionByName(markers, allowMissingColumns=True),
-                     join_path(out_root, RECORDS_DIR), ["logical_date"], ["logical_date", "_bucket"],
-                     ["row_kind"])
+                     join_path(out_root, RECORDS_DIR), ["logical_date"], ["row_kind"])
 
 
 def archive_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
@@ -214,18 +204,17 @@ def archive_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     archive name (``row_kind`` = ``line``), plus one ``file`` row per
     delivery so a re-run of a date always overwrites that archive. The
     source lines are only read."""
-    weekend = _write_buckets(archivable_files(files)) \
+    weekend = archivable_files(files) \
         .withColumn("archive_name", archive_name(F.col("path"), F.col("logical_date")))
     keys = _line_keys(lines)
     archived = lines.select("file_id", "line_no", "line", *keys[1:]) \
-        .join(weekend.select("file_id", "partner_code", "logical_date", "archive_name", "_bucket"), keys) \
+        .join(weekend.select("file_id", "partner_code", "logical_date", "archive_name"), keys) \
         .select("partner_code", "logical_date", "file_id", "line_no", "line",
-                F.lit("line").alias("row_kind"), "archive_name", "_bucket")
+                F.lit("line").alias("row_kind"), "archive_name")
     markers = weekend.select("partner_code", "logical_date", "file_id", F.lit("file").alias("row_kind"),
-                             "archive_name", "_bucket")
+                             "archive_name")
     write_partitions(archived.unionByName(markers, allowMissingColumns=True),
-                     join_path(out_root, "archive"), ["archive_name"], ["archive_name", "_bucket"],
-                     ["row_kind"])
+                     join_path(out_root, "archive"), ["archive_name"], ["row_kind"])
 
 
 def route_payments(files: DataFrame, lines: DataFrame, out_root: str) -> DataFrame:

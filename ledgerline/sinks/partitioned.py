@@ -5,46 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-
-# Aim for about this many input bytes per writing task.
-TARGET_TASK_BYTES = 256 * 1024 * 1024
-
-
-def size_buckets(units: DataFrame, group: str, unit: str, size: str,
-                 target: int = TARGET_TASK_BYTES, out: str = "_bucket") -> DataFrame:
-    """Give each unit (a file, say) a sub-bucket within its ``group`` (its
-    partition value, say a date): a group of total ``size`` S is split into
-    ceil(S / target) sub-buckets by hash of ``unit``.
-
-    Clustering rows on (group, sub-bucket) before a partitioned write keeps
-    a small group in one task (one file per folder) and spreads a very large
-    group over many tasks, each still writing one folder. Group totals are
-    one small aggregate over the units; no pass over the rows themselves.
-    """
-    per_group = units.groupBy(group).agg(
-        F.greatest(F.ceil(F.sum(size) / F.lit(target)), F.lit(1)).cast("bigint").alias("_k"))
-    return units.join(per_group, group).withColumn(
-        out, F.pmod(F.xxhash64(F.col(unit)), F.col("_k")).cast("int")).drop("_k")
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                     cluster_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``partition_by`` with dynamic overwrite:
     the partitions present in ``df`` are replaced, all others are kept, so
     re-running one date rewrites that date only.
 
-    Rows are clustered on ``cluster_by`` (default: the partition columns)
-    before writing, so each output folder is written by few tasks; columns
-    in ``cluster_by`` that are not partition columns are helpers and are
-    not written. Rows are sorted by the partition columns, then ``sort_by``,
-    so Parquet statistics let readers skip row groups on those columns.
+    Rows are rebalanced on the partition columns: once their sizes are known,
+    Spark merges small output folders into one task and splits a large one
+    over several. Rows are sorted by the partition columns, then
+    ``sort_by``, so Parquet statistics let readers skip row groups.
     """
-    keys = list(cluster_by) or list(partition_by)
-    helpers = [c for c in cluster_by if c not in partition_by]
-    df.repartition(*[F.col(c) for c in keys]).drop(*helpers) \
-        .sortWithinPartitions(*[F.col(c) for c in [*partition_by, *sort_by]]).write \
+    df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by).write \
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_by).parquet(path)

@@ -13,10 +13,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_key_range_is_pushed_to_both_scans(spark, data_root):
+def test_key_range_is_pushed_to_every_scan(spark, data_root):
     local, remote = applications.load_copies(spark, os.path.join(data_root, "sf0.01"))
     text = plan(applications.compact_findings(local, remote, "rows"))
-    assert text.count("GreaterThanOrEqual(id,5008804)") == 2
+    scans = text.count("FileScan parquet")
+    assert scans and text.count("GreaterThanOrEqual(id,5008804)") == scans
+    # A full outer join could not split an id with many different rows.
+    assert "FullOuter" not in text
 
 
 @pytest.mark.parametrize("fn", [
