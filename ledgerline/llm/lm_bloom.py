@@ -1,17 +1,19 @@
-"""Language-model scoring with n-gram counts in a Bloom filter.
-
-Counts of word pairs are rounded down to powers of ``STEP``. A pair of level
-q enters the filter q times, once per level, so frequent pairs cost a little
-more, and a count is read back by probing levels until one is missing. Only
-pairs that make up at least the share ``SHARE`` of all tokens enter: there
-are at most 1 / SHARE of them, so the broadcast filter has a fixed bound at
-every corpus size.
-
-A token's probability is its relative count after the word before it, from
-the filter, or else its own add-one probability times what the pairs in the
-filter leave over. Counts of frequent words are broadcast too; rare words
-are looked up in the full count table by a join, in which no key is hot
-because all of them are rare.
+"""Language-model scoring with n-gram counts in Bloom filters.
+
+A token's probability is the count of its pair with the token before it, plus
+``PRIOR`` times the token's own add-one probability, relative to the count of
+the token before plus ``PRIOR``. Every pair of the training texts counts,
+however rare it is.
+
+Pairs are dealt out by hash, and each part has a Bloom filter of its own, so
+filters grow in number with the corpus, not in size. Counts are rounded down to
+powers of ``STEP``. A pair of level q enters its filter q times, once per
+level, so frequent pairs cost a little more, and a count is read back by
+probing levels until one is missing. Documents send their pairs to the parts.
+
+Only words and pairs so frequent that their part would be much larger than
+others are broadcast, with exact counts: at most 1 / ``SHARE`` words and about
+1 / ``PAIR_SHARE`` pairs. That decides where a count is looked up, not whether.
 """
 
 from __future__ import annotations
@@ -27,12 +29,18 @@ from pyspark.sql import functions as F
 from ledgerline.llm.wordscan import NOT_SPACE, mix, scan_words, slices
 from ledgerline.session import cut_lineage
 
-SHARE = 1e-6
+#: Shares of all tokens from which on words and pairs are broadcast. The words
+#: of such a pair are broadcast too, as PAIR_SHARE is not below SHARE.
+SHARE, PAIR_SHARE = 1e-6, 1e-5
+#: Pairs to broadcast are looked for in one of so many documents, then counted in all.
+SAMPLED = 16
+#: Bytes of text whose pairs make up one part.
+PART_BYTES = 24_000_000
 STEP = 2 ** 0.5
-#: Part of a pair's count that its probability rests on; the rest goes to other words.
-DISCOUNT = 0.95
+#: How many tokens a word's own probability weighs as much as.
+PRIOR = 100.0
 BITS_PER_ENTRY, PROBES = 10, 7
-#: Stands for the end of a text, which counts as a token.
+#: Stands for the end of a text, which counts as a token and comes before the next text's first.
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -92,88 +100,123 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(bounds))
 
 
-def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(0xA24BAED4963EE407) + word)
+def pair_keys(token: np.ndarray) -> np.ndarray:
+    """A key for each token together with the one before it."""
+    before = np.append(END, token[:-1])
+    return mix(before * np.uint64(0xA24BAED4963EE407) + token)
 
 
 @dataclass
 class Model:
-    """What the workers need: totals, exact counts of frequent words, the
-    filter of word pairs, and per frequent word the factor for words that do
-    not follow it often."""
+    """What every worker needs: totals, and exact counts of frequent words and pairs."""
 
     n_tokens: int
     n_words: int
-    frequent: Table
-    pairs: CountFilter
-    back_off: np.ndarray
+    words: Table
+    pairs: Table
 
     def chance(self, count: np.ndarray) -> np.ndarray:
         """Add-one probability of a word by its count."""
         return (count + 1) / (self.n_tokens + self.n_words + 1)
 
-    def log_chances(self, token: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Log10 probability of every token of some texts after the one before
-        it. Rare words are taken as unseen, so only their factor is right."""
-        count, at = self.frequent.look_up(token), self.frequent.place(token)
-        p = self.chance(count)
-        follows = np.ones(len(token), bool)
-        follows[first[:-1]] = False
-        after = np.flatnonzero(follows & np.append(False, count[:-1] > 0))
-        factor = self.back_off[at[after - 1]]
-        both = count[after] > 0
-        keys, where = np.unique(pair_keys(token[after[both] - 1], token[after[both]]), return_inverse=True)
-        share = np.zeros(len(after))
-        share[both] = DISCOUNT * self.pairs.counts(keys)[where] / count[after[both] - 1]
-        p[after] = np.where(share > 0, share, factor * p[after])
-        return np.log10(p)
-
 
 def counted(docs: DataFrame, find) -> DataFrame:
-    """``key`` and ``n``: how often each key occurs that ``find(token, first)`` gives for the texts."""
+    """``key`` and ``n``: how often each key occurs that ``find(token)`` gives for the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, bounds in slices(batch.column(0)):
-                keys, n = np.unique(find(*tokens(data, bounds)), return_counts=True)
+                keys, n = np.unique(find(tokens(data, bounds)[0]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """A model of the texts in ``docs``, and the counts of all their words."""
-    counts = cut_lineage(counted(docs, lambda token, first: token))
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2.0, SHARE * n_tokens)
-    # At most 1 / SHARE words are as frequent as that, and as many pairs.
+def at_least(counts: DataFrame, least: float) -> Table:
     table = counts.where(F.col("n") >= least).toArrow()
-    frequent = Table(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
-    def pairs(token: np.ndarray, first: np.ndarray) -> np.ndarray:
-        # A pair is no more frequent than either of its words, so it is
-        # written as their two places in the table.
-        often, at = shared.value.look_up(token) > 0, shared.value.place(token)
-        follows = often & np.append(False, often[:-1])
-        follows[first[:-1]] = False
-        second = np.flatnonzero(follows)
-        return at[second - 1] << 32 | at[second]
-
-    table = counted(docs, pairs).where(F.col("n") >= least).toArrow()
-    places = table["key"].to_numpy()
-    context, word = frequent.keys[places >> 32], frequent.keys[places & 0xFFFFFFFF]
-    keys = pair_keys(context, word)
-    model = Model(n_tokens, n_words, frequent, CountFilter(keys, table["n"].to_numpy(), least),
-                  np.ones(len(frequent.keys)))
-    # What the pairs in the filter leave over goes to all other words in
-    # proportion to their own probability.
-    at = frequent.place(context)
-    total = lambda x: np.bincount(at, x, len(frequent.keys))
-    taken = total(DISCOUNT * model.pairs.counts(keys) / frequent.counts[at]) if len(at) else 0
-    covered = total(model.chance(frequent.look_up(word))) if len(at) else 0
-    # A false positive of the filter can make a count too high.
-    model.back_off = (1 - np.minimum(taken, DISCOUNT)) / np.maximum(1 - covered, 1e-9) * model.back_off
-    return model, counts
+    return Table(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy())
+
+
+def train(docs: DataFrame) -> Model:
+    """Totals and frequent words and pairs of the texts in ``docs``."""
+    counts = cut_lineage(counted(docs, lambda token: token))
+    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    least = PAIR_SHARE * n_tokens
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    shared = docs.sparkSession.sparkContext.broadcast(at_least(counted(sample, pair_keys), least / SAMPLED))
+
+    def likely(token: np.ndarray) -> np.ndarray:
+        keys = pair_keys(token)
+        return keys[shared.value.look_up(keys) > 0]
+
+    return Model(n_tokens, n_words, at_least(counts, SHARE * n_tokens), at_least(counted(docs, likely), least))
+
+
+def deal(ids: pa.Array, learn: np.ndarray, token: np.ndarray, first: np.ndarray, model: Model,
+         n_parts: int) -> Iterator[pa.RecordBatch]:
+    """What is known of some texts from the broadcast counts, and the pairs
+    left, one row per part: ``sizes`` has how many of them each text has,
+    ``own`` the weight of each pair's word, 0 if that is one of ``rare``."""
+    count, keys = model.words.look_up(token), pair_keys(token)
+    often, both = count > 0, model.pairs.look_up(keys)
+    own = np.where(often, PRIOR * model.chance(count), 0)
+    summed = lambda x: np.add.reduceat(x, first[:-1])
+    score = np.log10(np.where(both > 0, both + own, 1)) - np.where(often, np.log10(count + PRIOR), 0)
+    whole = [np.diff(first), summed(often.astype(np.int64)),
+             summed(np.log10(np.where(often, model.chance(count), 1))), summed(score)]
+
+    left = np.flatnonzero(both == 0)
+    # All pairs of a rare word go to one part, which so can count the word.
+    part = (np.where(often[left], keys[left], mix(token[left])) % np.uint64(n_parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    left, part = left[order], part[order]
+    text = np.repeat(np.arange(len(ids)), np.diff(first))[left]
+    begins = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (text[1:] != text[:-1]))[:len(left)])
+    parts, at = np.unique(part, return_index=True)
+    seldom = ~often[left]
+
+    def lists(values, ends) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values))
+
+    # The first row has the sums of all texts, the others pairs.
+    pair_ends = np.append(at, len(left))
+    run_ends = np.searchsorted(begins, pair_ends) + len(ids)
+    rare_ends = np.append(0, np.cumsum(seldom))[pair_ends]
+    nothing = np.full(len(parts), len(ids))
+    zeros = np.zeros(len(ids), np.int64)
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.append(int(token[0] % np.uint64(n_parts)), parts)),
+        lists(ids.take(pa.array(np.append(np.arange(len(ids)), text[begins]))), run_ends),
+        lists(np.append(learn, learn[text[begins]]), run_ends),
+        lists(np.append(zeros, np.diff(np.append(begins, len(left)))).astype(np.int32), run_ends),
+        *[lists(x, np.append(len(ids), nothing)) for x in whole],
+        lists(keys[left].view(np.int64), pair_ends), lists(own[left].astype(np.float32), pair_ends),
+        lists(token[left][seldom].view(np.int64), rare_ends)],
+        ["part", "ids", "learn", "sizes", "n_tokens", "n_known", "base", "score", "pairs", "own", "rare"])
+
+
+def look_up_part(table: pa.Table, model: Model) -> pa.Table:
+    """Sums per text over the pairs of one part, which are learnt here from the training texts."""
+    flat = lambda name: pa.concat_arrays([x.flatten() for x in table[name].chunks])
+    ids, sizes = flat("ids"), flat("sizes").to_numpy()
+    keys, rare = (flat(name).to_numpy().view(np.uint64) for name in ("pairs", "rare"))
+    own = flat("own").to_numpy().astype(float)
+    learnt = np.repeat(flat("learn").to_numpy(zero_copy_only=False), sizes)
+    both = CountFilter(*np.unique(keys[learnt], return_counts=True), 1).counts(keys)
+    seldom = own == 0
+    count = Table(*np.unique(rare[learnt[seldom]], return_counts=True)).look_up(rare)
+    known, base, score = np.zeros(len(keys), np.int64), np.zeros(len(keys)), np.zeros(len(keys))
+    known[seldom], base[seldom], score[seldom] = count > 0, np.log10(model.chance(count)), -np.log10(count + PRIOR)
+    own[seldom] = PRIOR * model.chance(count)
+    score += np.log10(both + own)
+    runs = np.flatnonzero(sizes)
+    begins = (np.cumsum(sizes) - sizes)[runs]
+    summed = lambda x: np.add.reduceat(x, begins) if len(begins) else x
+    # Texts without pairs here are those that bring their sums along.
+    whole = [flat(name).to_numpy() for name in ("n_tokens", "n_known", "base", "score")]
+    columns = [np.append(a, b) for a, b in zip(
+        whole, (np.zeros(len(runs), np.int64), summed(known), summed(base), summed(score)), strict=True)]
+    return pa.table([ids.take(pa.array(np.append(np.flatnonzero(sizes == 0), runs))), *columns],
+                    ["doc_id", "n_tokens", "n_known", "base", "score"])
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id",
@@ -187,36 +230,25 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id",
     must be unique and not null; other columns are ignored; an empty table
     gives no rows."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
-                       training.alias("learn"))
-    model, counts = train(docs.where("learn"))
+                       F.coalesce(training, F.lit(False)).alias("learn"))
+    model = train(docs.where("learn"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    total = float(model.n_tokens + model.n_words + 1)
+    n_parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
+            learn = batch.column(2).to_numpy(zero_copy_only=False)
             for a, b, data, bounds in slices(batch.column(1)):
-                token, first = tokens(data, bounds)
-                count = model.frequent.look_up(token)
-                often = count > 0
-                summed = lambda x: np.add.reduceat(x, first[:-1])
-                # A rare word's own probability is added after its count is joined.
-                scores = model.log_chances(token, first) - np.where(often, 0, np.log10(1 / total))
-                ends = np.append(0, np.cumsum(summed((~often).astype(np.int64)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[a:b], pa.array(np.diff(first)), pa.array(summed(often.astype(np.int64))),
-                    pa.array(summed(np.where(often, np.log10((count + 1) / total), 0))), pa.array(summed(scores)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(token[~often].view(np.int64)))],
-                    ["doc_id", "n_tokens", "n_often", "base", "model", "rare"])
+                yield from deal(batch.column(0)[a:b], learn[a:b], *tokens(data, bounds), shared.value, n_parts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, n_often bigint, base double, model double, rare array<bigint>"))
-    looked_up = parts.select("doc_id", F.explode("rare").alias("key")).join(counts, "key", "left") \
-        .groupBy("doc_id").agg(F.count("n").alias("n_found"),
-                               F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(total))).alias("rest"))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return parts.drop("rare").join(looked_up, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_often") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
-        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), (F.col("base") + rest).alias("base_score"),
-        (F.col("model") + rest).alias("score"))
+    dealt = docs.mapInArrow(run, f"part bigint, ids array<{kind}>, learn array<boolean>, sizes array<int>, "
+                                 "n_tokens array<bigint>, n_known array<bigint>, base array<double>, "
+                                 "score array<double>, pairs array<bigint>, own array<float>, rare array<bigint>")
+    sums = dealt.groupBy("part").applyInArrow(
+        lambda table: look_up_part(table, shared.value),
+        f"doc_id {kind}, n_tokens bigint, n_known bigint, base double, score double")
+    return sums.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), F.sum("base").alias("base_score"),
+        F.sum("score").alias("score"))

@@ -195,6 +195,27 @@ def test_language_model_base_score(docs, none, texts):
     assert lm_bloom.score(none, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("share", [1e-6, 0.004, 1])
+def test_language_model_learns_every_pair(docs, texts, monkeypatch, share):
+    monkeypatch.setattr(lm_bloom, "SHARE", share)
+    monkeypatch.setattr(lm_bloom, "PAIR_SHARE", share)
+    monkeypatch.setattr(lm_bloom, "PART_BYTES", 9_000)
+    tokens = {i: [None, *WORD.findall(lower(t or "")), None] for i, t in texts.items()}
+    pairs = Counter(p for i, ws in tokens.items() if i % 3 for p in zip(ws, ws[1:], strict=False))
+    counts = Counter()
+    for (_, word), n in pairs.items():
+        counts[word] += n
+    total, prior = sum(counts.values()) + len(counts) + 1, lm_bloom.PRIOR
+    near = 0
+    for r in lm_bloom.score(docs, F.col("doc_id") % 3 != 0).collect():
+        own = tokens[r.doc_id]
+        least, most = (sum(math.log10((pairs[a, b] * part + prior * (counts[b] + 1) / total) / (counts[a] + prior))
+                           for a, b in zip(own, own[1:], strict=False)) for part in (1 / lm_bloom.STEP, 1))
+        assert r.score >= least - 1e-3
+        near += r.score <= most + 1e-3
+    assert near > 0.6 * len(texts)  # a filter can take a pair for one it has
+
+
 def test_count_filter_rounds_down():
     rng = np.random.default_rng(3)
     keys, counts = rng.integers(0, 1 << 63, 5000).astype(np.uint64), rng.integers(2, 5000, 5000)
