@@ -1,11 +1,11 @@
 """Licence notices in texts, found by an exact set-similarity join.
 
-A template matches a block of text (a line) that holds at least a given
-share of the template's words. Words are ordered by how many documents have
-them, over the whole corpus. A block that meets the threshold must hold one
-of a template's rarest words (its prefix), must be long enough, and must
-still be able to reach the threshold from the place of its first common word
-on, so nearly all blocks are dismissed without being compared.
+A template matches a block of text that holds at least a given share of the
+template's words. A block is a run of words, across line feeds, no longer than
+a text in which the template makes up that share. Words are ordered by how many
+documents have them, over the whole corpus. A block that meets the threshold
+must hold one of a template's rarest words (its prefix), so only the
+surroundings of those are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ledgerline.llm.wordscan import ALNUM, Words, scan_words, slices
 
 #: Words that stand one after another, and the label they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Notices by label; a block that holds most of a notice's words gets its label.
+#: Notices by label; a block that holds most of a notice's words gives its label.
 TEMPLATES = {
     "all-rights-reserved": ["all rights reserved"],
     "mit": ["licensed under the mit license", "released under the terms of the mit license",
@@ -72,49 +72,48 @@ class BlockJoin:
     """Finds the templates whose words a block of words holds."""
 
     def __init__(self, templates: dict[str, list[str]], frequency: dict[int, int], threshold: float):
-        self.labels, self.sets, self.least, self.by_word = [], [], [], {}
+        self.labels, self.texts, self.sets, self.least, self.most, self.by_word = [], [], [], [], [], {}
         for label, texts in templates.items():
             for text in texts:
-                order = sorted(set(word_hashes(text).tolist()), key=lambda w: (frequency.get(w, 0), w))
+                hashes = word_hashes(text).tolist()
+                order = sorted(set(hashes), key=lambda w: (frequency.get(w, 0), w))
                 least = math.ceil(threshold * len(order) - 1e-9)
-                for place, word in enumerate(order[:len(order) - least + 1]):
-                    self.by_word.setdefault(word, []).append((len(self.sets), place))
+                for word in order[:len(order) - least + 1]:
+                    self.by_word.setdefault(word, []).append(len(self.sets))
                 self.labels.append(label)
-                self.sets.append(order)
+                self.texts.append(hashes)
+                self.sets.append(set(order))
                 self.least.append(least)
+                self.most.append(int(len(hashes) / threshold + 1e-9))
         self.prefixes = np.array(sorted(self.by_word), np.uint64)
 
+    def containment(self, template: int, near: list[int]) -> float:
+        """The largest share of a template's words in any block of ``near``; 0 below the threshold."""
+        text, words, least, most = (x[template] for x in (self.texts, self.sets, self.least, self.most))
+        if len(words.intersection(near)) < least:
+            return 0.0
+        blocks = (near[i:i + most] for i in range(max(1, len(near) - most + 1)))
+        if most == len(text) and least == len(words):
+            # No word may be missing or added, so their order counts as well.
+            return float(any(block == text for block in blocks))
+        found = max(len(words.intersection(block)) for block in blocks)
+        return found / len(words) if found >= least else 0.0
+
     def matches(self, words: Words, hashes: np.ndarray) -> dict[int, dict[str, float]]:
         """Per text, the labels of its blocks with their best containment."""
         out: dict[int, dict[str, float]] = {}
         at = np.minimum(np.searchsorted(self.prefixes, hashes), len(self.prefixes) - 1)
         hits = np.flatnonzero(self.prefixes[at] == hashes)
-        if not len(hits):
-            return out
-        # Blocks are lines: words between two line feeds or ends of texts.
-        breaks = np.unique(np.concatenate([np.flatnonzero(words.data == 10), words.bounds]))
-        line = np.searchsorted(breaks, words.starts[hits], "right")
-        begin = np.searchsorted(words.starts, breaks[line - 1])
-        end = np.searchsorted(words.starts, breaks[line])
-        text = np.searchsorted(words.bounds, words.starts[hits], "right") - 1
-        blocks: dict[tuple[int, int, int], set[int]] = {}
-        for t, a, b, h in zip(text.tolist(), begin.tolist(), end.tolist(), hits.tolist(), strict=True):
-            blocks.setdefault((t, a, b), set()).add(int(hashes[h]))
-        for (t, a, b), found in blocks.items():
-            block, done = None, set()
-            for template, place in sorted((x for w in found for x in self.by_word[w]), key=lambda x: x[1]):
-                if template in done:
-                    continue
-                done.add(template)
-                order, least = self.sets[template], self.least[template]
-                # The block lacks all rarer words, as its first common word stands at ``place``.
-                if b - a < least or len(order) - place < least:
-                    continue
-                block = block if block is not None else set(hashes[a:b].tolist())
-                share = sum(w in block for w in order) / len(order)
-                if share * len(order) >= least - 1e-9:
-                    best = out.setdefault(t, {})
-                    best[self.labels[template]] = max(share, best.get(self.labels[template], 0.0))
+        text = np.searchsorted(words.first, hits, "right") - 1
+        for t, a, b, h in zip(text.tolist(), words.first[text].tolist(), words.first[text + 1].tolist(), hits.tolist(),
+                              strict=True):
+            for template in self.by_word[int(hashes[h])]:
+                label, most = self.labels[template], self.most[template]
+                best = out.get(t, {}).get(label, 0.0)
+                if best < 1:
+                    share = self.containment(template, hashes[max(a, h - most + 1):min(b, h + most)].tolist())
+                    if share > best:
+                        out.setdefault(t, {})[label] = share
         return out
 
 

@@ -233,6 +233,18 @@ def test_licences(docs, none, texts):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_licence_notices_across_lines(spark):
+    notices = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted "
+               "provided that the following conditions are met:",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and",
+        "": "all the people have rights and a table was reserved",
+    }
+    rows = spark.createDataFrame([(k, f"before it\n{t}\nafter it") for k, t in notices.items()], "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()} == {k: k for k in notices}
+
+
 def labelled(spark, bad):
     """Made-up documents, of which every fifth holds what ``bad`` puts into it."""
     rng = random.Random(7)
