@@ -35,8 +35,9 @@ TEMPLATES = {
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"],
     "mpl": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    # All short forms begin with "cc by": cc by sa, cc by nc, cc by nd, cc by nc sa, cc by nc nd.
     "creative-commons": ["this work is licensed under a creative commons attribution license",
-                         "licensed under creative commons attribution sharealike 4 0 international"],
+                         "licensed under creative commons attribution sharealike 4 0 international", "cc by"],
     "public-domain": ["this work is dedicated to the public domain"],
 }
 THRESHOLD = 0.9

@@ -245,6 +245,13 @@ def test_licence_notices_across_lines(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()} == {k: k for k in notices}
 
 
+def test_short_creative_commons_forms(spark):
+    forms = ["CC BY 4.0", "CC BY-SA 3.0", "CC-BY-NC", "CC BY-ND", "cc by-nc-sa", "CC BY-NC-ND 4.0"]
+    rows = spark.createDataFrame([(f"Licensed under {x}.",) for x in forms] + [("sent by cc",)], "text string")
+    found = licenses.scan_licenses(rows, id_col="text").collect()
+    assert {r.doc_id for r in found if r.labels == "creative-commons"} == {f"Licensed under {x}." for x in forms}
+
+
 def labelled(spark, bad):
     """Made-up documents, of which every fifth holds what ``bad`` puts into it."""
     rng = random.Random(7)
