@@ -24,8 +24,8 @@ from ledgerline.llm.wordscan import ALNUM, Words, mix, scan_words, slices
 MOST_TOXIC, MOST_OTHER = 1000, 2000
 #: Documents a word must be in to have a vector of its own.
 LEAST_KNOWN = 5
-#: Windows overlap by WINDOW - STRIDE words.
-STRIDE = 24
+#: Windows begin so many words apart, in training too; a passage of up to WINDOW - STRIDE words lies whole in one.
+STRIDE = WINDOW // 2
 STEPS, BATCH = 300, 192
 
 
@@ -89,7 +89,7 @@ def train(texts: pa.Array, label: np.ndarray, seed: int = 0) -> GatedNetwork:
     half = np.arange(len(label)) % 2
     halves = [corpus.telling(half != k) for k in (0, 1)]
     rng = np.random.default_rng(seed)
-    places, text = windows(corpus.words.first, WINDOW // 2)
+    places, text = windows(corpus.words.first, STRIDE)
     rows, parts = network.known(corpus.different), []
     for k in (0, 1):
         strength = network.strength(corpus.beginnings, halves[k])

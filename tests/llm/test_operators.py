@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import (bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_model, quality_rules,
                             sharding, toxicity)
+from ledgerline.llm.gated_network import windows
 from ledgerline.llm.sampling import in_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -266,6 +267,13 @@ def accuracy(rows):
     return np.mean([(r.score >= 0.5) == bool(r.label) for r in rows if r.label is not None and r.doc_id % 3 == 0])
 
 
+def test_half_a_window_is_always_read_whole():
+    places, _ = windows(np.array([0, 150]), toxicity.STRIDE)
+    read = [set(row.tolist()) for row in places]
+    half = toxicity.WINDOW // 2
+    assert all(any(row.issuperset(range(i, i + half)) for row in read) for i in range(150 - half + 1))
+
+
 def test_toxicity_on_held_out_texts(spark):
     table = labelled(spark, lambda w, rng: [*w[:40], "grumblefish" + rng.choice(["es", "y", ""]), *w[40:]])
     network = toxicity.fit(table, table.where("doc_id % 3 <> 0").select("doc_id", F.col("label").alias("toxic")))
