@@ -6,13 +6,14 @@ files are found through the environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_model, quality_rules,
-                            sharding, toxicity)
+from ledgerline.llm import (alignment, bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_model,
+                            quality_rules, secret_scan, sharding, toxicity, vector_codes)
 from ledgerline.sources.tables import table_path
 
 
@@ -104,3 +105,33 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", (remainder(5) == 0).alias("held_out"),
                        quality_model.quality(F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.alignment_strength(documents(spark, root), vocabulary_path(),
+                                        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four bytes, with the squared distance from what they
+    stand for, alone and added up over its label."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(vectors)
+    coded = coded.select(
+        "vec_id", "label", F.aggregate("errors", F.lit(0).cast("bigint"), lambda total, x: total + x).alias("error"),
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"))
+    per_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))) \
+        .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    found = documents(spark, root).select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+    base = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(secret_scan.describe(base), 256).alias("base_sha256"), secret_scan.describe(F.col("found")).alias("spans"))
