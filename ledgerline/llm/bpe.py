@@ -11,6 +11,7 @@ merge procedure gives, in time linear in the text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.pieces import PieceEncoder, gather_ids, read_vocabulary, text_slices
 
@@ -129,39 +131,57 @@ def encode(text: Column, vocabulary_path: str) -> Column:
     return F.arrow_udf(run, "array<int>")(text)
 
 
+class Speller:
+    """The text that token ids stand for."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.length = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.begin = np.cumsum(self.length) - self.length
+        self.spelled = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def __call__(self, ids: np.ndarray) -> str:
+        n = self.length[ids]
+        places = np.repeat(self.begin[ids] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        return self.spelled[places].tobytes().decode("utf-8", "replace")
+
+
 def decode(ids: Column, vocabulary_path: str) -> Column:
     """The text that ``array<int>`` token ids stand for. Bytes that are no
     valid UTF-8 become replacement characters; a null array gives null."""
     tokens = read_vocabulary(vocabulary_path)["tokens"]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        length = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        begin = np.cumsum(length) - length
-        spelled = np.frombuffer(b"".join(tokens), np.uint8)
+        spell = Speller(tokens)
         for batch in batches:
-            out: list[str | None] = []
             bounds = batch.offsets.to_numpy()
             flat = batch.values.to_numpy(zero_copy_only=False)
-            valid = batch.is_valid().to_pylist()
-            for i, there in enumerate(valid):
-                if not there:
-                    out.append(None)
-                    continue
-                own = flat[bounds[i]:bounds[i + 1]]
-                n = length[own]
-                places = np.repeat(begin[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                out.append(spelled[places].tobytes().decode("utf-8", "replace"))
-            yield pa.array(out, pa.string())
+            yield pa.array([spell(flat[bounds[i]:bounds[i + 1]]) if there else None
+                            for i, there in enumerate(batch.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: token count, digest of the ids, and digest of the text
-    decoded from them, to compare tokenised copies of a corpus cheaply."""
-    coded = docs.select(F.col(id_col), encode(F.col(text_col), vocabulary_path).alias("ids"))
-    back = coded.withColumn("decoded", decode(F.col("ids"), vocabulary_path))
-    return back.select(
-        id_col, F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+    decoded from them, to compare tokenised copies of a corpus cheaply.
+
+    One worker encodes, decodes and digests, so no ids leave it. Other columns
+    are ignored; an empty table gives no rows."""
+    vocabulary = read_vocabulary(vocabulary_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, spell = PieceEncoder(vocabulary, PrefixEncoder(vocabulary)), Speller(vocabulary["tokens"])
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for batch in batches:
+            for row, texts in text_slices(batch.column(1).to_pylist()):
+                ids, bounds = gather_ids(encoder.ids, *encoder.pieces(texts))
+                own = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds)),
+                    pa.array([sha(",".join(map(str, x.tolist()))) for x in own]), pa.array([sha(spell(x)) for x in own])],
+                    schema.names)
+
+    docs = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
+    schema = T.StructType([docs.schema[0], *T.StructType.fromDDL(
+        "n_tokens bigint, ids_sha256 string, decoded_sha256 string")])
+    return docs.mapInArrow(run, schema)

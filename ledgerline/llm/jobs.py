@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (alignment, bpe, exact_dedup, jaccard, licenses, lm_bloom, packing, quality_model,
                             quality_rules, secret_scan, sharding, toxicity, vector_codes)
+from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import table_path
 
 
@@ -74,7 +75,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a language model of six
     sevenths of them; the others are held out."""
     docs = documents(spark, root)
-    scored = lm_bloom.score(docs, training=remainder(7) != 2)
+    model = lm_bloom.train(docs.where(remainder(7) != 2), new_run_dir(spark, "language_model"))
+    scored = lm_bloom.score(docs, model)
     return scored.select("doc_id", (remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 

@@ -145,7 +145,7 @@ class PieceEncoder:
         return number[place], np.searchsorted(starts, bounds)
 
 
-def text_slices(texts: Sequence[str | None], most: int = 2_000_000):
+def text_slices(texts: Sequence[str | None], most: int = 400_000):
     """``(first row, texts)`` of runs of rows with about ``most`` characters; null counts as empty."""
     first, size, run = 0, 0, []
     for i, t in enumerate(texts):

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4_000_000
+#: Bytes whose words are hashed at a time, as hashing takes many times their size.
+HASHED_BYTES = 500_000
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: Maps A-Z to a-z and leaves every other byte.
@@ -28,18 +31,20 @@ ALNUM = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 65) & (_BYTES <= 90)) \
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SYMBOL = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.full((2, n), [[_BASE], [_INVERSE]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2^64, for ``n`` places."""
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
+    """Powers of the hash base and of its inverse, modulo 2^64, for ``n``
+    places. Those for longer words than ``HASHED_BYTES`` are not kept."""
+    up, down = _powers(HASHED_BYTES + 1) if n <= HASHED_BYTES + 1 else _powers.__wrapped__(n)
+    return up[:n], down[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -72,7 +77,13 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(_SYMBOL[self.data], self.starts, self.ends)
+        out, a = np.empty(len(self.starts), np.uint64), 0
+        while a < len(out):
+            low = self.starts[a]
+            b = max(a + 1, int(np.searchsorted(self.ends, low + HASHED_BYTES, "right")))
+            out[a:b] = span_hashes(_SYMBOL[self.data[low:self.ends[b - 1]]], self.starts[a:b] - low, self.ends[a:b] - low)
+            a = b
+        return out
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))

@@ -184,20 +184,30 @@ def test_binomial_tail(spark):
         assert math.isclose(math.exp(p), sum(math.comb(n, j) * 0.03 ** j * 0.97 ** (n - j) for j in range(k + 1)))
 
 
-def test_language_model_base_score(docs, none, texts):
+def test_language_model_base_score(docs, none, texts, tmp_path):
     tokens = {i: [*WORD.findall(lower(t or "")), None] for i, t in texts.items()}
     counts = Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
     total = sum(counts.values())
-    for r in lm_bloom.score(docs, F.col("doc_id") % 3 != 0).collect():
+    model = lm_bloom.train(docs.where("doc_id % 3 <> 0"), str(tmp_path / "model"))
+    for r in lm_bloom.score(docs, model).collect():
         own = tokens[r.doc_id]
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
-    assert lm_bloom.score(none, F.lit(True)).count() == 0
+    assert lm_bloom.score(none, model).count() == 0
+    nothing = lm_bloom.train(none, str(tmp_path / "nothing"))
+    assert {r.n_known for r in lm_bloom.score(docs, nothing).collect()} == {0}
+
+
+def test_saved_language_model_scores_other_texts(spark, docs, tmp_path):
+    model = lm_bloom.train(docs, str(tmp_path / "model"))
+    others = spark.createDataFrame([("x", "the Sea of w1"), ("x", "the Sea of w1"), (None, None)], "name string, text string")
+    scored = lambda m: sorted(map(str, lm_bloom.score(others, m, id_col="name").collect()))
+    assert len(scored(model)) == 3 and scored(model) == scored(lm_bloom.load(spark, str(tmp_path / "model")))
 
 
 @pytest.mark.parametrize("share", [1e-6, 0.004, 1])
-def test_language_model_learns_every_pair(docs, texts, monkeypatch, share):
+def test_language_model_learns_every_pair(docs, texts, monkeypatch, tmp_path, share):
     monkeypatch.setattr(lm_bloom, "SHARE", share)
     monkeypatch.setattr(lm_bloom, "PAIR_SHARE", share)
     monkeypatch.setattr(lm_bloom, "PART_BYTES", 9_000)
@@ -208,7 +218,8 @@ def test_language_model_learns_every_pair(docs, texts, monkeypatch, share):
         counts[word] += n
     total, prior = sum(counts.values()) + len(counts) + 1, lm_bloom.PRIOR
     near = 0
-    for r in lm_bloom.score(docs, F.col("doc_id") % 3 != 0).collect():
+    model = lm_bloom.train(docs.where("doc_id % 3 <> 0"), str(tmp_path / "model"))
+    for r in lm_bloom.score(docs, model).collect():
         own = tokens[r.doc_id]
         least, most = (sum(math.log10((pairs[a, b] * part + prior * (counts[b] + 1) / total) / (counts[a] + prior))
                            for a, b in zip(own, own[1:], strict=False)) for part in (1 / lm_bloom.STEP, 1))
@@ -220,9 +231,10 @@ def test_language_model_learns_every_pair(docs, texts, monkeypatch, share):
 def test_count_filter_rounds_down():
     rng = np.random.default_rng(3)
     keys, counts = rng.integers(0, 1 << 63, 5000).astype(np.uint64), rng.integers(2, 5000, 5000)
-    found = lm_bloom.CountFilter(keys, counts, 2).counts(keys)
+    made = lm_bloom.CountFilter.of(keys, counts)
+    found = made.counts(keys)
     assert (found >= counts / lm_bloom.STEP - 1e-6).all() and (found <= counts * 1.0001).mean() > 0.95
-    assert (lm_bloom.CountFilter(keys, counts, 2).counts(keys + np.uint64(1)) == 0).mean() > 0.95
+    assert (made.counts(keys + np.uint64(1)) == 0).mean() > 0.95
 
 
 def test_licences(docs, none, texts):
