@@ -6,9 +6,10 @@ fewest tokens of either side that spell the same. Ends are found by
 intersecting the byte ends of both lists, kept in dictionaries from end to
 token index. Within a group, tokens whose bytes overlap are linked.
 
-Neither tokenizer has a token that begins before a space and ends after it,
-unless white space comes before that space. Both lists are therefore cut at
-every word, and the alignment of a word is made once and used wherever it occurs.
+Where a space or line feed follows other text, no token of either tokenizer
+lies on both sides. Both lists are therefore cut at every such place, and the
+alignment of a word is made once and used wherever it occurs. For the same
+reason many words can be encoded at once, one after another.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from ledgerline.llm.pieces import byte_values, gather_ids, text_slices
+from ledgerline.llm.pieces import byte_values, text_slices
 from ledgerline.session import new_run_dir
 
-#: Between other text and a space.
-WORD_START = re.compile(r"(?<=\S)(?= )")
+#: A space or line feed, and what follows up to the next one that comes after other text.
+WORD = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+#: Stands before the words that are learnt together.
+LEAD = " a"
 SPACE_SIGN = "▁"
 #: Links that a worker remembers, and characters of text that it takes at a time.
-MOST_LINKS, SLICE = 2_000_000, 400_000
+MOST_LINKS, SLICE = 3_000_000, 400_000
+#: Words that are encoded at once.
+LEARNT = 5_000
 #: The most frequent pairs of ids, whose counts are broadcast; those of all others are joined.
 BROADCAST_PAIRS = 200_000
 
@@ -85,19 +90,21 @@ class Aligner:
         piece = self.b.id_to_piece(i)
         if self.b.is_byte(i):
             return bytes([int(piece[3:5], 16)])
-        if SPACE_SIGN in piece.lstrip(SPACE_SIGN):
-            raise ValueError(f"token {piece!r} spans two words")
+        if SPACE_SIGN in piece.lstrip(SPACE_SIGN) or "\n" in piece:
+            raise ValueError(f"token {piece!r} can span two words")
         return piece.replace(SPACE_SIGN, " ").encode()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        # By word: tokens of both sides, groups (-1: the sides spell different bytes), their text, pair numbers.
-        self.sizes: list[tuple[int, int, int]] = []
-        self.groups: list[str] = []
-        self.linked: list[list[int]] = []
-        self.n_links = 0
+        #: Words whose bytes a tokenizer does not give back.
+        self.lost: set[int] = set()
+        # By word: tokens of both sides and groups, the groups' text, and where its links end in ``linked``.
+        self.sizes, self.groups, self.ends = array("q"), [], array("q", [0])
+        # Links, as numbers of id pairs.
+        self.linked = array("i")
         self.pairs = array("q")
         self.number: dict[int, int] = {}
+        self.shown: list[str] = []
 
     def pair(self, a: int, b: int) -> int:
         """The number of an id pair in ``self.pairs``."""
@@ -106,55 +113,82 @@ class Aligner:
         if k is None:
             k = self.number[key] = len(self.pairs)
             self.pairs.append(key)
+            self.shown.append(f"{a}|{b}")
         return k
 
-    def learn(self, word: str) -> int:
-        """Align a word that begins with a space; its number in the lists."""
-        ids_a = self.a.encode(word, add_special_tokens=False).ids
-        # The second tokenizer puts a space before every text but an empty one.
-        ids_b = self.b.encode(word[1:]) or [self.b.piece_to_id(SPACE_SIGN)]
+    def learn(self, words: Sequence[str]) -> None:
+        """Align words and keep the result."""
+        text = LEAD + "".join(words)
+        ids_a, ids_b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
         spelled_a, spelled_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        shown, linked = [], []
-        same = b"".join(spelled_a) == b"".join(spelled_b) == word.encode()
-        if same:
-            length_a, length_b = list(map(len, spelled_a)), list(map(len, spelled_b))
-            for a, b in common_groups(length_a, length_b):
-                shown.append(",".join(str(ids_a[i]) for i in a) + "|" + ",".join(str(ids_b[i]) for i in b))
-                linked += [self.pair(ids_a[i], ids_b[k]) for i, k in links(a, b, length_a, length_b)]
-        self.sizes.append((len(ids_a), len(ids_b), len(shown) if same else -1))
+        if not b"".join(spelled_a) == b"".join(spelled_b) == text.encode():
+            if len(words) > 1:
+                self.learn(words[:len(words) // 2])
+                self.learn(words[len(words) // 2:])
+            else:
+                self.lost.add(len(self.groups))
+                self._keep(words[0], 0, 0, [])
+            return
+        length_a, length_b = list(map(len, spelled_a)), list(map(len, spelled_b))
+        groups = common_groups(length_a, length_b)
+        end = len(LEAD)
+        while end:
+            a, b = next(groups)
+            end -= sum(length_a[i] for i in a)
+        for word in words:
+            end, n_a, n_b, shown = len(word.encode()), 0, 0, []
+            while end:
+                a, b = next(groups)
+                if len(a) == len(b) == 1:
+                    i = a.start
+                    pair = self.pair(ids_a[i], ids_b[b.start])
+                    shown.append(self.shown[pair])
+                    self.linked.append(pair)
+                    end -= length_a[i]
+                else:
+                    shown.append(",".join([str(ids_a[i]) for i in a]) + "|" + ",".join([str(ids_b[i]) for i in b]))
+                    self.linked.extend([self.pair(ids_a[i], ids_b[k]) for i, k in links(a, b, length_a, length_b)])
+                    end -= sum(length_a[a.start:a.stop])
+                n_a += len(a)
+                n_b += len(b)
+            self._keep(word, n_a, n_b, shown)
+
+    def _keep(self, word: str, n_a: int, n_b: int, shown: list[str]) -> None:
+        self.known[word] = len(self.groups)
+        self.sizes.extend((n_a, n_b, len(shown)))
         self.groups.append(";".join(shown))
-        self.linked.append(linked)
-        self.n_links += len(linked)
-        k = self.known[word] = len(self.groups) - 1
-        return k
+        self.ends.append(len(self.linked))
 
     def __call__(self, texts: Sequence[str]) -> list[pa.Array]:
         """The columns of ``FOUND`` for some texts."""
-        if self.n_links > MOST_LINKS:
+        if len(self.linked) > MOST_LINKS:
             self.forget()
-        get, learn = self.known.get, self.learn
-        words = []
-        for text in texts:
-            own = [k if (k := get(word)) is not None else learn(word)
-                   for word in WORD_START.split(" " + text)] if text else []
-            words.append([] if any(self.sizes[k][2] < 0 for k in set(own)) else own)
-        first = np.append(0, np.cumsum([len(own) for own in words]))
-        numbers = np.fromiter((k for own in words for k in own), np.int64, int(first[-1]))
-        sizes = np.zeros((len(numbers) + 1, 3), np.int64)
-        np.cumsum(np.array(self.sizes, np.int64).reshape(-1, 3)[numbers], axis=0, out=sizes[1:])
-        sizes = np.diff(sizes[first], axis=0)
-        pairs, begins = gather_ids(self.linked, numbers, first)
+        words = [WORD.findall(" " + text) if text else [] for text in texts]
+        new = set(chain.from_iterable(words)) - self.known.keys()
+        # Texts that end in white space have a last word that nothing can follow.
+        last = {x[-1] for x in words if x and x[-1][-1].isspace()} & new
+        new = list(new - last)
+        for part in [new[a:a + LEARNT] for a in range(0, len(new), LEARNT)] + [[word] for word in last]:
+            self.learn(part)
+        own = [list(map(self.known.__getitem__, x)) for x in words]
+        if self.lost:
+            own = [x if self.lost.isdisjoint(x) else [] for x in own]
+        first = np.append(0, np.cumsum([len(x) for x in own]))
+        numbers = np.fromiter(chain.from_iterable(own), np.int64, int(first[-1]))
+        total = lambda x: np.diff(np.append(0, np.cumsum(x, axis=0))[first])
+        sizes, ends = np.array(self.sizes).reshape(-1, 3), np.array(self.ends)
+        n_links = np.diff(ends)[numbers]
+        places = np.repeat(ends[numbers] - (np.cumsum(n_links) - n_links), n_links) + np.arange(n_links.sum())
         # Each text's different pairs, with how often it links them.
-        text = np.repeat(np.arange(len(texts)), np.diff(begins))
-        n = max(len(self.pairs), 1)
-        keys, times = np.unique(text * n + pairs, return_counts=True)
-        ends = np.searchsorted(keys, np.arange(len(texts) + 1) * n).astype(np.int32)
-        different = np.array(self.pairs, np.int64)[keys % n]
+        per_text, n = total(n_links), max(len(self.pairs), 1)
+        keys, times = np.unique(np.repeat(np.arange(len(texts)), per_text) * n + np.array(self.linked)[places],
+                                return_counts=True)
+        bounds = np.searchsorted(keys, np.arange(len(texts) + 1) * n).astype(np.int32)
         return [
-            *[pa.array(sizes[:, c].copy()) for c in range(3)], pa.array(np.diff(begins)),
-            pa.array([";".join([self.groups[k] for k in own]) for own in words]),
-            pa.ListArray.from_arrays(pa.array(ends), pa.array(different)),
-            pa.ListArray.from_arrays(pa.array(ends), pa.array(times))]
+            *[pa.array(total(sizes[numbers, c])) for c in range(3)], pa.array(per_text),
+            pa.array([";".join(map(self.groups.__getitem__, x)) for x in own]),
+            pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.array(self.pairs)[keys % n])),
+            pa.ListArray.from_arrays(pa.array(bounds), pa.array(times))]
 
 
 def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_col: str = "doc_id",
