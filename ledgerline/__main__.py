@@ -23,7 +23,7 @@ from ledgerline.streaming import users as user_streams
 
 JOB_MODULES = (applications, payments, users, payment_streams, user_streams)
 # Options that only some jobs take.
-JOB_OPTIONS = ("store", "lo", "hi")
+JOB_OPTIONS = ("store", "lo", "hi", "kind")
 
 
 def job_names() -> list[str]:
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store", help="folder of lasting tables that the job adds to or replaces in")
     parser.add_argument("--lo", type=int, help="first id of the range to validate")
     parser.add_argument("--hi", type=int, help="last id of the range to validate")
+    parser.add_argument("--kind", help="type of findings to list, such as AUSENTE_GCP")
     args = parser.parse_args(argv)
     fn = next(getattr(m, args.job) for m in JOB_MODULES if _is_job(m, args.job))
     options = {k: getattr(args, k) for k in JOB_OPTIONS if getattr(args, k) is not None}

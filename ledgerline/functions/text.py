@@ -46,6 +46,11 @@ def pipe_payload(*cols: Column) -> Column:
 
 def plain_double(c: Column) -> Column:
     """A double in its shortest form with a fraction, such as ``12345678.0``,
-    where a cast would write large numbers with an exponent."""
+    where a cast would write large and very small numbers with an exponent."""
     plain = F.regexp_replace(c.cast("string").try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
-    return F.when(F.abs(c).between(1e7, 1e26), F.coalesce(plain, c.cast("string"))).otherwise(c.cast("string"))
+    # A small number's first digits and exponent give its places after the point.
+    mantissa = F.regexp_replace(F.substring_index(F.abs(c).cast("string"), "E", 1), r"\.0\z|\.", "")
+    zeros = -F.substring_index(c.cast("string"), "E", -1).try_cast("int") - 1
+    small = F.concat(F.when(c < 0, "-").otherwise(""), F.lit("0."), F.repeat(F.lit("0"), zeros), mantissa)
+    return F.when(F.abs(c).between(1e7, 1e26), F.coalesce(plain, c.cast("string"))) \
+        .when((F.abs(c) < 1e-3) & (c != 0), small).otherwise(c.cast("string"))

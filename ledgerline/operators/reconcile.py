@@ -1,13 +1,12 @@
 """Reconcile two copies of one table keyed by an id.
 
-Both copies are first *compacted*: identical rows collapse into one row
-with a multiplicity. An inner join on the key pairs them, and every (left
-variant, right variant) pair of a key stands for ``left_n * right_n`` row
-pairs; two anti joins find the rows whose key the other copy lacks. Spark
-can split a hot key in joins of these kinds, also one with many different
-rows on both sides. Counting findings needs no expansion at all; listing
-them expands multiplicities at the very end, spreading very large ones
-over many tasks.
+One aggregation per key tells which keys agree; those end there, and so do
+keys that have one different row on each side. Only keys with several
+different rows are joined. Their identical rows collapse into one row with a
+multiplicity first, and every (left variant, right variant) pair of a key
+stands for ``left_n * right_n`` row pairs; Spark can split a hot key in that
+join. Counting findings needs no expansion at all; listing them expands
+multiplicities at the very end, spreading very large ones over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.findings import DIVERGENT, MISSING_LOCAL, MISSING_REMOTE, finding_message
+from ledgerline.session import cut_lineage, new_run_dir
 
 KEY_MAX = 9223372036854775807
 
@@ -48,26 +48,46 @@ def compact(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def variants(df: DataFrame, key: str, cols: Sequence[str], side: str) -> DataFrame:
-    """The compacted rows as ``key``, ``<side>`` (a struct) and ``<side>_n``."""
-    return compact(df, cols).select(F.col(key), F.struct(*cols).alias(side), F.col("_n").alias(f"{side}_n"))
-
-
-def matched(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """The compacted rows of both copies that share a key, every one with every other."""
-    return variants(left, key, cols, "l").join(variants(right, key, cols, "r"), key)
+def per_key(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """One row per key of either copy: how many rows each has (``l_n``,
+    ``r_n``), and its smallest and largest row (``l`` and ``l_last``, ``r`` and
+    ``r_last``). A single aggregation, combined map-side."""
+    one_side = lambda df, side: df.select(F.col(key), F.struct(*cols).alias(side))
+    both = one_side(left, "l").unionByName(one_side(right, "r"), allowMissingColumns=True)
+    return both.groupBy(key).agg(*[f for side in ("l", "r") for f in (
+        F.count(side).alias(f"{side}_n"), F.min(side).alias(side), F.max(side).alias(f"{side}_last"))])
 
 
 def paired(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """:func:`matched`, and the compacted rows whose key the other copy lacks.
+    """All pairs of different rows that share a key, and all rows whose key the other copy lacks.
 
     Columns: ``key``, ``l`` and ``r`` (the row as a struct, null on the
-    absent side) and ``l_n``, ``r_n`` (multiplicities).
+    absent side) and ``l_n``, ``r_n`` (how often each copy has it).
+
+    A key whose rows are all alike on each side is decided by
+    :func:`per_key` alone, and if both sides agree it ends there. Only keys with
+    several different rows on a side are read again and joined.
     """
-    lacking = lambda df, other, side: variants(df.join(other.select(key), key, "left_anti"), key, cols, side)
-    return matched(left, right, key, cols) \
-        .unionByName(lacking(left, right, "l"), allowMissingColumns=True) \
-        .unionByName(lacking(right, left, "r"), allowMissingColumns=True)
+    spark = left.sparkSession
+    alike = lambda a, b: F.col(a).eqNullSafe(F.col(b))
+    single = alike("l", "l_last") & alike("r", "r_last")
+    folder = new_run_dir(spark, "differing_keys")
+    per_key(left, right, key, cols).where(~(single & alike("l", "r"))).write.parquet(folder)
+    differing = spark.read.parquet(folder)
+
+    several = differing.where(~single).select(key, (F.col("l_n") > 0).alias("in_l"), (F.col("r_n") > 0).alias("in_r"))
+    one_side = lambda df, is_left: df.select(*cols, F.lit(is_left).alias("_left"))
+    rows = cut_lineage(compact(one_side(left, True).unionByName(one_side(right, False)).join(several, key),
+                               ["_left", "in_l", "in_r", *cols]))
+    side = lambda name, is_left: rows.where(F.col("_left") == is_left) \
+        .select(F.col(key), "in_l", "in_r", F.struct(*cols).alias(name), F.col("_n").alias(f"{name}_n"))
+    of_left, of_right = side("l", True), side("r", False)
+    matched = of_left.where("in_r").drop("in_l", "in_r").join(of_right.where("in_l").drop("in_l", "in_r"), key) \
+        .where(~alike("l", "r"))
+    return differing.where(single).select(key, "l", "l_n", "r", "r_n") \
+        .unionByName(matched) \
+        .unionByName(of_left.where("not in_r").drop("in_l", "in_r"), allowMissingColumns=True) \
+        .unionByName(of_right.where("not in_l").drop("in_l", "in_r"), allowMissingColumns=True)
 
 
 # -- divergence tests over the paired structs ``l`` and ``r`` ------------------
@@ -169,7 +189,7 @@ def now_utc() -> datetime:
 
 
 __all__ = [
-    "KEY_MAX", "FINDING_COLUMNS", "aligned_columns", "key_range", "compact", "matched", "paired",
+    "KEY_MAX", "FINDING_COLUMNS", "aligned_columns", "key_range", "compact", "per_key", "paired",
     "rows_differ", "columns_differ", "columns_differ_null_safe", "classify",
     "shape_findings", "expand", "whole_row_payload", "now_utc",
 ]

@@ -10,14 +10,14 @@ over an inclusive id range, in two flavours:
   pipe-joined payloads, as the local validation script does
   (``reconcile_columns``), with a null-safe variant.
 
-All of them run on the compacted multiset join in
-:mod:`ledgerline.operators.reconcile`; profile jobs (counts, null profile,
+All of them run on the comparison in :mod:`ledgerline.operators.reconcile`; profile jobs (counts, null profile,
 key issues, fan-out, per-column divergence, bucket digest) are single
 aggregations with map-side combine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -187,12 +187,20 @@ def reconcile_rows_range(spark: SparkSession, root: str,
     in one store: the findings table as it stood after each call. Every call
     replaces the findings of the one before."""
     local, remote = load_copies(spark, root)
-    store = _store(spark, "reconcile_rows_range")
-    after_each = []
+    return validate_ranges(spark, local, remote, _store(spark, "reconcile_rows_range"), ranges)[0]
+
+
+def validate_ranges(spark: SparkSession, local: DataFrame, remote: DataFrame, store: TableStore,
+                    ranges: Sequence[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+    """The findings table as it stood after validating each range, and the
+    counts per type of each call; ``call_no`` numbers the calls from 1."""
+    findings_after, summaries = [], []
     for call_no, (lo, hi) in enumerate(ranges, 1):
-        run_validation(spark, local, remote, store, "rows", lo, hi)
-        after_each.append(store.read(FINDINGS_TABLE).select(F.lit(call_no).alias("call_no"), "*"))
-    return reduce(DataFrame.unionByName, after_each)
+        number = F.lit(call_no).alias("call_no")
+        summaries.append(run_validation(spark, local, remote, store, "rows", lo, hi).select(number, "*"))
+        findings_after.append(store.read(FINDINGS_TABLE).select(number, "*"))
+    return reduce(DataFrame.unionByName, findings_after), \
+        reduce(DataFrame.unionByName, summaries).orderBy("call_no", F.desc("total_inconsistencias"), "tipo_inconsistencia")
 
 
 def findings_by_type(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
@@ -298,12 +306,13 @@ def application_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def divergence_by_column(spark: SparkSession, root: str) -> DataFrame:
     """Per column, how many id-matched row pairs differ in it (null-safe) and
-    how many of those are null against a value. Computed on compacted pairs,
-    weighting each by the number of row pairs it stands for."""
+    how many of those are null against a value. Computed on the pairs of
+    different rows, weighting each by the number of row pairs it stands for."""
     local, remote = load_copies(spark, root)
     cols = rc.aligned_columns(local, remote)
     in_range = lambda df: rc.key_range(df.select(*cols), KEY, RANGE_LO, RANGE_HI)
-    both = rc.matched(in_range(local), in_range(remote), KEY, cols).withColumn("w", F.col("l_n") * F.col("r_n"))
+    both = rc.paired(in_range(local), in_range(remote), KEY, cols).where("l is not null and r is not null") \
+        .withColumn("w", F.col("l_n") * F.col("r_n"))
     aggs = []
     for c in PROFILED:
         lv, rv = F.col(f"l.{c}"), F.col(f"r.{c}")

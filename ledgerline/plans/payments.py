@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import archive_name, is_weekday, route_of, weekday_name
-from ledgerline.functions.csv import csv_field_count, csv_fields, field_struct, strip_one_cr
+from ledgerline.functions.csv import csv_fields, field_struct, strip_one_cr
 from ledgerline.functions.numeric import decimal_total, is_plain_decimal
 from ledgerline.operators.compute import evaluate_once
 from ledgerline.operators.dedupe import latest_per_key
@@ -90,13 +90,13 @@ def manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the text without one trailing carriage return, and flags for
-    header, blank and field count."""
-    classified = lines.withColumn("text", strip_one_cr(F.col("line"))) \
+    """Add the line's fields, split once and without one trailing carriage
+    return, their number, and flags for header and blank."""
+    text = strip_one_cr(F.col("line"))
+    return evaluate_once(lines.withColumn("fields", csv_fields(text))) \
+        .withColumn("n_fields", F.size("fields")) \
         .withColumn("is_header", F.col("line_no") == 1) \
-        .withColumn("is_blank", F.col("text") == "") \
-        .withColumn("n_fields", csv_field_count(F.col("text")))
-    return evaluate_once(classified)
+        .withColumn("is_blank", F.col("line").isin("", "\r"))
 
 
 def classified_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -130,10 +130,8 @@ def parsed_records(classified: DataFrame) -> DataFrame:
     """Record lines with exactly the header's field count, split into fields."""
     rec = classified.where(~F.col("is_header") & ~F.col("is_blank")
                            & (F.col("n_fields") == len(PAYMENT_FIELDS)))
-    # Split each line once, then read the fields from the materialised array.
-    parsed = evaluate_once(rec.withColumn("_fields", csv_fields(F.col("text"))))
-    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
-    return parsed.select(
+    fields = field_struct(F.col("fields"), PAYMENT_FIELDS)
+    return rec.select(
         "file_id", "partner_code", "logical_date", "line_no",
         *[fields[n].alias(n) for n in PAYMENT_FIELDS])
 
@@ -182,12 +180,10 @@ def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     loadable = loadable_files(files)
     c = classified_lines(loadable, lines).where(~F.col("is_header") & ~F.col("is_blank"))
     ok = F.col("n_fields") == len(PAYMENT_FIELDS)
-    # Split each line once (see parsed_records).
-    c = evaluate_once(c.withColumn("_fields", F.when(ok, csv_fields(F.col("text")))))
-    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
+    fields = field_struct(F.col("fields"), PAYMENT_FIELDS)
     records = c.select(
         "file_id", "partner_code", "line_no",
-        *[fields[n].alias(n) for n in PAYMENT_FIELDS],
+        *[F.when(ok, fields[n]).alias(n) for n in PAYMENT_FIELDS],
         F.when(~ok, F.col("line")).alias("line"),
         F.when(~ok, F.col("n_fields")).alias("field_count"),
         F.when(ok, F.lit("load")).otherwise(F.lit("rejected")).alias("row_kind"),
@@ -326,10 +322,8 @@ def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payment ids on two or more well-formed record lines of any delivery."""
     _, lines = load_inputs(spark, root)
     rec = classify_lines(lines).where(~F.col("is_header") & (F.col("n_fields") == len(PAYMENT_FIELDS)))
-    split = evaluate_once(rec.select("file_id", csv_fields(F.col("text")).alias("_fields")))
-    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
-    records = split.select("file_id", fields["payment_id"].alias("payment_id"),
-                           fields["amount"].alias("amount"))
+    fields = field_struct(F.col("fields"), PAYMENT_FIELDS)
+    records = rec.select("file_id", fields["payment_id"].alias("payment_id"), fields["amount"].alias("amount"))
     return records.groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("file_id").alias("files"),
@@ -476,9 +470,8 @@ def corrections(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.size("_sides") > 0)
     rec = classify_lines(lines.select("file_id", "line_no", "line").join(compared, "file_id")) \
         .where(~F.col("is_header") & (F.col("n_fields") == len(PAYMENT_FIELDS)))
-    split = evaluate_once(rec.select("_sides", csv_fields(F.col("text")).alias("_fields")))
-    fields = field_struct(F.col("_fields"), PAYMENT_FIELDS)
-    records = split.select(F.explode("_sides").alias("s"), fields.alias("r")).select("s.*", "r.*")
+    fields = field_struct(F.col("fields"), PAYMENT_FIELDS)
+    records = rec.select(F.explode("_sides").alias("s"), fields.alias("r")).select("s.*", "r.*")
     delivery = ["file_id", "replaced_file_id"]
     per_record = records.groupBy(*delivery, *PAYMENT_FIELDS).agg(
         F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))

@@ -26,11 +26,11 @@ def test_csv_fields_keep_all_text(spark):
     assert spark.range(1).select(csv.strip_one_cr(F.lit("a\r\r"))).first()[0] == "a\r"
 
 
-def test_large_doubles_have_no_exponent(spark):
-    values = [112950.0, 12345678.0, 12345678.25, -1e9, None]
+def test_large_and_small_doubles_have_no_exponent(spark):
+    values = [112950.0, 12345678.0, 12345678.25, -1e9, None, 0.0005, -0.000123, 1e-7, 0.001, 0.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [r[0] for r in df.select(text.plain_double(F.col("v"))).collect()] == \
-        ["112950.0", "12345678.0", "12345678.25", "-1000000000.0", None]
+        ["112950.0", "12345678.0", "12345678.25", "-1000000000.0", None, "0.0005", "-0.000123", "0.0000001", "0.001", "0.0"]
 
 
 def copies(spark, folder, local, remote):

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgerline.operators import reconcile
 from ledgerline.plans import applications, payments, users
 
 
@@ -14,12 +15,13 @@ def plan(df) -> str:
 
 
 def test_key_range_is_pushed_to_every_scan(spark, data_root):
-    local, remote = applications.load_copies(spark, os.path.join(data_root, "sf0.01"))
-    text = plan(applications.compact_findings(local, remote, "rows"))
-    scans = text.count("FileScan parquet")
-    assert scans and text.count("GreaterThanOrEqual(id,5008804)") == scans
+    in_range = [reconcile.key_range(df, "id", 5008804, 9000000)
+                for df in applications.load_copies(spark, os.path.join(data_root, "sf0.01"))]
+    text = plan(reconcile.per_key(*in_range, "id", applications.COLUMNS))
+    assert text.count("FileScan parquet") == text.count("GreaterThanOrEqual(id,5008804)") == 2
+    assert "Join" not in text
     # A full outer join could not split an id with many different rows.
-    assert "FullOuter" not in text
+    assert "FullOuter" not in plan(reconcile.paired(*in_range, "id", applications.COLUMNS))
 
 
 @pytest.mark.parametrize("fn", [

@@ -142,3 +142,14 @@ def test_bucketed_upserts_equal_latest_per_key(spark, tmp_path_factory, batches)
             expected[k] = (o, v)
     got = {r.k: (r.o, r.v) for r in store.read("t").collect()} if store.exists("t") else {}
     assert got == expected
+
+
+def test_agreeing_keys_reach_no_join(spark, monkeypatch):
+    rows = [(i, "a", 1.0) for i in range(100)]
+    local, remote = rows + [(7, "b", 1.0), (200, "x", 1.0)], rows[:-1] + [(99, "z", 1.0)]
+    cut = rc.cut_lineage
+    joined = []
+    monkeypatch.setattr(rc, "cut_lineage", lambda df: joined.append(cut(df)) or joined[-1])
+    pairs = rc.paired(spark.createDataFrame(local, SCHEMA), spark.createDataFrame(remote, SCHEMA), "id", COLS)
+    assert {(r.id, r.l and r.l.t, r.r and r.r.t) for r in pairs.collect()} == {(7, "b", "a"), (99, "a", "z"), (200, "x", None)}
+    assert {r.id for r in joined[0].collect()} == {7}
