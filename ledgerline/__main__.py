@@ -4,6 +4,8 @@
     python -m ledgerline load_weekday_payments /data/landed --out /data/out/load
     python -m ledgerline user_indicators /data/landed --store /data/tables
     python -m ledgerline validation_summary /data/landed --lo 5008804 --hi 5009178
+    python -m ledgerline findings_by_type /data/landed --kind AUSENTE_GCP
+    python -m ledgerline validate_exports /data/exports --store /data/tables
 
 The job reads the landed tables under the root folder. Its result is shown
 (``--show``) or written as Parquet (``--out``). Spark settings come from
@@ -17,11 +19,11 @@ import argparse
 import inspect
 import sys
 
-from ledgerline.plans import applications, payments, users
+from ledgerline.plans import applications, drift, ledger, payments, users
 from ledgerline.streaming import payments as payment_streams
 from ledgerline.streaming import users as user_streams
 
-JOB_MODULES = (applications, payments, users, payment_streams, user_streams)
+JOB_MODULES = (applications, payments, ledger, users, drift, payment_streams, user_streams)
 # Options that only some jobs take.
 JOB_OPTIONS = ("store", "lo", "hi", "kind")
 

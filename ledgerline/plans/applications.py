@@ -30,9 +30,10 @@ from ledgerline.functions.text import pipe_payload, plain_double
 from ledgerline.operators import reconcile as rc
 from ledgerline.operators.metrics import count_by_type
 from ledgerline.operators.sequence import preceding_weight
-from ledgerline.session import new_run_dir
+from ledgerline.session import join_path, new_run_dir
 from ledgerline.sinks.store import TableStore
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.delimited import REJECTED, scan_records
+from ledgerline.sources.tables import TABLE_SCHEMAS, read_table
 
 KEY = "id"
 # Default validation range: from the first application id to the largest key.
@@ -203,6 +204,43 @@ def validate_ranges(spark: SparkSession, local: DataFrame, remote: DataFrame, st
         reduce(DataFrame.unionByName, summaries).orderBy("call_no", F.desc("total_inconsistencias"), "tipo_inconsistencia")
 
 
+# The delimited exports of both copies and their separators.
+EXPORTS = {"application_local": ";", "application_remote": ","}
+# Words that stand for a missing value in exports.
+NULL_WORDS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+              "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def load_exports(spark: SparkSession, folder: str, store: TableStore) -> None:
+    """Load ``<table>.csv`` of both copies under ``folder`` into the store's
+    tables of these names, in place of what they held; malformed records go to
+    ``<table>_rejected`` with their text."""
+    for name, sep in EXPORTS.items():
+        records = scan_records(spark, join_path(folder, f"{name}.csv"), sep, TABLE_SCHEMAS[name], NULL_WORDS)
+        store.replace(f"{name}_rejected", records.where(F.col(REJECTED).isNotNull()).select(F.col(REJECTED).alias("record")))
+        store.replace(name, records.where(F.col(REJECTED).isNull()).drop(REJECTED))
+    store.remove_replaced()
+
+
+def validate_exports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the delimited exports of both copies under ``root`` and reconcile
+    them on the column list; counts per finding type. Tables, rejected records
+    and findings are kept in folder ``store``."""
+    tables = _store(spark, "validate_exports", store)
+    load_exports(spark, root, tables)
+    return run_validation(spark, *[tables.read(name) for name in EXPORTS], tables, "columns", count_col="total")
+
+
+def register_findings(findings_table: DataFrame, name: str = "findings_between") -> None:
+    """Give SQL users of this session the findings of an id range:
+    ``SELECT * FROM findings_between(5008804, 5008900)``."""
+    findings_table.createOrReplaceTempView(f"{name}_source")
+    columns = ", ".join(f"{c} {t}" for c, t in findings_table.dtypes)
+    findings_table.sparkSession.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(lo BIGINT, hi BIGINT) RETURNS TABLE({columns}) "
+        f"RETURN SELECT * FROM {name}_source WHERE id_registro BETWEEN {name}.lo AND {name}.hi")
+
+
 def findings_by_type(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
     """The stored findings of the whole-row reconciliation by type, then id,
     numbered in that order; those of one type only if ``kind`` names it.
@@ -404,4 +442,5 @@ JOBS = (
     "reconcile_rows_range",
     "findings_by_type",
     "application_sync_changes",
+    "validate_exports",
 )

@@ -42,6 +42,7 @@ WAIT_SECONDS = 7200
 
 MANIFEST_COLUMNS = ["file_id", "partner_code", "logical_date", "path", "weekday_name", "route",
                     "record_count", "archive_name"]
+ARCHIVE_COLUMNS = ["partner_code", "archive_name", "logical_date", "file_id", "line_no", "line"]
 LOAD_COLUMNS = ["file_id", "partner_code", "logical_date", "line_no", *PAYMENT_FIELDS]
 
 
@@ -147,18 +148,32 @@ def weekday_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     return parsed_records(classified_lines(loadable_files(files), lines))
 
 
-def weekend_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every physical line of current weekend deliveries, text unchanged."""
-    current = archivable_files(files).withColumn(
-        "archive_name", archive_name(F.col("path"), F.col("logical_date")))
+# -- the routing job -------------------------------------------------------------
+
+def load_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The record lines of ``files`` as rows of the production load: ``load``
+    with parsed fields, or ``rejected`` with the line and its field count."""
+    c = classified_lines(files, lines).where(~F.col("is_header") & ~F.col("is_blank"))
+    ok = F.col("n_fields") == len(PAYMENT_FIELDS)
+    fields = field_struct(F.col("fields"), PAYMENT_FIELDS)
+    return c.select(
+        "file_id", "partner_code", "line_no",
+        *[F.when(ok, fields[n]).alias(n) for n in PAYMENT_FIELDS],
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, F.col("n_fields")).alias("field_count"),
+        F.when(ok, F.lit("load")).otherwise(F.lit("rejected")).alias("row_kind"),
+        "logical_date")
+
+
+def archive_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every physical line of ``files``, unchanged, with the name it is archived under."""
+    named = files.withColumn("archive_name", archive_name(F.col("path"), F.col("logical_date")))
     keys = _line_keys(lines)
     return lines.select("file_id", "line_no", "line", *keys[1:]) \
-        .join(current.select("file_id", "partner_code", "logical_date", "archive_name"), keys) \
-        .select("partner_code", "archive_name", "logical_date", "file_id", "line_no", "line")
+        .join(named.select("file_id", "partner_code", "logical_date", "archive_name"), keys) \
+        .select(*ARCHIVE_COLUMNS)
 
 
-# -- the routing job -------------------------------------------------------------
-
 def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     """Weekday side of the routing job, in one pass over the lines.
 
@@ -178,16 +193,7 @@ def load_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     is a single large file.
     """
     loadable = loadable_files(files)
-    c = classified_lines(loadable, lines).where(~F.col("is_header") & ~F.col("is_blank"))
-    ok = F.col("n_fields") == len(PAYMENT_FIELDS)
-    fields = field_struct(F.col("fields"), PAYMENT_FIELDS)
-    records = c.select(
-        "file_id", "partner_code", "line_no",
-        *[F.when(ok, fields[n]).alias(n) for n in PAYMENT_FIELDS],
-        F.when(~ok, F.col("line")).alias("line"),
-        F.when(~ok, F.col("n_fields")).alias("field_count"),
-        F.when(ok, F.lit("load")).otherwise(F.lit("rejected")).alias("row_kind"),
-        "logical_date")
+    records = load_rows(loadable, lines)
     markers = loadable.select("file_id", "partner_code", F.lit("file").alias("row_kind"),
                               "logical_date")
     write_partitions(records.unionByName(markers, allowMissingColumns=True),
@@ -202,11 +208,7 @@ def archive_payments(files: DataFrame, lines: DataFrame, out_root: str) -> None:
     source lines are only read."""
     weekend = archivable_files(files) \
         .withColumn("archive_name", archive_name(F.col("path"), F.col("logical_date")))
-    keys = _line_keys(lines)
-    archived = lines.select("file_id", "line_no", "line", *keys[1:]) \
-        .join(weekend.select("file_id", "partner_code", "logical_date", "archive_name"), keys) \
-        .select("partner_code", "logical_date", "file_id", "line_no", "line",
-                F.lit("line").alias("row_kind"), "archive_name")
+    archived = archive_rows(weekend, lines).withColumn("row_kind", F.lit("line"))
     markers = weekend.select("partner_code", "logical_date", "file_id", F.lit("file").alias("row_kind"),
                              "archive_name")
     write_partitions(archived.unionByName(markers, allowMissingColumns=True),
@@ -224,21 +226,26 @@ def route_payments(files: DataFrame, lines: DataFrame, out_root: str) -> DataFra
 
 def read_load(spark: SparkSession, out_root: str) -> DataFrame:
     """The production table written by :func:`load_payments`."""
-    return spark.read.schema(RECORDS_SCHEMA).parquet(join_path(out_root, RECORDS_DIR)) \
-        .where(F.col("row_kind") == "load").select(*LOAD_COLUMNS)
+    return loaded(spark.read.schema(RECORDS_SCHEMA).parquet(join_path(out_root, RECORDS_DIR)))
+
+
+def loaded(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("row_kind") == "load").select(*LOAD_COLUMNS)
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("row_kind") == "rejected") \
+        .select("file_id", "partner_code", "logical_date", "line_no", "line", "field_count")
 
 
 def read_rejected(spark: SparkSession, out_root: str) -> DataFrame:
     """Record lines the load set apart for a wrong field count."""
-    return spark.read.schema(RECORDS_SCHEMA).parquet(join_path(out_root, RECORDS_DIR)) \
-        .where(F.col("row_kind") == "rejected") \
-        .select("file_id", "partner_code", "logical_date", "line_no", "line", "field_count")
+    return rejected(spark.read.schema(RECORDS_SCHEMA).parquet(join_path(out_root, RECORDS_DIR)))
 
 
 def read_archive(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(join_path(out_root, "archive")) \
-        .where(F.col("row_kind") == "line") \
-        .select("partner_code", "archive_name", "logical_date", "file_id", "line_no", "line")
+        .where(F.col("row_kind") == "line").select(*ARCHIVE_COLUMNS)
 
 
 def wait_deadline(logical_date):

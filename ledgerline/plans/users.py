@@ -12,8 +12,8 @@ Each landed response carries a JSON body ``{"users": [...], ...}``. The job
    last by (``fetched_at``, ``response_id``, position) - an aggregate that
    combines map-side, so a user fetched in a third of all responses is
    reduced before the shuffle, and that gives the same table whatever order
-   responses land in. The table is kept in hash buckets of the id, and a
-   merge rewrites only the buckets its responses touch;
+   responses land in. Stored and new rows go through the same aggregate, and
+   the result is written by as many tasks as its size needs;
 4. appends one ``empresas`` row per accepted element, numbered densely in
    that same order after the largest existing id;
 5. publishes both tables only once everything is staged.
@@ -240,10 +240,10 @@ def load_checked(store: TableStore, checked_once: DataFrame, load_id: str,
     store.ensure(USERS, USERS_SCHEMA)
     store.ensure(COMPANIES, COMPANIES_SCHEMA)
     store.append(QUARANTINE, rejected(checked_once), load_id)
-    staged_users = store.stage_upsert(USERS, user_rows(elements(checked_once)), ["id"], ELEMENT_ORDER,
-                                      user_buckets(store.spark))
+    merged = latest_users(store.read(USERS).unionByName(user_rows(elements(checked_once))))
+    staged_users = store.stage(USERS, merged.hint("rebalance"))
     append_companies(store, checked_once, load_id, order)
-    store.publish_staged(USERS, staged_users)
+    store.publish(USERS, [staged_users], USERS_SCHEMA)
 
 
 def append_companies(store: TableStore, checked_once: DataFrame, load_id: str,
@@ -266,20 +266,6 @@ def append_companies(store: TableStore, checked_once: DataFrame, load_id: str,
     store.publish(COMPANIES, others + [part], COMPANIES_SCHEMA, {"max_id": max_ids})
 
 
-BUCKETS_SETTING = "ledgerline.users.buckets"
-
-
-def user_buckets(spark: SparkSession) -> int:
-    """Key buckets of a new users table: the session setting
-    ``ledgerline.users.buckets`` if given, else one per shuffle partition.
-    More buckets mean smaller rewrites per merge and more files. An existing
-    table keeps the bucket count it was created with."""
-    configured = spark.conf.get(BUCKETS_SETTING, None)
-    if configured:
-        return int(configured)
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("accepted")).select(
         "response_id", "fetched_at", "endpoint", "status_code", "reasons")
@@ -435,6 +421,7 @@ def monthly_user_indicators(spark: SparkSession, root: str) -> DataFrame:
         if not checked.where("accepted").isEmpty():
             now = indicators(store.read(USERS), store.read(COMPANIES))
             store.append(MONTHLY_INDICATORS, now.select(F.lit(month).alias("month"), "*"), month.isoformat())
+        store.remove_replaced()
     return store.read(MONTHLY_INDICATORS)
 
 

@@ -142,11 +142,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
 __all__ = [
     "DEFAULT_CONF", "build_session", "work_dir", "new_run_dir", "cut_lineage",
-    "exists", "write_text", "list_names", "read_text", "join_path", "local_path", "is_local_fs",
+    "exists", "write_text", "list_names", "read_text", "delete_folder", "join_path", "local_path", "is_local_fs",
 ]

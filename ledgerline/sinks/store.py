@@ -5,7 +5,7 @@ while reading from it destroys the data. So a table here is a list of part
 folders named in a manifest, ``<root>/<table>/_manifests/<number>.json``.
 Every change writes new part folders and then a manifest with the next
 number; the highest number counts. Nothing that is published is ever
-written to or deleted, so a stop at any point leaves the table as it was.
+written to, so a stop at any point leaves the table as it was.
 An append belongs to a load id, and a re-run of that load takes the place
 of its earlier part. Publishing several tables writes their manifests one
 after the other: the store assumes a single writer per table.
@@ -16,17 +16,10 @@ from __future__ import annotations
 import json
 import uuid
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerline.operators.dedupe import latest_per_key
-from ledgerline.session import join_path, list_names, read_text, write_text
-
-BUCKET = "_bucket"
-
+from ledgerline.session import delete_folder, join_path, list_names, read_text, write_text
 
 def new_part(load_id: str) -> str:
     """A part folder of a load that no earlier run of it has used."""
@@ -41,6 +34,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Part folders that this object has written, by table.
+        self.written: dict[str, set[str]] = {}
 
     # -- reading ---------------------------------------------------------------
     def _versions(self, name: str) -> list[int]:
@@ -75,6 +70,7 @@ class TableStore:
     def stage(self, name: str, df: DataFrame, part: str | None = None) -> str:
         """Write ``df`` as a part folder of ``name`` without publishing it."""
         part = part or f"part-{uuid.uuid4().hex}"
+        self.written.setdefault(name, set()).add(part)
         df.write.mode("overwrite").parquet(join_path(self.root, name, part))
         return part
 
@@ -87,51 +83,15 @@ class TableStore:
             doc["meta"] = meta
         self._write_manifest(name, doc)
 
-    # -- keyed tables in hash buckets ------------------------------------------
-    def stage_upsert(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     n_buckets: int) -> dict:
-        """Stage a merge of ``rows`` into table ``name`` without publishing it.
-
-        The table is kept in ``n_buckets`` hash buckets of its keys, one part
-        folder per bucket. For each key the row greatest by ``order`` wins,
-        whether it is stored or new, so the merge is idempotent and
-        independent of arrival order. Only the buckets that ``rows`` touch
-        are read and rewritten; the others keep their parts. Returns the
-        staged manifest, to pass to :meth:`publish_staged`.
-        """
-        keys, order = list(keys), list(order)
-        m = self.manifest(name)
-        current = dict(m.get("buckets") or {}) if m else {}
-        if m and m.get("buckets") is None and m["parts"]:
-            raise ValueError(f"table {name} is not kept in key buckets")
-        n = int(m.get("n_buckets", n_buckets)) if m and m.get("buckets") is not None else n_buckets
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
-        # Pre-aggregate the new rows (combined map-side) before any merge.
-        fresh = latest_per_key(rows, keys, order).withColumn(BUCKET, bucket)
-        # One small action: at most n bucket numbers.
-        touched = sorted(r[0] for r in fresh.select(BUCKET).distinct().collect())
-        schema = rows.schema
-        old_parts = [current[str(b)] for b in touched if str(b) in current]
-        merged = fresh
-        if old_parts:
-            old = self.spark.read.schema(schema).parquet(*[join_path(self.root, name, p) for p in old_parts]) \
-                .withColumn(BUCKET, bucket)
-            merged = fresh.unionByName(old)
-        # Clustered by bucket: the merge needs no further exchange and each
-        # bucket is written by one task.
-        merged = latest_per_key(merged.repartition(n, F.col(BUCKET)), [BUCKET, *keys], order)
-        version = f"v-{uuid.uuid4().hex}"
-        merged.select(*schema.fieldNames(), BUCKET).write.mode("overwrite") \
-            .partitionBy(BUCKET).parquet(join_path(self.root, name, version))
-        for b in touched:
-            current[str(b)] = f"{version}/{BUCKET}={b}"
-        return {"schema": schema, "buckets": current, "n_buckets": n}
-
-    def publish_staged(self, name: str, staged: dict) -> None:
-        parts = [staged["buckets"][b] for b in sorted(staged["buckets"], key=int)]
-        doc = {"schema": staged["schema"].json(), "parts": parts, "buckets": staged["buckets"],
-               "n_buckets": staged["n_buckets"]}
-        self._write_manifest(name, doc)
+    def remove_replaced(self) -> None:
+        """Delete the part folders that this object wrote and no table lists any
+        more. Call it when nothing reads earlier versions; folders that other
+        runs wrote are left alone."""
+        for name, parts in self.written.items():
+            replaced = parts - set((self.manifest(name) or {"parts": []})["parts"])
+            for part in replaced:
+                delete_folder(self.spark, join_path(self.root, name, part))
+            parts -= replaced
 
     # -- table operations ------------------------------------------------------
     def ensure(self, name: str, schema: StructType) -> None:

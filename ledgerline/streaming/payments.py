@@ -1,20 +1,15 @@
 """Payment files routed as they arrive, with Structured Streaming.
 
 Deliveries (``payment_files`` rows) are read as a file stream in arrival
-order; their lines come from the landed lines table. Each micro-batch, in
-``foreachBatch``:
-
-1. records the batch's deliveries in the manifest (a part keyed by the
-   batch id, so a replay rewrites it);
-2. finds the logical dates the batch touches and, from the manifest of all
-   deliveries seen so far, the current delivery of every path on those
-   dates;
-3. rewrites exactly those dates in the production load (weekdays) or the
-   archive (weekends) with dynamic partition overwrite.
-
-A later delivery of a path therefore replaces the earlier one's rows, a
-replayed batch overwrites instead of appending, and after the last batch
-the outputs equal the batch routing job's.
+order; their lines come from the landed lines table. Each micro-batch reads
+the lines of its own deliveries, once, and writes what they add to the
+production load (weekdays), the archive (weekends) and the manifest. Nothing
+written before is read or rewritten.
+
+A later delivery of a path takes the place of the earlier one when the outputs
+are read: only rows of each path's current delivery count. Every write is keyed
+by the batch id, so a replayed batch replaces its own rows, and after the last
+batch the outputs equal those of the batch routing job.
 """
 
 from __future__ import annotations
@@ -23,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.functions.calendar import is_weekday
 from ledgerline.plans import payments as P
 from ledgerline.session import join_path, new_run_dir
 from ledgerline.sinks.store import TableStore
 from ledgerline.sources.tables import landed_stream, read_table, table_path
 
-MANIFEST = "manifest"
-DELIVERIES = "deliveries"
+DELIVERIES, MANIFEST, RECORDS, ARCHIVE = "deliveries", "manifest", "records", "archive"
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,28 +34,45 @@ def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | No
 
 def process_batch(out_root: str, lines: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Route one micro-batch of deliveries."""
-    store = TableStore(batch.sparkSession, join_path(out_root, "state"))
+    store = state(batch.sparkSession, out_root)
     part = f"batch-{batch_id:012d}"
-    store.append(DELIVERIES, batch, part)
+    weekday = is_weekday(F.col("logical_date"))
+    store.append(RECORDS, P.load_rows(batch.where(weekday), lines).hint("rebalance"), part)
+    store.append(ARCHIVE, P.archive_rows(batch.where(~weekday), lines).hint("rebalance"), part)
     store.append(MANIFEST, P.manifest(batch, lines), part)
+    # Rows count once their delivery is listed, so this comes last.
+    store.append(DELIVERIES, batch, part)
+
+
+def state(spark: SparkSession, out_root: str) -> TableStore:
+    return TableStore(spark, join_path(out_root, "state"))
+
+
+def current_rows(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The rows of table ``name`` that come from the current delivery of their path."""
+    store = state(spark, out_root)
+    current = P.current_deliveries(store.read(DELIVERIES)).select("file_id")
+    return store.read(name).join(current, "file_id", "left_semi")
+
+
+def read_load(spark: SparkSession, out_root: str) -> DataFrame:
+    """The production table: parsed payments of current weekday deliveries."""
+    return P.loaded(current_rows(spark, out_root, RECORDS))
+
+
+def read_rejected(spark: SparkSession, out_root: str) -> DataFrame:
+    """Malformed record lines of current weekday deliveries."""
+    return P.rejected(current_rows(spark, out_root, RECORDS))
+
 
-    # Every delivery seen so far on the dates this batch touches; the routing
-    # job keeps the current delivery of each path among them and rewrites
-    # those dates only. A batch touches a handful of calendar dates, so they
-    # are brought to the driver and, when the lines are landed by date,
-    # prune the lines scan to those dates.
-    dates = [r[0] for r in batch.select("logical_date").distinct().collect()]
-    on_touched_dates = store.read(DELIVERIES).where(F.col("logical_date").isin(dates))
-    if "logical_date" in lines.columns:
-        lines = lines.where(F.col("logical_date").isin(dates))
-    P.load_payments(on_touched_dates, lines, out_root)
-    P.archive_payments(on_touched_dates, lines, out_root)
+def read_archive(spark: SparkSession, out_root: str) -> DataFrame:
+    """All lines of current weekend deliveries."""
+    return current_rows(spark, out_root, ARCHIVE).select(*P.ARCHIVE_COLUMNS)
 
 
 def start_payment_routing(stream: DataFrame, lines: DataFrame, out_root: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Start routing ``stream`` deliveries into ``out_root`` (load, archive,
-    rejected, and the manifest under ``state``)."""
+    """Start routing ``stream`` deliveries into ``out_root``."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint) \
         .foreachBatch(lambda df, batch_id: process_batch(out_root, lines, df, batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
@@ -68,7 +80,7 @@ def start_payment_routing(stream: DataFrame, lines: DataFrame, out_root: str, ch
 
 
 def read_manifest(spark: SparkSession, out_root: str) -> DataFrame:
-    return TableStore(spark, join_path(out_root, "state")).read(MANIFEST).select(*P.MANIFEST_COLUMNS)
+    return state(spark, out_root).read(MANIFEST).select(*P.MANIFEST_COLUMNS)
 
 
 # -- queries over a folder of landed tables ------------------------------------
@@ -90,7 +102,7 @@ def stream_payment_routing(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_payment_load(spark: SparkSession, root: str) -> DataFrame:
     """The production table after streaming all deliveries."""
-    return P.read_load(spark, _streamed(spark, root, "stream_payment_load"))
+    return read_load(spark, _streamed(spark, root, "stream_payment_load"))
 
 
 # The jobs of this module: each takes (spark, root) and returns a DataFrame.

@@ -49,6 +49,7 @@ def process_batch(store: TableStore, batch: DataFrame, batch_id: int,
     U.load_checked(store, cut_lineage(U.checked_responses(batch)), f"batch-{batch_id:012d}", ["response_id"])
     if refresh_indicators:
         U.refresh_indicators(store)
+    store.remove_replaced()
 
 
 def start_user_ingest(stream: DataFrame, store: TableStore, checkpoint: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.csv import csv_field_count, parse_csv_fields
 from ledgerline.operators import reconcile as rc
+from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.operators.sequence import preceding_weight
 
 SLOW = settings(max_examples=8, deadline=None,
@@ -124,27 +125,7 @@ UPSERT_ROW = st.tuples(st.integers(1, 20), st.integers(0, 5), st.sampled_from(["
 
 
 @SLOW
-@given(st.lists(st.lists(UPSERT_ROW, max_size=15), min_size=1, max_size=3))
-def test_bucketed_upserts_equal_latest_per_key(spark, tmp_path_factory, batches):
-    from ledgerline.sinks.store import TableStore
-    store = TableStore(spark, str(tmp_path_factory.mktemp("upsert")))
-    schema = "k BIGINT, o BIGINT, v STRING"
-    for i, batch in enumerate(batches):
-        # Make the order unique per key: o then the batch and row position.
-        rows = [(k, o * 1000 + i * 100 + j, v) for j, (k, o, v) in enumerate(batch)]
-        staged = store.stage_upsert("t", spark.createDataFrame(rows, schema), ["k"], ["o"], 4)
-        store.publish_staged("t", staged)
-    everything = [(k, o * 1000 + i * 100 + j, v) for i, batch in enumerate(batches)
-                  for j, (k, o, v) in enumerate(batch)]
-    expected = {}
-    for k, o, v in everything:
-        if k not in expected or o > expected[k][0]:
-            expected[k] = (o, v)
-    got = {r.k: (r.o, r.v) for r in store.read("t").collect()} if store.exists("t") else {}
-    assert got == expected
-
-
-def test_agreeing_keys_reach_no_join(spark, monkeypatch):
+@given(st.lists(st.lists(def test_agreeing_keys_reach_no_join(spark, monkeypatch):
     rows = [(i, "a", 1.0) for i in range(100)]
     local, remote = rows + [(7, "b", 1.0), (200, "x", 1.0)], rows[:-1] + [(99, "z", 1.0)]
     cut = rc.cut_lineage
@@ -153,3 +134,19 @@ def test_agreeing_keys_reach_no_join(spark, monkeypatch):
     pairs = rc.paired(spark.createDataFrame(local, SCHEMA), spark.createDataFrame(remote, SCHEMA), "id", COLS)
     assert {(r.id, r.l and r.l.t, r.r and r.r.t) for r in pairs.collect()} == {(7, "b", "a"), (99, "a", "z"), (200, "x", None)}
     assert {r.id for r in joined[0].collect()} == {7}
+
+
+MERGED_ROW = st.tuples(st.integers(1, 20), st.integers(0, 5), st.sampled_from(["a", "b", None]))
+
+
+@SLOW
+@given(st.lists(st.lists(MERGED_ROW, max_size=15), min_size=1, max_size=3))
+def test_repeated_merges_keep_the_latest_row_per_key(spark, batches):
+    schema, expected, table = "k BIGINT, o BIGINT, v STRING", {}, spark.createDataFrame([], "k BIGINT, o BIGINT, v STRING")
+    for i, batch in enumerate(batches):
+        # Make the order unique per key: o then the batch and row position.
+        rows = [(k, o * 1000 + i * 100 + j, v) for j, (k, o, v) in enumerate(batch)]
+        table = latest_per_key(table.unionByName(spark.createDataFrame(rows, schema)), ["k"], ["o"])
+        for k, o, v in rows:
+            expected[k] = max(expected.get(k, (-1, None)), (o, v), key=lambda x: x[0])
+    assert {r.k: (r.o, r.v) for r in table.collect()} == expected

@@ -50,3 +50,14 @@ def test_write_text_never_overwrites(spark, tmp_path):
     with pytest.raises(FileExistsError):
         session.write_text(spark, str(tmp_path / "a"), "two")
     assert session.read_text(spark, str(tmp_path / "a")) == "one"
+
+
+def test_only_replaced_folders_of_this_run_are_removed(spark, tmp_path):
+    earlier = TableStore(spark, str(tmp_path))
+    earlier.replace("t", rows(spark, 1))
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", rows(spark, 2))
+    store.replace("t", rows(spark, 3))
+    store.remove_replaced()
+    left = {p.name for p in (tmp_path / "t").iterdir()} - {"_manifests"}
+    assert values(store) == [3] and left == earlier.written["t"] | set(store.manifest("t")["parts"])
