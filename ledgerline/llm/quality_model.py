@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.gated_network import Adam, sigmoid
 from ledgerline.llm.sampling import in_sample
-from ledgerline.llm.wordscan import NOT_SPACE, runs, scan_words, slices, span_hashes
+from ledgerline.llm.wordscan import NOT_SPACE, SMALL_SLICE, runs, scan_words, slices, span_hashes
 
 #: About how many trusted and unlabelled documents training reads at most.
 MOST_TRUSTED, MOST_UNLABELLED = 20_000, 40_000
@@ -56,7 +56,7 @@ def features(text: Column) -> Column:
     """:func:`text_features` as ``array<float>``; null counts as empty."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [text_features(data, bounds) for _, _, data, bounds in slices(batch)]
+            rows = [text_features(data, bounds) for _, _, data, bounds in slices(batch, SMALL_SLICE)]
             table = np.concatenate(rows) if rows else np.zeros((0, 1), np.float32)
             ends = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(table.ravel()))
@@ -132,7 +132,7 @@ def quality(text: Column, model: QualityModel | None) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            chances = [model.chances(text_features(data, bounds)) for _, _, data, bounds in slices(batch)]
+            chances = [model.chances(text_features(data, bounds)) for _, _, data, bounds in slices(batch, SMALL_SLICE)]
             yield pa.array(np.concatenate(chances) if chances else np.zeros(0))
 
     return F.arrow_udf(run, "double")(text)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.gated_network import WINDOW, Adam, GatedNetwork, beginnings, letter_triples, sigmoid, windows
 from ledgerline.llm.sampling import in_sample
-from ledgerline.llm.wordscan import ALNUM, Words, mix, scan_words, slices
+from ledgerline.llm.wordscan import ALNUM, SMALL_SLICE, Words, mix, scan_words, slices
 
 #: About how many labelled documents of each class training reads at most.
 MOST_TOXIC, MOST_OTHER = 1000, 2000
@@ -160,7 +160,7 @@ def toxicity(text: Column, network: GatedNetwork) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             scores = [sigmoid(document_odds(network, scan_words(data, bounds, ALNUM)).astype(float))
-                      for _, _, data, bounds in slices(batch)]
+                      for _, _, data, bounds in slices(batch, SMALL_SLICE)]
             yield pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     return F.arrow_udf(run, "double")(text)

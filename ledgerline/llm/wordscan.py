@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4_000_000
+#: For work that takes up to a hundred times the size of its text.
+SMALL_SLICE = 1_000_000
 #: Bytes whose words are hashed at a time, as hashing takes many times their size.
 HASHED_BYTES = 500_000
 
