@@ -119,7 +119,8 @@ def train(texts: pa.Array, label: np.ndarray, seed: int = 0) -> GatedNetwork:
         step.step(network.gradients(known, corpus.triples[at], first, strength[used], local, label[text[chosen]]))
     # Move the border between the classes to where it separates whole documents best.
     odds = np.where(half == 0, *[np.concatenate([
-        document_odds(network, scan_words(data, bounds, ALNUM), halves[k]) for _, _, data, bounds in slices(texts)])
+        document_odds(network, scan_words(data, bounds, ALNUM), halves[k])
+        for _, _, data, bounds in slices(texts, SMALL_SLICE)])
         for k in (0, 1)])
     network.p["bias"] -= best_border(odds, label)
     return network
