@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.pieces import PieceEncoder, gather_ids, read_vocabulary, text_slices
+from ledgerline.llm.pieces import PieceEncoder, read_vocabulary, text_slices
 
 #: Token pairs whose compatibility a worker remembers before it starts anew.
 MOST_PAIRS = 500_000
@@ -120,8 +120,7 @@ def encode(text: Column, vocabulary_path: str) -> Column:
         for batch in batches:
             flat, bounds = [], [np.zeros(1, np.int64)]
             for _, texts in text_slices(batch.to_pylist()):
-                numbers, first = encoder.pieces(texts)
-                ids, starts = gather_ids(encoder.ids, numbers, first)
+                ids, starts = encoder.token_ids(texts)
                 flat.append(ids)
                 bounds.append(starts[1:] + bounds[-1][-1])
             ids = np.concatenate(flat) if flat else np.zeros(0, np.uint32)
@@ -174,7 +173,7 @@ def token_digests(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             for row, texts in text_slices(batch.column(1).to_pylist()):
-                ids, bounds = gather_ids(encoder.ids, *encoder.pieces(texts))
+                ids, bounds = encoder.token_ids(texts)
                 own = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds)),

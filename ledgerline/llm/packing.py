@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.pieces import PieceEncoder, gather_ids, read_vocabulary, text_slices
+from ledgerline.llm.pieces import PieceEncoder, read_vocabulary, text_slices
 
 #: Penalties, in tokens of padding, for a window that ends at a sentence end
 #: inside a document, and inside a sentence.
@@ -151,8 +151,7 @@ def pack(docs: DataFrame, vocabulary_path: str, length: int = 2048, end_id: int
         for batch in batches:
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, texts in text_slices(batch.column(1).to_pylist()):
-                numbers, first = encoder.pieces(texts)
-                ids, bounds = gather_ids(encoder.ids, numbers, first)
+                ids, bounds = encoder.token_ids(texts)
                 packer.add(doc_ids[row:row + len(texts)], np.insert(ids, bounds[1:], end_id),
                            bounds + np.arange(len(bounds)))
                 if len(packer.tokens) >= STRETCH:

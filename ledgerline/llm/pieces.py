@@ -144,6 +144,12 @@ class PieceEncoder:
             number[i] = k
         return number[place], np.searchsorted(starts, bounds)
 
+    def token_ids(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of the texts as one array, and where each text's ids start."""
+        # Piece numbers refer to the ids known after this call, which may have forgotten earlier ones.
+        numbers, first = self.pieces(texts)
+        return gather_ids(self.ids, numbers, first)
+
 
 def text_slices(texts: Sequence[str | None], most: int = 400_000):
     """``(first row, texts)`` of runs of rows with about ``most`` characters; null counts as empty."""

@@ -5,6 +5,7 @@ clash with results, and empty tables."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -74,6 +75,19 @@ def test_encoding_equals_the_library_and_decodes(docs, none, texts, ids):
     assert bpe.token_digests(none, VOCABULARY).count() == 0
 
 
+def test_digests_stay_right_after_many_different_words(spark):
+    # Made-up words, more than an encoder remembers, then ordinary text in the same task.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(w) for w in itertools.islice(itertools.product(letters, repeat=4), 320_000)]
+    texts = [" ".join(words[i:i + 80_000]) for i in range(0, len(words), 80_000)] + ["The sea is calm, isn't it?"] * 2
+    tokenizer, sha = Tokenizer.from_file(VOCABULARY), lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = bpe.token_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1),
+                             VOCABULARY).collect()
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in rows} == \
+        {i: (len(x), sha(",".join(map(str, x))), sha(texts[i])) for i, x in enumerate(expected)}
+
+
 def test_packing_keeps_every_token_once(docs, none, ids):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, VOCABULARY, length=256).collect():
