@@ -39,6 +39,8 @@ ARCHIVE_SCHEMA = ("partner_code STRING, logical_date DATE, file_id BIGINT, line_
 RECORDS_DIR = "records"
 # The daily wait for a file ends this long after midnight following its logical date.
 WAIT_SECONDS = 7200
+# Lines whose payment ids one task compares; keeps its memory the same however many lines there are.
+LINES_PER_TASK = 200_000
 
 MANIFEST_COLUMNS = ["file_id", "partner_code", "logical_date", "path", "weekday_name", "route",
                     "record_count", "archive_name"]
@@ -326,15 +328,28 @@ def missing_payment_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Payment ids on two or more well-formed record lines of any delivery."""
+    """Payment ids on two or more well-formed record lines of any delivery.
+
+    Most ids occur once, so combining lines before they are exchanged would
+    only fill memory. Each line gives one row for its file and one for its
+    amount; equal rows meet in one of as many tasks as the lines need. A
+    frequent id is spread over its files and amounts.
+    """
     _, lines = load_inputs(spark, root)
     rec = classify_lines(lines).where(~F.col("is_header") & (F.col("n_fields") == len(PAYMENT_FIELDS)))
     fields = field_struct(F.col("fields"), PAYMENT_FIELDS)
     records = rec.select("file_id", fields["payment_id"].alias("payment_id"), fields["amount"].alias("amount"))
-    return records.groupBy("payment_id").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.count_distinct("file_id").alias("files"),
-        F.count_distinct("amount").alias("amounts"),
+    of_file = F.struct("file_id", F.lit(None).cast("string").alias("amount"))
+    of_amount = F.struct(F.lit(None).cast("bigint").alias("file_id"), "amount")
+    keys = ["payment_id", "file_id", "amount"]
+    seen = records.select("payment_id", F.inline(
+        F.when(F.col("amount").isNull(), F.array(of_file)).otherwise(F.array(of_file, of_amount)))) \
+        .repartition(lines.count() // LINES_PER_TASK + 1, *keys) \
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return seen.groupBy("payment_id").agg(
+        F.sum(F.when(F.col("amount").isNull(), F.col("n"))).alias("occurrences"),
+        F.count("file_id").alias("files"),
+        F.count("amount").alias("amounts"),
     ).where(F.col("occurrences") >= 2)
 
 

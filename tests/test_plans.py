@@ -35,6 +35,16 @@ def test_no_python_udf(spark, data_root, fn):
         assert marker not in text
 
 
+def test_repeated_payments_are_sought_in_as_many_tasks_as_the_lines_need(spark, data_root, monkeypatch):
+    root = os.path.join(data_root, "sf0.001")
+    monkeypatch.setattr(payments, "LINES_PER_TASK", 100)
+    text = plan(payments.duplicate_payments(spark, root))
+    tasks = payments.load_inputs(spark, root)[1].count() // 100 + 1
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in text
+    # Distinct counts by Spark's own expansion would fill memory with three rows a line first.
+    assert "Expand" not in text
+
+
 def _partial_before_exchange(text: str, function: str) -> bool:
     """True when the plan has a partial aggregate of ``function`` (the
     map-side combine) as well as the final one."""
